@@ -55,7 +55,7 @@ def interval_deadline(ts, tz, horizon: str, cfg: MarketConfig = DEFAULT_CONFIG)
 
 def issue_time(ts, lead_days) -> Column:
     """Upper bound on when a weather run of ``lead_days`` before ``ts`` was issued."""
-    return _col(ts) - F.make_dt_interval(_col(lead_days) * 24)
+    return _col(ts) - F.make_dt_interval(_col(lead_days))
 
 
 def shift_hours(ts, hours: float) -> Column:

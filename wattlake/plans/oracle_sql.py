@@ -79,3 +79,121 @@ settled AS (
   FROM px
 )
 """
+
+# Freshest legal weather for both horizons: newest retrieval per run (ties to
+# the greater value), NULLs dropped, late runs dropped, smallest lead kept.
+FRESH_WEATHER_CTES = """
+wr AS (
+  SELECT w.zone, site, model, variable, lead_days,
+         timezone('UTC', valid_time_utc) AS valid_time_utc, value,
+         timezone('UTC', retrieved_at_utc) AS retrieved_at_utc,
+         valid_time_utc AS vt_tz
+  FROM weather_runs w
+),
+lw AS (
+  SELECT * FROM wr
+  QUALIFY row_number() OVER (PARTITION BY zone, site, model, variable, lead_days, valid_time_utc
+                             ORDER BY retrieved_at_utc DESC, value DESC NULLS LAST) = 1
+),
+nn AS (
+  SELECT lw.*, coalesce(b.market_tz, 'Europe/Brussels') AS tz
+  FROM lw LEFT JOIN bidding_zones b ON b.zone = lw.zone
+  WHERE value IS NOT NULL
+),
+hz AS (
+  SELECT 'intraday' AS horizon, zone, site, model, variable, valid_time_utc, lead_days, value,
+         retrieved_at_utc, valid_time_utc - INTERVAL 1 HOUR AS gate_closure_utc
+  FROM nn
+  UNION ALL
+  SELECT 'day_ahead' AS horizon, zone, site, model, variable, valid_time_utc, lead_days, value,
+         retrieved_at_utc,
+         timezone('UTC', timezone(tz, CAST(CAST(timezone(tz, vt_tz) AS DATE) - 1 AS TIMESTAMP)
+                                      + INTERVAL 18 HOUR)) AS gate_closure_utc
+  FROM nn
+),
+cand AS (
+  SELECT *, valid_time_utc - lead_days * INTERVAL 24 HOUR AS issue_time_utc FROM hz
+),
+fresh AS (
+  SELECT * FROM cand WHERE issue_time_utc <= gate_closure_utc
+  QUALIFY row_number() OVER (PARTITION BY horizon, zone, site, model, variable, valid_time_utc
+                             ORDER BY lead_days) = 1
+)
+"""
+
+WEATHER_VARIABLE_NAMES = (
+    "wind_speed_100m", "wind_direction_100m", "wind_gusts_10m", "temperature_2m", "surface_pressure",
+)
+
+
+def _summary_select():
+    parts = []
+    for v in WEATHER_VARIABLE_NAMES:
+        parts.append(f"avg(pm) FILTER (WHERE variable = '{v}') AS {v}_v")
+        parts.append(f"stddev_samp(pm) FILTER (WHERE variable = '{v}') AS {v}_model_sd")
+        parts.append(f"max(issued) FILTER (WHERE variable = '{v}') AS {v}_issued")
+    return ",\n         ".join(parts)
+
+
+# Zone weather summary and site wind structure per horizon, zone and hour.
+WEATHER_SUMMARY_CTES = FRESH_WEATHER_CTES + """,
+per_model AS (
+  SELECT horizon, zone, valid_time_utc, model, variable,
+         sum(value * weight_mw) / nullif(sum(weight_mw), 0) AS pm,
+         max(issue_time_utc) AS issued
+  FROM fresh JOIN (SELECT site, weight_mw FROM grid_sites) g USING (site)
+  GROUP BY ALL
+),
+summary AS (
+  SELECT horizon, zone, valid_time_utc AS hour_utc,
+         """ + _summary_select() + """
+  FROM per_model GROUP BY ALL
+),
+site_no AS (
+  SELECT site, row_number() OVER (PARTITION BY zone ORDER BY site) - 1 AS site_no FROM grid_sites
+),
+per_site AS (
+  SELECT horizon, zone, valid_time_utc, site, site_no, avg(value) AS sm
+  FROM fresh JOIN site_no USING (site)
+  WHERE variable = 'wind_speed_100m'
+  GROUP BY ALL
+),
+structure AS (
+  SELECT horizon, zone, valid_time_utc AS hour_utc,
+         max(sm) FILTER (WHERE site_no = 0) AS ws_site_0,
+         max(sm) FILTER (WHERE site_no = 1) AS ws_site_1,
+         max(sm) FILTER (WHERE site_no = 2) AS ws_site_2,
+         max(sm) FILTER (WHERE site_no = 3) AS ws_site_3,
+         max(sm) FILTER (WHERE site_no = 4) AS ws_site_4,
+         stddev_samp(sm) AS ws_site_sd
+  FROM per_site GROUP BY ALL
+)
+"""
+
+
+def mart_sql(horizon: str) -> str:
+    """The point-in-time mart for one horizon."""
+    if horizon == "intraday":
+        gate = "s.valid_time_utc - INTERVAL 1 HOUR"
+    else:
+        gate = ("timezone('UTC', timezone(coalesce(b.market_tz, 'Europe/Brussels'), "
+                "CAST(s.delivery_date - 1 AS TIMESTAMP) + INTERVAL 18 HOUR))")
+    weather_cols = []
+    for v in WEATHER_VARIABLE_NAMES:
+        weather_cols += [f"w.{v}_v", f"w.{v}_model_sd", f"w.{v}_issued"]
+    return "WITH " + SETTLEMENT_CTES + "," + WEATHER_SUMMARY_CTES + f""",
+mart AS (
+  SELECT s.zone, s.valid_time_utc, s.delivery_date, {gate} AS gate_closure_utc,
+         s.tso_forecast_mw, s.actual_mw, s.actual_mw - s.tso_forecast_mw AS tso_error_mw,
+         s.price_day_ahead, s.price_long, s.price_short,
+         {", ".join(weather_cols)},
+         t.ws_site_0, t.ws_site_1, t.ws_site_2, t.ws_site_3, t.ws_site_4, t.ws_site_sd,
+         CAST(2 AS INTEGER) AS weather_lead_days
+  FROM spine s
+  LEFT JOIN bidding_zones b ON b.zone = s.zone
+  LEFT JOIN summary w ON w.horizon = '{horizon}' AND w.zone = s.zone
+       AND w.hour_utc = date_trunc('hour', s.valid_time_utc)
+  LEFT JOIN structure t ON t.horizon = '{horizon}' AND t.zone = s.zone
+       AND t.hour_utc = date_trunc('hour', s.valid_time_utc)
+)
+"""
