@@ -31,9 +31,13 @@ def mart_columns(cfg: MarketConfig = DEFAULT_CONFIG):
 
 
 def forecast_error_mart(landed: DataFrame, runs: DataFrame, sites: DataFrame, zones: DataFrame,
-                        horizon: str | None = None, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
+                        horizon: str | None = None, cfg: MarketConfig = DEFAULT_CONFIG,
+                        lags_hours=()) -> DataFrame:
+    """The mart for one horizon. ``lags_hours`` adds ``actual_lag{h}h`` and
+    ``tso_forecast_lag{h}h`` (the spine's values exactly h hours earlier),
+    resolved in the same aggregation as the spine itself."""
     horizon = horizon or cfg.horizon
-    spine = wind_spine(landed, zones, cfg)
+    spine = wind_spine(landed, zones, cfg, lags_hours=lags_hours)
     spine = spine.withColumns({
         "tso_error_mw": F.col("actual_mw") - F.col("tso_forecast_mw"),
         "gate_closure_utc": interval_deadline("valid_time_utc", "market_tz", horizon, cfg),
@@ -47,4 +51,5 @@ def forecast_error_mart(landed: DataFrame, runs: DataFrame, sites: DataFrame, zo
         .join(structure, on=["zone", "hour_utc"], how="left")
         .withColumn("weather_lead_days", F.lit(max(cfg.weather_leads)).cast("int"))
     )
-    return mart.select(*mart_columns(cfg))
+    lag_cols = [c for h in lags_hours for c in (f"actual_lag{h}h", f"tso_forecast_lag{h}h")]
+    return mart.select(*mart_columns(cfg), *lag_cols)
