@@ -67,16 +67,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -
 
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for tables a job writes, inside the shared checkpoint
-    folder the cluster names in ``spark.checkpoint.dir``.
+    folder the cluster names in ``spark.checkpoint.dir`` (or, when that is
+    unset, the SQL warehouse directory).
 
     The folder is unique per call, so reruns never clobber each other and a
     job never deletes anything it did not create.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        # the SQL warehouse is the other shared location a cluster names
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        raise RuntimeError("no shared folder configured: set spark.checkpoint.dir")
     return f"{base.rstrip('/')}/wattlake/{job}/{uuid.uuid4().hex}"
