@@ -54,15 +54,39 @@ def weather_runs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+_SIZE_CHECKS: dict = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a dimension only after checking that it is small.
 
-    Counting at most ``max_rows + 1`` rows is a tiny job on a dimension. Beyond
-    the bound the DataFrame is returned unchanged, so the join falls back to a
+    Counting at most ``max_rows + 1`` rows is a tiny job on a dimension; the
+    answer is remembered per plan (semantic hash) for the session. Beyond the
+    bound the DataFrame is returned unchanged, so the join falls back to a
     shuffle join chosen by the optimizer.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
+
+
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Materialise an intermediate result reliably and continue from it.
+
+    Uses ``checkpoint()`` into the session's checkpoint folder when one is
+    set, else writes a table into the shared workspace and reads it back.
+    Either way the data lives in shared storage, so a lost executor does not
+    force recomputation of the whole upstream plan.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def workspace(spark: SparkSession, job: str) -> str:
