@@ -2,10 +2,9 @@
 side-by-side series.
 
 The lake keeps every retrieval of every interval. The newest retrieval wins
-(ties go to the greater value). Resolution is an aggregation, not a sort: the
-maximum of ``struct(retrieved_at_utc, value)`` per key is computed with a
-map-side partial aggregate, so repeated retrievals collapse before the
-shuffle and no window has to sort a whole series.
+(ties go to the greater value). Resolution is a hash aggregation, not a sort:
+repeated retrievals collapse in map-side partial aggregates before the
+shuffle, and no window has to sort a whole series.
 """
 
 from __future__ import annotations
@@ -29,17 +28,19 @@ def latest_revision(
 ) -> DataFrame:
     """One row per key with the value of the newest retrieval.
 
-    ``carry`` names extra columns taken from the winning row. Identical
-    repeated rows count once and row order does not matter.
+    Two hash aggregations with map-side combining: first per key and
+    retrieval (equal retrievals keep the greatest value), then ``max_by``
+    over the now unique retrievals. ``carry`` names extra columns taken from
+    the winning retrieval. Identical repeated rows count once and row order
+    does not matter.
     """
-    best = F.max(F.struct(F.col(retrieved).alias("r"), F.col(value).alias("v"),
-                          *[F.col(c).alias(c) for c in carry])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(
-        *keys,
-        F.col("_best.v").alias(value),
-        F.col("_best.r").alias(retrieved),
-        *[F.col(f"_best.{c}").alias(c) for c in carry],
+    keys = list(keys)
+    per_r = df.groupBy(*keys, retrieved).agg(
+        F.max(value).alias(value), *[F.max(c).alias(c) for c in carry])
+    return per_r.groupBy(*keys).agg(
+        F.max_by(value, retrieved).alias(value),
+        F.max(retrieved).alias(retrieved),
+        *[F.max_by(c, retrieved).alias(c) for c in carry],
     )
 
 
@@ -66,9 +67,11 @@ def market_panel(landed: DataFrame, series, keys=("zone",), time="valid_time_utc
     instant where any series has a row, one column per series.
 
     A shifted series contributes the value it had ``shift_hours`` earlier, so
-    lags by time become columns of the same single aggregation (an exact
-    timestamp match, never the nearest row). One shuffle on (key, instant)
-    resolves revisions and pivots at once.
+    lags by time become columns of the same aggregation (an exact timestamp
+    match, never the nearest row). Hash aggregation on (key, instant)
+    resolves revisions and pivots at once; a first hash aggregation per
+    retrieval settles equal-retrieval ties (greatest value) so the second can
+    use ``max_by``.
     """
     series = list(series)
     wanted = None
@@ -91,12 +94,12 @@ def market_panel(landed: DataFrame, series, keys=("zone",), time="valid_time_utc
         .select(*keys, F.col("_tag.t").alias(time), F.col("_tag.s").alias("_s"),
                 "retrieved_at_utc", "value")
     )
-    aggs = [
-        F.max(F.when(F.col("_s") == s.name, F.struct("retrieved_at_utc", "value"))).alias(s.name)
-        for s in series
-    ]
-    out = rows.groupBy(*keys, time).agg(*aggs)
-    return out.select(*keys, time, *[F.col(f"{s.name}.value").alias(s.name) for s in series])
+    per_r = rows.groupBy(*keys, time, "_s", "retrieved_at_utc").agg(F.max("value").alias("value"))
+    aggs = []
+    for s in series:
+        mine = F.col("_s") == s.name
+        aggs.append(F.max_by(F.when(mine, F.col("value")), F.when(mine, F.col("retrieved_at_utc"))).alias(s.name))
+    return per_r.groupBy(*keys, time).agg(*aggs)
 
 
 def revision_impact(landed: DataFrame, keys=("zone", "dataset", "variable")) -> DataFrame:
@@ -108,17 +111,16 @@ def revision_impact(landed: DataFrame, keys=("zone", "dataset", "variable")) ->
     maximum absolute revision over revised intervals.
     """
     t = "valid_time_utc"
-    per_interval = landed.groupBy(*keys, t).agg(
-        F.min(F.struct(F.col("retrieved_at_utc").alias("r"), (-F.col("value")).alias("nv"))).alias("_first"),
-        F.max(F.struct(F.col("retrieved_at_utc").alias("r"), F.col("value").alias("v"))).alias("_last"),
-        F.countDistinct("value").alias("_values"),
-        F.countDistinct("retrieved_at_utc").alias("_retrievals"),
-    )
-    per_interval = per_interval.select(
-        *keys, t, "_retrievals",
-        (F.col("_values") >= 2).alias("_revised"),
-        F.abs(F.col("_last.v") + F.col("_first.nv")).alias("_abs_rev"),
+    keys = list(keys)
+    per_r = landed.groupBy(*keys, t, "retrieved_at_utc").agg(
+        F.max("value").alias("_hi"), F.min("value").alias("_lo"))
+    per_interval = per_r.groupBy(*keys, t).agg(
+        F.count(F.lit(1)).alias("_retrievals"),
+        F.min_by("_hi", "retrieved_at_utc").alias("_first"),
+        F.max_by("_hi", "retrieved_at_utc").alias("_last"),
+        (F.min("_lo") != F.max("_hi")).alias("_revised"),
     )
+    per_interval = per_interval.withColumn("_abs_rev", F.abs(F.col("_last") - F.col("_first")))
     return per_interval.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("intervals"),
         F.sum("_retrievals").cast("bigint").alias("retrievals"),

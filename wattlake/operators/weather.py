@@ -22,14 +22,12 @@ RUN_KEYS = ("zone", "site", "model", "variable", "valid_time_utc")
 def latest_run_values(runs: DataFrame) -> DataFrame:
     """Newest retrieval per run (site, model, variable, lead and hour), ties to
     the greater value; NULL values are dropped afterwards."""
-    best = runs.groupBy(*RUN_KEYS, "lead_days").agg(
-        F.max(F.struct("retrieved_at_utc", "value")).alias("_b")
+    per_r = runs.groupBy(*RUN_KEYS, "lead_days", "retrieved_at_utc").agg(F.max("value").alias("value"))
+    best = per_r.groupBy(*RUN_KEYS, "lead_days").agg(
+        F.max_by("value", "retrieved_at_utc").alias("value"),
+        F.max("retrieved_at_utc").alias("retrieved_at_utc"),
     )
-    return best.select(
-        *RUN_KEYS, "lead_days",
-        F.col("_b.value").alias("value"),
-        F.col("_b.retrieved_at_utc").alias("retrieved_at_utc"),
-    ).where(F.col("value").isNotNull())
+    return best.where(F.col("value").isNotNull())
 
 
 def with_deadlines(runs: DataFrame, zones: DataFrame, horizons, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -51,24 +49,16 @@ def freshest_legal_weather(runs: DataFrame, zones: DataFrame, horizons=("intrada
                            cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per horizon, site, model, variable and hour: the smallest legal lead.
 
-    Two aggregations: newest retrieval per lead (map-side combined), then the
-    minimum of ``struct(lead_days, ...)`` over legal runs.
+    Hash aggregations only: newest retrieval per lead (map-side combined),
+    then the smallest legal lead with ``min_by``.
     """
     cand = with_deadlines(latest_run_values(runs), zones, horizons, cfg)
     legal = cand.where(F.col("issue_time_utc") <= F.col("gate_closure_utc"))
-    best = legal.groupBy("horizon", *RUN_KEYS).agg(
-        F.min(F.struct(
-            F.col("lead_days"), (-F.col("value")).alias("nv"), F.col("value"),
-            F.col("issue_time_utc"), F.col("gate_closure_utc"), F.col("retrieved_at_utc"),
-        )).alias("_b")
-    )
-    return best.select(
-        "horizon", *RUN_KEYS,
-        F.col("_b.lead_days").alias("lead_days"),
-        F.col("_b.value").alias("value"),
-        F.col("_b.issue_time_utc").alias("issue_time_utc"),
-        F.col("_b.gate_closure_utc").alias("gate_closure_utc"),
-        F.col("_b.retrieved_at_utc").alias("retrieved_at_utc"),
+    # leads are unique per run key after latest_run_values, so min_by is exact
+    pick = lambda c: F.min_by(c, "lead_days").alias(c)
+    return legal.groupBy("horizon", *RUN_KEYS).agg(
+        F.min("lead_days").alias("lead_days"), pick("value"), pick("issue_time_utc"),
+        pick("gate_closure_utc"), pick("retrieved_at_utc"),
     )
 
 
@@ -82,9 +72,9 @@ def vintage_summary(runs: DataFrame, zones: DataFrame, horizons=("intraday", "da
     )
     legal = cand.where(F.col("issue_time_utc") <= F.col("gate_closure_utc"))
     chosen = legal.groupBy("horizon", *RUN_KEYS).agg(
-        F.min(F.struct("lead_days", "issue_time_utc", "gate_closure_utc")).alias("_b")
-    ).select("zone", "horizon", F.col("_b.lead_days").alias("lead_days"),
-             hours_between("_b.gate_closure_utc", "_b.issue_time_utc").alias("headroom_h"))
+        F.min("lead_days").alias("lead_days"),
+        F.min_by(hours_between("gate_closure_utc", "issue_time_utc"), "lead_days").alias("headroom_h"),
+    ).select("zone", "horizon", "lead_days", "headroom_h")
     used = chosen.groupBy("zone", "horizon", "lead_days").agg(
         F.count(F.lit(1)).alias("used"), F.min("headroom_h").alias("min_headroom_h")
     )

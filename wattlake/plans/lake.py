@@ -23,10 +23,10 @@ AS_OF_UTC = dt.datetime(2025, 7, 1, 0, 0)
 
 def latest_revision(spark: SparkSession, root: str) -> DataFrame:
     """Newest retrieval of every market interval and variable."""
-    lr = rv.latest_revision(market_landed(spark, root), carry=("delivery_date",))
+    landed = market_landed(spark, root).withColumn("delivery_date", F.to_date("delivery_date"))
+    lr = rv.latest_revision(landed, carry=("delivery_date",))
     return lr.select(
-        "zone", "dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc",
-        F.to_date("delivery_date").alias("delivery_date"),
+        "zone", "dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc", "delivery_date",
     )
 
 
