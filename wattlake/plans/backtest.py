@@ -41,7 +41,8 @@ def backtest_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_C
 
 
 def _plan(spark, root, cfg):
-    return bt.walk_forward_plan(backtest_frame(spark, root, cfg), PLAN_FEATURES, cfg)
+    frame = cut_lineage(backtest_frame(spark, root, cfg), "backtest_frame")
+    return bt.walk_forward_plan(frame, PLAN_FEATURES, cfg)
 
 
 def walk_forward_plan(spark: SparkSession, root: str) -> DataFrame:

@@ -222,15 +222,16 @@ FROM r
 
 def check_results(spark: SparkSession, root: str) -> DataFrame:
     """Every mart and settlement check in one result with a ``blocked`` flag
-    per zone. Sub-plans shared by several checks are reused within the one
-    physical plan."""
+    per zone. The checks share one settled spine; being one plan, its
+    shuffles are computed once and reused (``ReusedExchange``)."""
+    settled = settled_frame(spark, root)
     return ck.combine_checks(
         leakage_free_features(spark, root),
-        market_day_length(spark, root),
+        ck.market_day_length(settled),
         unique_intervals(spark, root),
-        forecast_actual_comparable(spark, root),
-        imbalance_pricing_is_dual(spark, root),
-        cost_measure_is_well_posed(spark, root),
+        ck.forecast_actual_comparable(settled),
+        ck.imbalance_pricing_is_dual(settled),
+        ck.cost_measure_is_well_posed(settled),
         grid_points_match_zone(spark, root),
     )
 
