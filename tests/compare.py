@@ -35,6 +35,8 @@ def _norm_value(v):
         return int(v)
     if isinstance(v, (np.bool_,)):
         return bool(v)
+    if isinstance(v, np.datetime64):
+        return None if np.isnat(v) else pd.Timestamp(v).isoformat()
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return None

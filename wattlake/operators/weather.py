@@ -100,8 +100,7 @@ def zone_weather_summary(fresh: DataFrame, sites: DataFrame, cfg: MarketConfig =
 
     Wind direction is averaged linearly like every other variable.
     """
-    w = bounded_broadcast(sites.select("site", F.col("weight_mw").alias("_w")))
-    tagged = fresh.join(w, on="site", how="inner")
+    tagged = fresh.join(site_dimension(sites), on="site", how="inner")
     per_model = tagged.groupBy("horizon", "zone", "valid_time_utc", "model", "variable").agg(
         F.try_divide(F.sum(F.col("value") * F.col("_w")), F.sum("_w")).alias("pm"),
         F.max("issue_time_utc").alias("issued"),
@@ -118,20 +117,24 @@ def zone_weather_summary(fresh: DataFrame, sites: DataFrame, cfg: MarketConfig =
     return out.withColumnRenamed("valid_time_utc", "hour_utc")
 
 
-def site_numbers(sites: DataFrame) -> DataFrame:
-    """Sites of each zone numbered 0, 1, ... by name (a small dimension)."""
+def site_dimension(sites: DataFrame) -> DataFrame:
+    """Sites with their capacity weight ``_w`` and their number ``site_no``
+    (0, 1, ... by name within the zone); a small broadcast dimension shared
+    by the zone summary and the site structure, so both read one plan."""
     w = Window.partitionBy("zone").orderBy("site")
-    return sites.select("site", (F.row_number().over(w) - 1).alias("site_no"))
+    dim = sites.select("site", F.col("weight_mw").alias("_w"), (F.row_number().over(w) - 1).alias("site_no"))
+    return bounded_broadcast(dim)
 
 
 def site_wind_structure(fresh: DataFrame, sites: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG,
                         variable: str = "wind_speed_100m") -> DataFrame:
     """Per horizon, zone and hour: each site's wind speed averaged over models
     as ``ws_site_i``, and the sample spread across all sites with a value."""
-    nums = bounded_broadcast(site_numbers(sites))
-    ws = fresh.where(F.col("variable") == variable).join(nums, on="site", how="inner")
+    # the variable is selected inside the aggregate rather than by a filter,
+    # so the vintage sub-plan stays identical to the summary's and is reused
+    ws = fresh.join(site_dimension(sites), on="site", how="inner")
     per_site = ws.groupBy("horizon", "zone", "valid_time_utc", "site", "site_no").agg(
-        F.avg("value").alias("sm")
+        F.avg(F.when(F.col("variable") == variable, F.col("value"))).alias("sm")
     )
     out = per_site.groupBy("horizon", "zone", "valid_time_utc").agg(
         *[F.max(F.when(F.col("site_no") == i, F.col("sm"))).alias(f"ws_site_{i}")

@@ -22,7 +22,8 @@ AS_OF_UTC = dt.datetime(2025, 7, 1, 0, 0)
 
 
 def latest_revision(spark: SparkSession, root: str) -> DataFrame:
-    """Newest retrieval of every market interval and variable."""
+    """Newest retrieval of every market interval and variable; the delivery
+    date is the greatest one among the newest retrieval's rows."""
     landed = market_landed(spark, root).withColumn("delivery_date", F.to_date("delivery_date"))
     lr = rv.latest_revision(landed, carry=("delivery_date",))
     return lr.select(
@@ -30,10 +31,15 @@ def latest_revision(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-LATEST_REVISION_SQL = "WITH " + LANDED_CTES + """
-SELECT zone, dataset, variable, valid_time_utc, value, retrieved_at_utc,
-       CAST(delivery_date AS DATE) AS delivery_date
-FROM lr
+# Value and retrieval come from the newest retrieval (greatest value on a tie);
+# delivery_date is the greatest date among that retrieval's rows.
+LATEST_REVISION_SQL = "WITH " + LANDED_CTES + """,
+newest AS (SELECT zone, dataset, variable, valid_time_utc, max(retrieved_at_utc) AS r FROM ml GROUP BY ALL)
+SELECT ml.zone, ml.dataset, ml.variable, ml.valid_time_utc, max(ml.value) AS value,
+       max(ml.retrieved_at_utc) AS retrieved_at_utc, max(CAST(ml.delivery_date AS DATE)) AS delivery_date
+FROM ml JOIN newest n ON n.zone = ml.zone AND n.dataset = ml.dataset AND n.variable = ml.variable
+     AND n.valid_time_utc = ml.valid_time_utc AND n.r = ml.retrieved_at_utc
+GROUP BY ml.zone, ml.dataset, ml.variable, ml.valid_time_utc
 """
 
 
