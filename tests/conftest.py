@@ -4,10 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root(sf: str = "sf0.01") -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, sf)
+from datasets import data_root
 
 
 @pytest.fixture(scope="session")

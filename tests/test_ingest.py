@@ -5,7 +5,7 @@ import json
 import os
 import tempfile
 
-from conftest import data_root
+from datasets import data_root
 from wattlake.plans import ingest
 from wattlake.sources import payloads as pl
 from wattlake.sources.lake import read_lake
@@ -57,3 +57,13 @@ def test_backfill_rerun_lands_nothing_new(spark):
     assert read_lake(spark, os.path.join(lake, "market_landed")).count() == n1
     assert read_lake(spark, os.path.join(lake, "weather_landed")).count() == w1
     assert first == second and len(first) > 0
+
+
+def test_replace_table_keeps_versions_and_reads_newest(spark):
+    from wattlake.sources.lake import read_current, replace_table
+
+    base = tempfile.mkdtemp(prefix="wattlake-table-")
+    first = replace_table(spark.createDataFrame([(1,)], "x int"), f"{base}/t")
+    second = replace_table(spark.createDataFrame([(2,), (3,)], "x int"), f"{base}/t")
+    assert first != second and os.path.isdir(first) and os.path.isdir(second)
+    assert sorted(r.x for r in read_current(spark, f"{base}/t").collect()) == [2, 3]

@@ -5,7 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datasets import data_root
 from wattlake.operators.revisions import latest_revision
 from wattlake.plans.ingest import landing_rows, landed_market
 from wattlake.sources import payloads as pl
@@ -52,14 +52,14 @@ def test_market_extract_stream_restart_equals_batch(spark):
 def test_latest_revision_stream_equals_batch(spark):
     root = data_root("sf0.001")
     base = tempfile.mkdtemp(prefix="wattlake-stream-")
-    src, target, ck, staging = f"{base}/src", f"{base}/latest", f"{base}/ck", f"{base}/staging"
+    src, target, ck = f"{base}/src", f"{base}/latest", f"{base}/ck"
     landed = read_table(spark, root, "market_landed")
     landed.repartition(5).write.parquet(src)
-    q = st.latest_revision_stream(spark, src, target, ck, landed.schema, staging, 1,
+    q = st.latest_revision_stream(spark, src, target, ck, landed.schema, 1,
                                   available_now=False, processing_time="1 second")
     _stop_after_first_batch(q)
-    st.run_until_done(st.latest_revision_stream(spark, src, target, ck, landed.schema, staging, 2))
-    got = read_lake(spark, target).withColumn("delivery_date", F.to_date("delivery_date"))
+    st.run_until_done(st.latest_revision_stream(spark, src, target, ck, landed.schema, 2))
+    got = st.read_latest_table(spark, target).withColumn("delivery_date", F.to_date("delivery_date"))
     want = latest_revision(landed, carry=("delivery_date",)).withColumn("delivery_date", F.to_date("delivery_date"))
     assert _rows(got, st.LATEST_COLUMNS) == _rows(want, st.LATEST_COLUMNS)
 

@@ -7,7 +7,7 @@ settlement) must not be built for that zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
@@ -15,11 +15,6 @@ from wattlake.functions.market_time import hours_between
 from wattlake.sources.tables import bounded_broadcast
 
 
-def _meta(name: str, severity, blocking: bool):
-    sev = severity if isinstance(severity, Column) else F.lit(severity)
-    return [F.lit(name).alias("check"), sev.alias("severity"), F.lit(blocking).alias("blocking")]
-
-
 def safe_correlation(a: str, b: str) -> Column:
     """Sample Pearson correlation, NULL when undefined (constant side or fewer
     than two pairs) instead of an error or NaN."""
@@ -219,7 +214,8 @@ def combine_checks(*results: DataFrame) -> DataFrame:
     for r in results:
         part = r.select(*CHECK_RESULT_COLUMNS)
         allr = part if allr is None else allr.unionByName(part)
-    failed = allr.groupBy("zone").agg(
-        F.bool_or(F.col("blocking") & ~F.col("passed")).alias("blocked")
-    )
-    return allr.join(failed, on="zone", how="left").select(*CHECK_RESULT_COLUMNS, "blocked")
+    # a window over the handful of check rows of each zone, so the checks'
+    # plans are evaluated once
+    per_zone = Window.partitionBy("zone")
+    blocked = F.coalesce(F.bool_or(F.col("blocking") & ~F.col("passed")).over(per_zone), F.lit(False))
+    return allr.select(*CHECK_RESULT_COLUMNS, blocked.alias("blocked"))

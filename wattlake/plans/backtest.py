@@ -232,5 +232,4 @@ def candidate_forecast(spark: SparkSession, root: str, table_root: str | None =
     from wattlake.sources.tables import workspace
 
     path = f"{(table_root or workspace(spark, 'marts')).rstrip('/')}/candidate_forecast"
-    replace_table(candidate_frame(spark, root, cfg), path)
-    return spark.read.parquet(path).select(*CANDIDATE_COLUMNS)
+    return spark.read.parquet(replace_table(candidate_frame(spark, root, cfg), path)).select(*CANDIDATE_COLUMNS)

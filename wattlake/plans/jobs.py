@@ -36,7 +36,8 @@ def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
     whether it was blocked, its mart and prediction counts and, for
     unblocked zones, the settlement summary.
 
-    Tables written (each replaced whole, so reruns are idempotent):
+    Tables written (each replaced whole as a new version, so reruns are
+    idempotent and nothing is deleted):
     ``forecast_error``, ``quality_checks``, ``candidate_forecast``,
     ``imbalance_settlement``. Zones failing a blocking check get no candidate
     or settlement rows; check results are reported, never fatal.
@@ -44,25 +45,22 @@ def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
     base = (table_root or workspace(spark, "marts")).rstrip("/")
     mart = mart_frame(spark, root, cfg.horizon, cfg)
     require_inputs(mart)
-    replace_table(mart, f"{base}/forecast_error")
+    mart_path = replace_table(mart, f"{base}/forecast_error")
 
-    checks = check_results(spark, root)
-    replace_table(checks, f"{base}/quality_checks")
-    blocked = spark.read.parquet(f"{base}/quality_checks").where(F.col("blocked")).select("zone").distinct()
+    checks_path = replace_table(check_results(spark, root), f"{base}/quality_checks")
+    blocked = spark.read.parquet(checks_path).where(F.col("blocked")).select("zone").distinct()
 
     frame = cut_lineage(backtest_frame(spark, root, cfg).join(blocked, "zone", "left_anti"), "mart_frame")
     preds = bt.walk_forward_predict(frame, PLAN_FEATURES, MODEL_EXTRA_FEATURES, cfg)
     cand = frame.join(preds, ["zone", "valid_time_utc"], "left").select(*CANDIDATE_COLUMNS)
-    replace_table(cand, f"{base}/candidate_forecast")
-
-    cand = spark.read.parquet(f"{base}/candidate_forecast")
+    cand = spark.read.parquet(replace_table(cand, f"{base}/candidate_forecast"))
     settled = imbalance_settlement(interval_hours(cand, cfg=cfg)).select(*SETTLEMENT_COLUMNS)
-    replace_table(settled, f"{base}/imbalance_settlement")
-    summary = settlement_summary(spark.read.parquet(f"{base}/imbalance_settlement"), cfg=cfg)
-    counts = spark.read.parquet(f"{base}/forecast_error").groupBy("zone").agg(
+    settled_path = replace_table(settled, f"{base}/imbalance_settlement")
+    summary = settlement_summary(spark.read.parquet(settled_path), cfg=cfg)
+    counts = spark.read.parquet(mart_path).groupBy("zone").agg(
         F.count(F.lit(1)).alias("mart_rows"))
     predicted = cand.groupBy("zone").agg(F.count("candidate_mw").alias("predicted_rows"))
-    status = spark.read.parquet(f"{base}/quality_checks").groupBy("zone").agg(
+    status = spark.read.parquet(checks_path).groupBy("zone").agg(
         F.bool_or("blocked").alias("blocked"))
     out = counts.join(status, "zone", "left").join(predicted, "zone", "left").join(summary, "zone", "left")
     return out.select(

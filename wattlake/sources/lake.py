@@ -2,11 +2,15 @@
 
 Every retrieval is kept; nothing is ever overwritten. A batch whose retrieval
 stamps are already in the lake is skipped, so rerunning a job lands nothing
-new. Derived tables (marts, check results) are replaced whole instead.
+new. Derived tables (marts, check results) are replaced whole instead, as
+new versions that readers pick up; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +49,31 @@ def append_landed(df: DataFrame, path: str, batch_keys=("zone", "dataset", "retr
         .write.mode("append").partitionBy(*PARTITIONS).parquet(path))
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a derived table whole, so reruns are idempotent."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str) -> str:
+    """Replace a derived table whole, so reruns are idempotent.
+
+    Each run writes a complete new version ``{path}/version=<stamp>`` and
+    readers take the newest (``read_current``); earlier versions are never
+    deleted, so a failed run leaves the previous table intact. Returns the
+    folder of the new version.
+    """
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return version
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by ``replace_table``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(
+        st.getPath().getName() for st in fs.listStatus(root)
+        if st.isDirectory() and st.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 

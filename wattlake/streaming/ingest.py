@@ -8,8 +8,9 @@ functions that reuse the batch operators:
 * market extracts land append-only, with retrieval stamps taken from the
   extract log, so a replayed batch is recognised and adds nothing;
 * the latest-revision table is maintained by merging each batch with the
-  delivery days it touches and overwriting only those partitions (no
-  watermark: a restatement may arrive arbitrarily late);
+  delivery days it touches and writing only those partitions anew, as new
+  versions that readers prefer (no watermark: a restatement may arrive
+  arbitrarily late; nothing is deleted);
 * weather responses land one legal, freshest value per payload.
 
 Chunks of one extract request are expected in the same file, as they are
@@ -65,35 +66,46 @@ def market_extract_stream(spark: SparkSession, source_dir: str, extract_log: Dat
 LATEST_COLUMNS = ["zone", "dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc", "delivery_date"]
 
 
-def merge_latest(batch: DataFrame, target: str, staging: str) -> None:
+def read_latest_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """The maintained latest-revision table: for every (zone, delivery day)
+    only the newest version written by ``merge_latest``."""
+    df = read_lake(spark, target)
+    if df is None:
+        return None
+    df = df.withColumn("delivery_date", F.col("delivery_date").cast("string")).withColumn(
+        "version", F.col("version").cast("string"))
+    newest = df.groupBy(*PARTITIONS).agg(F.max("version").alias("version"))
+    return df.join(newest, on=[*PARTITIONS, "version"], how="left_semi").select(*LATEST_COLUMNS)
+
+
+def merge_latest(batch: DataFrame, target: str, version: str) -> None:
     """Merge one batch of landed rows into the latest-revision table.
 
-    Only the (zone, delivery day) partitions the batch touches are read and
-    rewritten; the merged rows are staged first so that the overwrite never
-    reads the files it replaces.
+    Only the (zone, delivery day) partitions the batch touches are read, and
+    each is rewritten as a new version beside the old one; readers see the
+    newest version, and nothing is deleted.
     """
     spark = batch.sparkSession
     rows = batch.select(*LATEST_COLUMNS[:-1], F.col("delivery_date").cast("string").alias("delivery_date"))
-    current = read_lake(spark, target, LATEST_COLUMNS)
+    current = read_latest_table(spark, target)
     if current is not None:
         touched = rows.select(*PARTITIONS).distinct()
-        current = current.withColumn("delivery_date", F.col("delivery_date").cast("string")).join(
-            touched, on=list(PARTITIONS), how="left_semi")
-        rows = rows.unionByName(current)
+        rows = rows.unionByName(current.join(touched, on=list(PARTITIONS), how="left_semi"))
     merged = latest_revision(rows, carry=("delivery_date",)).select(*LATEST_COLUMNS)
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS).parquet(target))
+    (merged.withColumn("version", F.lit(version))
+        .hint("rebalance", *PARTITIONS)
+        .write.mode("append").partitionBy(*PARTITIONS, "version").parquet(target))
 
 
 def latest_revision_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, schema,
-                           staging_root: str, max_files_per_trigger: int = 1, available_now: bool = True,
+                           max_files_per_trigger: int = 1, available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Maintain the latest revision of every interval as landed rows arrive."""
+    """Maintain the latest revision of every interval as landed rows arrive.
+    Read the result with ``read_latest_table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, target, f"{staging_root.rstrip('/')}/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
+        # batch ids grow across restarts; the suffix keeps a replayed batch distinct
+        merge_latest(batch, target, f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     stream = _file_stream(spark, source_dir, schema, max_files_per_trigger)
     return _start(stream, sink, checkpoint, f"latest_revision_{uuid.uuid4().hex[:8]}",
