@@ -15,7 +15,7 @@ from wattlake.config import DEFAULT_CONFIG, MarketConfig
 from wattlake.functions.market_time import delivery_date, zone_tz
 from wattlake.operators.revisions import Series, market_panel
 from wattlake.operators.settlement import interval_hours
-from wattlake.sources.tables import bounded_broadcast
+from wattlake.sources.tables import bounded_broadcast, cut_lineage
 
 
 def price_series():
@@ -63,7 +63,9 @@ def settlement_frame(landed: DataFrame, zones: DataFrame, cfg: MarketConfig = DE
     the TSO forecast and the persistence value (actual ``persistence_hours``
     earlier), NULL when either is missing."""
     lag = cfg.persistence_hours
-    spine = wind_spine(landed, zones, cfg, lags_hours=(lag,))
+    # the spine (one row per zone and interval, far smaller than the lake) is
+    # read twice by the interval-length shift; materialise it once
+    spine = cut_lineage(wind_spine(landed, zones, cfg, lags_hours=(lag,)), "settlement_spine")
     spine = spine.withColumnRenamed(f"actual_lag{lag}h", "persistence_mw").drop(f"tso_forecast_lag{lag}h")
     spine = spine.withColumn("candidate_mw", (F.col("tso_forecast_mw") + F.col("persistence_mw")) / 2)
     return interval_hours(spine, cfg=cfg)
