@@ -32,12 +32,14 @@ def mart_columns(cfg: MarketConfig = DEFAULT_CONFIG):
 
 def forecast_error_mart(landed: DataFrame, runs: DataFrame, sites: DataFrame, zones: DataFrame,
                         horizon: str | None = None, cfg: MarketConfig = DEFAULT_CONFIG,
-                        lags_hours=()) -> DataFrame:
+                        lags_hours=(), spine: DataFrame | None = None) -> DataFrame:
     """The mart for one horizon. ``lags_hours`` adds ``actual_lag{h}h`` and
     ``tso_forecast_lag{h}h`` (the spine's values exactly h hours earlier),
-    resolved in the same aggregation as the spine itself."""
+    resolved in the same aggregation as the spine itself. A spine already
+    computed by the caller (``wind_spine`` columns) may be passed in."""
     horizon = horizon or cfg.horizon
-    spine = wind_spine(landed, zones, cfg, lags_hours=lags_hours)
+    if spine is None:
+        spine = wind_spine(landed, zones, cfg, lags_hours=lags_hours)
     spine = spine.withColumns({
         "tso_error_mw": F.col("actual_mw") - F.col("tso_forecast_mw"),
         "gate_closure_utc": interval_deadline("valid_time_utc", "market_tz", horizon, cfg),

@@ -13,7 +13,8 @@ from wattlake.plans.costs import SCHEDULE_LEADERBOARD_SQL, schedule_leaderboard
 from wattlake.plans.oracle_sql import LANDED_CTES, SETTLEMENT_CTES, mart_sql
 from wattlake.plans.settlement import settled_frame
 from wattlake.plans.weather import mart_frame
-from wattlake.sources.tables import bidding_zones, grid_sites, market_landed
+from wattlake.operators.point_in_time import forecast_error_mart
+from wattlake.sources.tables import bidding_zones, grid_sites, market_landed, weather_runs
 
 
 def _spine(spark, root, prices=True):
@@ -222,11 +223,13 @@ FROM r
 
 def check_results(spark: SparkSession, root: str) -> DataFrame:
     """Every mart and settlement check in one result with a ``blocked`` flag
-    per zone. The checks share one settled spine; being one plan, its
-    shuffles are computed once and reused (``ReusedExchange``)."""
+    per zone. The checks, the leakage check's mart included, share one
+    settled spine, which is materialised once."""
     settled = settled_frame(spark, root)
+    mart = forecast_error_mart(market_landed(spark, root), weather_runs(spark, root), grid_sites(spark, root),
+                               bidding_zones(spark, root), "intraday", spine=settled)
     return ck.combine_checks(
-        leakage_free_features(spark, root),
+        ck.leakage_free_features(mart),
         ck.market_day_length(settled),
         unique_intervals(spark, root),
         ck.forecast_actual_comparable(settled),
