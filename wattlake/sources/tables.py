@@ -25,19 +25,28 @@ def ensure_utc(spark: SparkSession) -> None:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table. A table that arrives in fewer input splits than the
-    cluster has cores (a small extract stored as one file and row group) is
-    spread with a round-robin repartition so the first stage runs in
+    cluster has cores (a small extract stored as one file and row group), and
+    is not a tiny dimension, is spread with a round-robin repartition so the first stage runs in
     parallel; lake-sized tables arrive in many splits and are left as they
     are. Filters and column selections still reach the Parquet scan, since
     they are pushed through the repartition."""
     ensure_utc(spark)
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if _size_in_bytes(df) > SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
 
+# Tables smaller than this (dimensions) are never spread.
+SPREAD_MIN_BYTES = 64 * 1024
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a freshly read table (its file sizes)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def market_landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "market_landed").select(
         "zone", "dataset", "variable", "valid_time_utc", "value",
