@@ -1,5 +1,5 @@
 """Hand-computed answers for settlement, the cost-optimal quantile, cost
-weights and the market calendar."""
+weights, the market calendar and extract coverage."""
 
 import datetime as dt
 
@@ -89,3 +89,30 @@ def test_delivery_days_and_deadlines_follow_dst(spark, day, hours, deadline):
     ).collect()[0]
     assert r.h == hours
     assert r.dl == deadline
+
+
+def test_fallback_and_coverage_rules(spark, tmp_path):
+    from wattlake.plans import explore
+
+    # a made-up extract log: NB has forecast only; two zones have load, one failed
+    log = spark.createDataFrame([
+        (1, 1, 0, "NB", "forecast", dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.datetime(2025, 1, 2), "ok", None),
+        (2, 2, 0, "b_zone", "load", dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.datetime(2025, 1, 2), "ok", None),
+        (3, 3, 0, "A_zone", "load", dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.datetime(2025, 1, 2), "ok", None),
+        (4, 4, 0, "A_zone", "actual", dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.datetime(2025, 1, 2), "error", "x"),
+        (5, 5, 0, "NB", "actual", dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.datetime(2025, 1, 2), "empty", "no data"),
+    ], "extract_id long, request_id long, chunk_no int, zone string, dataset string, requested_start date, "
+       "requested_end date, retrieved_at_utc timestamp, status string, message string")
+    zones = spark.createDataFrame([("NB", "Europe/Brussels", 0.0, 0.0)],
+                                  "zone string, market_tz string, centroid_lat double, centroid_lon double")
+    root = str(tmp_path)
+    log.write.parquet(f"{root}/extract_log.parquet")
+    zones.write.parquet(f"{root}/bidding_zones.parquet")
+    chosen = {r.dataset: (r.chosen_zone, r.is_fallback) for r in explore.fallback_zone(spark, root).collect()}
+    # byte order puts upper-case names first
+    assert chosen == {"forecast": ("NB", False), "load": ("A_zone", True), "actual": (None, False)}
+    cov = {(r.zone, r.dataset): (r.status, r.pct_ok_zone) for r in explore.coverage_matrix(spark, root).collect()}
+    assert cov[("NB", "actual")] == ("empty", 20.0)
+    assert cov[("A_zone", "actual")] == ("error", 20.0)
+    assert cov[("NB", "imbalance")] == ("missing", 20.0)
+    assert len(cov) == 3 * 5
