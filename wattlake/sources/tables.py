@@ -24,27 +24,9 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table. A table that arrives in fewer input splits than the
-    cluster has cores (a small extract stored as one file and row group), and
-    is not a tiny dimension, is spread with a round-robin repartition so the first stage runs in
-    parallel; lake-sized tables arrive in many splits and are left as they
-    are. Filters and column selections still reach the Parquet scan, since
-    they are pushed through the repartition."""
+    """Read one table; filters and column selections reach its Parquet scan."""
     ensure_utc(spark)
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if _size_in_bytes(df) > SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
-
-
-# Tables smaller than this (dimensions) are never spread.
-SPREAD_MIN_BYTES = 64 * 1024
-
-
-def _size_in_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a freshly read table (its file sizes)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def market_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -109,17 +91,14 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
 
 
 def workspace(spark: SparkSession, job: str) -> str:
-    """A fresh folder for tables a job writes, inside the shared checkpoint
-    folder the cluster names in ``spark.checkpoint.dir`` (or, when that is
-    unset, the SQL warehouse directory).
+    """A fresh folder for tables a job writes, inside the shared folder the
+    cluster names in ``spark.checkpoint.dir``.
 
     The folder is unique per call, so reruns never clobber each other and a
-    job never deletes anything it did not create.
+    job never deletes anything it did not create. Without that setting there is
+    no folder that all executors are known to share, and the job stops.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        # the SQL warehouse is the other shared location a cluster names
-        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError("no shared folder configured: set spark.checkpoint.dir")
     return f"{base.rstrip('/')}/wattlake/{job}/{uuid.uuid4().hex}"
