@@ -23,7 +23,8 @@ KINDS = {
     "assign": ASSIGNMENT,
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}",
-    "random": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}",
+    # with both letters and digits: numbers and words alone are no keys
+    "random": r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}",
 }
 MIN_ASSIGNED = 6
 REJECTION_RATE = 0.05
