@@ -25,8 +25,8 @@ def reduced_text(name: str = "text") -> Column:
 def _signed(docs: DataFrame, prefix_chars: int) -> DataFrame:
     reduced = reduced_text()
     return docs.withColumns({
-        "reduced_length": F.length(reduced),
-        "prefix_hash": F.xxhash64(F.substring(reduced, 1, prefix_chars)),
+        "_reduced_length": F.length(reduced),
+        "_prefix_hash": F.xxhash64(F.substring(reduced, 1, prefix_chars)),
     })
 
 
@@ -40,14 +40,14 @@ def exact_duplicates(docs: DataFrame, carry: tuple[str, ...] = (),
     and are all marked as kept; ``without_exact_duplicates`` leaves one.
     """
     signed = _signed(docs, prefix_chars)
-    lengths = signed.groupBy("reduced_length").count().where("count > 1").select("reduced_length")
-    prefixes = (signed.join(lengths, "reduced_length", "left_semi")
-                .groupBy("reduced_length", "prefix_hash").count().where("count > 1")
-                .select("reduced_length", "prefix_hash", F.lit(True).alias("shared")))
+    lengths = signed.groupBy("_reduced_length").count().where("count > 1").select("_reduced_length")
+    prefixes = (signed.join(lengths, "_reduced_length", "left_semi")
+                .groupBy("_reduced_length", "_prefix_hash").count().where("count > 1")
+                .select("_reduced_length", "_prefix_hash", F.lit(True).alias("shared")))
     # stored tables on both sides let adaptive execution split a hot group's rows
     prefixes = stored(prefixes, "exact_dedup")
     rows = stored(
-        signed.join(prefixes, ["reduced_length", "prefix_hash"], "left")
+        signed.join(prefixes, ["_reduced_length", "_prefix_hash"], "left")
         .select("doc_id", F.length(text_or_empty()).alias("chars"),
                 F.when(F.col("shared"), F.sha2(reduced_text(), 256)).alias("full_hash"), *carry),
         "exact_dedup")
@@ -70,14 +70,14 @@ def without_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS)
     Rows that repeat the doc_id and text of the row that stays are reduced to
     one. The join and the choice among repeats share one shuffle on doc_id.
     """
-    signs = ["reduced_length", "prefix_hash"]
+    signs = ["_reduced_length", "_prefix_hash"]
     signed = _signed(docs, prefix_chars)
     dropped = (exact_duplicates(signed, tuple(signs), prefix_chars)
                .where("NOT kept").select("doc_id", *signs).distinct())
     keys = [F.col(f"d.{k}").eqNullSafe(F.col(f"x.{k}")) for k in ("doc_id", *signs)]
     left = signed.alias("d").join(dropped.alias("x"), keys, "left_anti")
     same = Window.partitionBy("doc_id", *signs).orderBy("doc_id")
-    return left.withColumn("repeat", F.row_number().over(same)).where("repeat = 1").select(*docs.columns)
+    return left.withColumn("_repeat", F.row_number().over(same)).where("_repeat = 1").select(*docs.columns)
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

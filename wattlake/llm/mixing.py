@@ -105,12 +105,12 @@ def mixed(docs: DataFrame, model: DomainModel, shares: dict[str, float]) -> Data
     """The rows of ``docs``, each as often as its rate says. The fraction of a
     rate is decided by a hash of the doc_id. Rows that share a doc_id, or have
     none, share their mean rate."""
-    rates = mixing_rates(docs, model, shares).groupBy(F.col("doc_id").alias("rated_id")).agg(F.avg("rate").alias("rate"))
-    chance = F.pmod(F.xxhash64("rated_id"), F.lit(1_000_003)) / 1_000_003
-    times = rates.select("rated_id", F.floor(F.round("rate", 3) + chance).cast("int").alias("times"))
-    return (docs.join(times, docs["doc_id"].eqNullSafe(times["rated_id"]))
-            .withColumn("copy", F.explode(F.when(F.col("times") > 0, F.sequence(F.lit(1), F.col("times")))))
-            .select(*[docs[c] for c in docs.columns]))
+    rates = mixing_rates(docs, model, shares).groupBy(F.col("doc_id").alias("_rated_id")).agg(F.avg("rate").alias("rate"))
+    chance = F.pmod(F.xxhash64("_rated_id"), F.lit(1_000_003)) / 1_000_003
+    times = rates.select("_rated_id", F.floor(F.round("rate", 3) + chance).cast("int").alias("_times"))
+    often = F.explode(F.when(F.col("_times") > 0, F.sequence(F.lit(1), F.col("_times"))))
+    row = F.struct(*[docs[c].alias(c) for c in docs.columns]).alias("doc")
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["_rated_id"])).select(row, often).select("doc.*")
 
 
 def fit_languages(docs: DataFrame) -> DomainModel:

@@ -142,8 +142,8 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WO
     dropped = (near_duplicate_groups(docs, words_per_shingle, max_bits)
                .where("doc_id <> component_id").select("doc_id").distinct())
     same = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("repeat", F.row_number().over(same))
-            .where("repeat = 1 OR doc_id IS NULL").select(*docs.columns))
+    return (docs.join(dropped, "doc_id", "left_anti").withColumn("_repeat", F.row_number().over(same))
+            .where("_repeat = 1 OR doc_id IS NULL").select(*docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

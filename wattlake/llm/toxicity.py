@@ -26,6 +26,8 @@ from wattlake.llm.corpus import read_corpus_table, text_or_empty
 MAX_LABELLED = 20_000
 MAX_TERMS = 5_000
 MIN_TERM_DOCS = 2
+# Most documents with a term must be toxic; otherwise it is only a topic or a language they share.
+MIN_TOXIC_SHARE = 0.8
 # A term's left neighbours must vary: copies of one document repeat theirs.
 MIN_CONTEXT_SHARE = 0.35
 FUZZY_LENGTH = 6
@@ -170,7 +172,7 @@ def learn_lexicon(labelled: DataFrame) -> tuple[str, ...]:
     k, n = F.col("toxic_docs"), F.col("toxic_docs") + F.col("clean_docs")
     # log-likelihood ratio against 'as toxic as any word'; chance alone should pass about one word
     evidence = k * F.log(k / (n * share)) + F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - share)))).otherwise(0.0)
-    counts = counts.withColumn("evidence", evidence).where(k / n > share)
+    counts = counts.withColumn("evidence", evidence).where(k / n >= max(share, MIN_TOXIC_SHARE))
     chosen = (counts.where((F.col("evidence") >= math.log(counts.count() + 1))
                            & (F.col("contexts") >= F.greatest(F.lit(2), MIN_CONTEXT_SHARE * k)))
               .orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).select("word").collect())
