@@ -15,21 +15,21 @@ FEATURES = ("wind_speed_100m_v", "tso_forecast_mw")
 
 
 def synthetic_frame(spark, days=120, long_price=90.0, seed=0):
-    """Quarter-hourly wind, a cubic TSO forecast and a noisy actual."""
-    rng = np.random.default_rng(seed)
-    n = days * 96
-    i = np.arange(n)
-    t = pd.date_range("2026-01-01", periods=n, freq="15min")
-    wind = 8 + 5 * np.sin(i / 180) + rng.normal(0, 1.2, n)
-    tso = 0.9 * np.maximum(wind, 0) ** 3 / 10
-    actual = tso + rng.normal(0, 20, n)
-    local = t.tz_localize("UTC").tz_convert("Europe/Brussels")
-    pdf = pd.DataFrame({
-        "zone": "Z", "valid_time_utc": t, "delivery_date": local.date, "market_tz": "Europe/Brussels",
-        "actual_mw": actual, "tso_forecast_mw": tso, "wind_speed_100m_v": wind,
+    """Quarter-hours of two overlapping weather cycles with gusts; the TSO
+    forecast follows a logistic power curve and is a little too high."""
+    rng = np.random.default_rng(seed + 41)
+    start = pd.Timestamp("2026-01-01")
+    times = start + pd.to_timedelta(15 * np.arange(96 * days), unit="min")
+    day = np.arange(96 * days) / 96
+    wind = 9 + 4 * np.sin(2 * np.pi * day / 3.1) + 2 * np.cos(2 * np.pi * day / 11) + rng.gamma(2.0, 0.5, len(day))
+    forecast = 420 / (1 + np.exp((9.5 - wind) / 1.7))
+    return spark.createDataFrame(pd.DataFrame({
+        "zone": "Z", "market_tz": "Europe/Brussels", "valid_time_utc": times,
+        "delivery_date": times.tz_localize("UTC").tz_convert("Europe/Brussels").date,
+        "wind_speed_100m_v": wind, "tso_forecast_mw": forecast,
+        "actual_mw": 0.94 * forecast + rng.laplace(0, 12, len(day)),
         "price_day_ahead": 100.0, "price_long": long_price, "price_short": 120.0,
-    })
-    return spark.createDataFrame(pdf)
+    }))
 
 
 @pytest.fixture(scope="module")

@@ -10,17 +10,13 @@ from wattlake.config import MarketConfig
 from wattlake.operators import features as ft
 
 
-def test_power_curve_edges(spark):
-    speeds = [0.0, 2.9, 3.0, 5.0, 10.0, 12.5, 24.9, 25.0, 26.0, 30.0, float("nan"), None]
-    df = spark.createDataFrame([(s,) for s in speeds], "v double")
-    got = [r.pf for r in df.select(ft.power_fraction("v").alias("pf")).collect()]
-    by = dict(zip([str(s) for s in speeds], got))
-    for s in ("0.0", "2.9", "3.0", "25.0", "26.0", "30.0"):
-        assert by[s] == 0.0
-    assert by["12.5"] == 1.0 and by["24.9"] == 1.0
-    assert by["nan"] is None and by["None"] is None
-    assert by["10.0"] / by["5.0"] > 4
-    assert by["10.0"] == pytest.approx((1000 - 27) / (12.5 ** 3 - 27))
+@pytest.mark.parametrize("speed,share", [
+    (1.5, 0.0), (3.0, 0.0), (25.0, 0.0), (41.0, 0.0), (12.5, 1.0), (17.0, 1.0), (None, None), (float("nan"), None),
+    (8.0, (512 - 27) / (1953.125 - 27)),  # cubic between cut-in and rated speed
+])
+def test_power_curve(spark, speed, share):
+    got = spark.createDataFrame([(speed,)], "v double").select(ft.power_fraction("v").alias("p")).first().p
+    assert got == (share if share is None else pytest.approx(share))
 
 
 def test_calendar_features_quarter_hour(spark):

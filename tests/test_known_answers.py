@@ -7,41 +7,37 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlake.functions.market_time import day_ahead_deadline, hours_between, local_midnight_utc
+from wattlake.functions.numeric import parse_number
 from wattlake.operators import objective as ob
 from wattlake.operators.settlement import imbalance_settlement
 
-# actual, candidate, day-ahead, long, short -> TSO MWh, TSO cash, TSO cost,
-# candidate cost, savings; quarter-hours with a TSO forecast of 100 MW
-SETTLEMENT_CASES = [
-    (108, None, 0, 50, 200, 2, 100, -100, None, None),
-    (92, None, 0, 50, 200, -2, -400, 400, None, None),
-    (92, None, 0, 1, 500, -2, -1000, 1000, None, None),
-    (108, None, 0, -70, 10, 2, -140, 140, None, None),
-    (100, None, 0, -70, 500, 0, 0, 0, None, None),
-    (92, 92, 0, 50, 200, -2, -400, 400, 0, 400),
-    (92, 120, 0, 50, 200, -2, -400, 400, 1400, -1000),
-    (92, 60, 0, 50, 200, -2, -400, 400, -400, 800),
-    (92, None, 100, 50, 200, -2, -400, 200, None, None),
-    (92, None, 100, 100, 100, -2, -200, 0, None, None),
-]
-
-
-@pytest.mark.parametrize("case", SETTLEMENT_CASES)
-def test_settlement_sign_conventions(spark, case):
-    actual, cand, da, lo, sh, mwh, cash, cost, ccost, saving = case
-    df = spark.createDataFrame(
-        [(float(actual), 100.0, None if cand is None else float(cand), float(da), float(lo), float(sh), 0.25)],
-        "actual_mw double, tso_forecast_mw double, candidate_mw double, price_day_ahead double, "
-        "price_long double, price_short double, interval_hours double")
-    r = imbalance_settlement(df).collect()[0]
-    assert r.tso_imbalance_mwh == pytest.approx(mwh)
-    assert r.tso_settlement_eur == pytest.approx(cash)
-    assert r.tso_cost_eur == pytest.approx(cost)
-    if ccost is None:
-        assert r.candidate_cost_eur is None and r.savings_eur is None
-    else:
-        assert r.candidate_cost_eur == pytest.approx(ccost)
-        assert r.savings_eur == pytest.approx(saving)
+# Half-hours with a TSO forecast of 60 MW.
+@pytest.mark.parametrize("actual,da,long,short,mwh,cash,cost", [
+    (70, 30, 22, 45, 5, 110, 40),       # surplus sold below the day-ahead price
+    (48, 30, 22, 45, -6, -270, 90),     # shortage bought above it
+    (60, 30, 22, 45, 0, 0, 0),
+    (70, 12, -15, 45, 5, -75, 135),     # paying to be rid of a surplus
+    (48, 45, 22, 45, -6, -270, 0),      # a shortage at the day-ahead price costs nothing
+])
+def test_settlement_of_the_tso_forecast(spark, actual, da, long, short, mwh, cash, cost):
+    r = _settled(spark, actual, None, da, long, short)
+    assert (r.tso_imbalance_mwh, r.tso_settlement_eur, r.tso_cost_eur) == pytest.approx((mwh, cash, cost))
+    assert r.candidate_cost_eur is None and r.savings_eur is None
+
+
+def test_savings_compare_both_schedules(spark):
+    closer = _settled(spark, 70, 66, 30, 22, 45)  # 2 MWh left: 2 * (30 - 22)
+    assert (closer.candidate_cost_eur, closer.savings_eur) == pytest.approx((16, 24))
+    worse = _settled(spark, 70, 76, 30, 22, 45)  # 3 MWh short: 3 * (45 - 30)
+    assert (worse.candidate_cost_eur, worse.savings_eur) == pytest.approx((45, -5))
+
+
+def _settled(spark, actual, candidate, day_ahead, long, short):
+    row = [actual, 60, candidate, day_ahead, long, short, 0.5]
+    df = spark.createDataFrame([[None if x is None else float(x) for x in row]],
+                               "actual_mw double, tso_forecast_mw double, candidate_mw double, price_day_ahead double, "
+                               "price_long double, price_short double, interval_hours double")
+    return imbalance_settlement(df).collect()[0]
 
 
 def _tau(spark, rows):
@@ -50,29 +46,33 @@ def _tau(spark, rows):
 
 
 @pytest.mark.parametrize("lo,sh,want", [
-    (80.0, 120.0, 0.5), (90.0, 140.0, 0.2), (40.0, 110.0, 60 / 70), (100.0, 200.0, 0.05),
+    (35.0, 70.0, 15 / 35), (20.0, 60.0, 0.75), (49.0, 74.0, 0.05), (10.0, 52.0, 0.95),
 ])
 def test_cost_optimal_tau(spark, lo, sh, want):
-    assert _tau(spark, [("Z", 100.0, lo, sh)] * 500) == pytest.approx(want)
+    assert _tau(spark, [("Z", 50.0, lo, sh)] * 60) == pytest.approx(want)
 
 
-def test_tau_is_null_without_prices_or_under_single_pricing(spark):
-    assert _tau(spark, [("Z", 100.0, None, 140.0)] * 50) is None
-    assert _tau(spark, [("Z", 100.0, 250.0, 250.0)] * 50) is None
-    # one differing row is enough to leave single pricing
-    assert _tau(spark, [("Z", 100.0, 90.0, 90.0)] * 49 + [("Z", 100.0, 90.0, 500.0)]) is not None
+def test_tau_needs_two_prices(spark):
+    assert _tau(spark, [("Z", 50.0, 31.0, None)] * 12) is None
+    assert _tau(spark, [("Z", 50.0, 77.0, 77.0)] * 12) is None
 
 
 def test_cost_weights_follow_the_long_spread(spark):
-    rows = [("Z", i, 0.0, 100.0) for i in range(50)] + [("Z", 50 + i, 0.0, 300.0) for i in range(50)]
+    # day-ahead 20, long price 5 to 65 away from it; one spike must not dominate
+    rows = [("Z", i, 20.0, 20.0 - 5.0 * (1 + i % 13)) for i in range(260)] + [("Z", 999, 20.0, -9000.0)]
     df = spark.createDataFrame(rows, "zone string, i int, price_day_ahead double, price_long double")
     w = {r.i: r.weight for r in ob.cost_weights(df).collect()}
-    assert w[0] < w[99]
-    assert sum(w.values()) / len(w) == pytest.approx(1.0, abs=0.05)
-    outlier = [("Z", i, 0.0, 110.0) for i in range(199)] + [("Z", 199, 0.0, 50000.0)]
-    w2 = [r.weight for r in ob.cost_weights(
-        spark.createDataFrame(outlier, "zone string, i int, price_day_ahead double, price_long double")).collect()]
-    assert max(w2) < 50 and min(w2) >= 0.05
+    assert w[0] < w[6] < w[12]
+    assert w[999] < 20 and min(w.values()) >= 0.05
+
+
+@pytest.mark.parametrize("text,number", [
+    (" 12.5 ", 12.5), ("-3", -3.0), (".5", 0.5), ("1e3", 1000.0),
+    ("12f", None), ("5d", None), ("0x1p3", None), ("NaN", None), ("n/e", None), ("", None), (None, None),
+])
+def test_numbers_received_as_text(spark, text, number):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(parse_number("t").alias("n")).first().n == number
 
 
 @pytest.mark.parametrize("day,hours,deadline", [

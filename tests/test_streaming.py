@@ -79,3 +79,31 @@ def test_weather_stream_equals_per_payload_batch(spark):
     assert _rows(got, cols) == _rows(want, cols)
     fails = {r.payload_id for r in read_lake(spark, failed).collect()}
     assert fails == {r.payload_id for r in pl.failed_payloads(payloads).collect()}
+
+
+def test_chunks_of_a_request_land_from_separate_files(spark):
+    root = data_root("sf0.01")
+    base = tempfile.mkdtemp(prefix="wattlake-stream-")
+    log, zones = read_table(spark, root, "extract_log"), bidding_zones(spark, root)
+    split = log.where("status = 'ok'").groupBy("request_id").count().where("count > 1").select("request_id")
+    chunks = [r.extract_id for r in log.join(split, "request_id").select("extract_id").collect()]
+    extracts = read_table(spark, root, "market_extracts").where(F.col("extract_id").isin(chunks)).cache()
+    for chunk in sorted(chunks, reverse=True):
+        extracts.where(F.col("extract_id") == chunk).coalesce(1).write.mode("append").parquet(f"{base}/src")
+    st.run_until_done(st.market_extract_stream(spark, f"{base}/src", log, zones, f"{base}/lake", f"{base}/ck", extracts.schema))
+    key = ["zone", "dataset", "variable", "valid_time_utc", "retrieved_at_utc"]
+    whole = landing_rows(spark, root).join(log.join(split, "request_id").select("zone", "dataset", "retrieved_at_utc").distinct(),
+                                           ["zone", "dataset", "retrieved_at_utc"], "left_semi")
+    assert _rows(landed_market(spark, f"{base}/lake"), key) == _rows(whole, key) != []
+
+
+def test_unfinished_versions_are_never_read(spark):
+    target = tempfile.mkdtemp(prefix="wattlake-latest-") + "/latest"
+    landed = read_table(spark, data_root("sf0.001"), "market_landed").where("zone = 'NB'").cache()
+    st.merge_latest(landed.where("dataset = 'actual'"), target, "000-a")
+    # a made-up crash: part of a later version is there, its commit is not
+    partial = landed.limit(3).withColumn("version", F.lit("001-z")).withColumn("delivery_date", F.col("delivery_date").cast("string"))
+    partial.write.mode("append").partitionBy("zone", "delivery_date", "version").parquet(f"{target}/rows")
+    st.merge_latest(landed.where("dataset <> 'actual'"), target, "001-b")
+    cols = ["dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc"]
+    assert _rows(st.read_latest_table(spark, target), cols) == _rows(latest_revision(landed, carry=("delivery_date",)), cols)

@@ -135,7 +135,7 @@ def site_wind_structure(fresh: DataFrame, sites: DataFrame, cfg: MarketConfig =
     ws = fresh.join(site_dimension(sites), on="site", how="inner")
     per_site = ws.groupBy("horizon", "zone", "valid_time_utc", "site", "site_no").agg(
         F.avg(F.when(F.col("variable") == variable, F.col("value"))).alias("sm")
-    )
+    ).where("sm IS NOT NULL")  # hours that only have other variables
     out = per_site.groupBy("horizon", "zone", "valid_time_utc").agg(
         *[F.max(F.when(F.col("site_no") == i, F.col("sm"))).alias(f"ws_site_{i}")
           for i in range(cfg.n_site_columns)],

@@ -10,7 +10,7 @@ from wattlake.operators import features as ft
 from wattlake.operators.mart import wind_spine
 from wattlake.operators.point_in_time import forecast_error_mart
 from wattlake.plans.oracle_sql import SETTLEMENT_CTES, mart_sql
-from wattlake.sources.tables import bidding_zones, grid_sites, market_landed, weather_runs
+from wattlake.sources.tables import bidding_zones, bounded_broadcast, grid_sites, market_landed, weather_runs
 
 
 def power_curve_features(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +87,15 @@ def feature_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CO
 
 
 def feature_table(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Ordered allow-listed features per mart row; rows with any missing
-    feature are removed. Keys and the target come first."""
+    """Allow-listed features per mart row, after keys and target. Rows with a
+    missing feature are removed; features of sites that a zone doesn't have
+    are not asked of it."""
     df = feature_frame(spark, root, cfg)
     feats = ft.feature_columns(df.columns, cfg)
-    return df.select("zone", "valid_time_utc", "delivery_date", "actual_mw", *feats).dropna(subset=feats)
+    sites = bounded_broadcast(grid_sites(spark, root).groupBy("zone").agg(F.count_distinct("site").alias("_sites")))
+    needs = ft.site_columns(cfg)
+    complete = F.lit(True)
+    for c in feats:
+        complete = complete & (F.col(c).isNotNull() | (F.coalesce("_sites", F.lit(0)) < needs.get(c, 0)))
+    return df.join(sites, "zone", "left").where(complete).select(
+        "zone", "valid_time_utc", "delivery_date", "actual_mw", *feats)

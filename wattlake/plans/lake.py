@@ -18,7 +18,7 @@ from wattlake.plans.oracle_sql import LANDED_CTES
 from wattlake.sources.tables import bidding_zones, market_landed
 
 # Point in time of the as-of view.
-AS_OF_UTC = dt.datetime(2025, 7, 1, 0, 0)
+AS_OF_UTC = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def latest_revision(spark: SparkSession, root: str) -> DataFrame:

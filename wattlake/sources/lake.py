@@ -31,22 +31,29 @@ def read_lake(spark: SparkSession, path: str, columns=None) -> DataFrame | None:
     return df.select(*columns) if columns else df
 
 
-def append_landed(df: DataFrame, path: str, batch_keys=("zone", "dataset", "retrieved_at_utc")) -> None:
+MARKET_KEY = ("dataset", "variable", "valid_time_utc", "retrieved_at_utc")
+WEATHER_KEY = ("site", "model", "variable", "valid_time_utc", "retrieved_at_utc")
+
+
+def append_landed(df: DataFrame, path: str, row_key=MARKET_KEY) -> None:
     """Append rows not yet landed, partitioned by zone and delivery day.
 
-    A batch is identified by ``batch_keys`` (a retrieval of one dataset in
-    one zone). Batches already present are dropped with an anti-join against
-    the distinct batch keys of the lake, which reads only those columns.
+    A row is known by its partition and ``row_key``. So a rerun adds nothing,
+    while chunks of one retrieval that arrive apart all land, and a replay
+    after an interrupted write adds just what was missing. The anti-join
+    includes the partition columns, so only days the batch touches are read.
     The rebalance hint lets adaptive execution split a hot zone-day across
     tasks and merge small ones before writing.
     """
     spark = df.sparkSession
-    keys = list(batch_keys)
+    keys = [*PARTITIONS, *row_key]
+    new = df.withColumn("delivery_date", F.col("delivery_date").cast("string"))
     existing = read_lake(spark, path, keys)
-    new = df if existing is None else df.join(existing.distinct(), on=keys, how="left_anti")
-    (new.withColumn("delivery_date", F.col("delivery_date").cast("string"))
-        .hint("rebalance", *PARTITIONS)
-        .write.mode("append").partitionBy(*PARTITIONS).parquet(path))
+    if existing is not None:
+        existing = existing.withColumn("delivery_date", F.col("delivery_date").cast("string"))
+        touched = new.select(*PARTITIONS).distinct()
+        new = new.join(existing.join(touched, list(PARTITIONS), "left_semi"), on=keys, how="left_anti")
+    new.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> str:

@@ -13,8 +13,9 @@ functions that reuse the batch operators:
   arbitrarily late; nothing is deleted);
 * weather responses land one legal, freshest value per payload.
 
-Chunks of one extract request are expected in the same file, as they are
-saved together.
+Chunks of one extract request may arrive in different files: all their rows
+land. Where such chunks overlap, the value that landed first stays, so files
+that hold a whole request are better when overlaps matter.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
 from wattlake.operators.revisions import latest_revision
 from wattlake.sources.extracts import land_rows
-from wattlake.sources.lake import PARTITIONS, append_landed, read_lake
+from wattlake.sources.lake import PARTITIONS, WEATHER_KEY, append_landed, read_lake
 from wattlake.sources.payloads import decode_weather, failed_payloads, land_weather_rows
 
 
@@ -66,35 +67,45 @@ def market_extract_stream(spark: SparkSession, source_dir: str, extract_log: Dat
 LATEST_COLUMNS = ["zone", "dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc", "delivery_date"]
 
 
-def read_latest_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The maintained latest-revision table: for every (zone, delivery day)
-    only the newest version written by ``merge_latest``."""
-    df = read_lake(spark, target)
-    if df is None:
+def _current_versions(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest finished version of every (zone, delivery day)."""
+    commits = read_lake(spark, f"{target}/commits")
+    return None if commits is None else commits.groupBy(*PARTITIONS).agg(F.max("version").alias("version"))
+
+
+def read_latest_table(spark: SparkSession, target: str, days: DataFrame | None = None) -> DataFrame | None:
+    """The maintained latest-revision table, or its part for ``days`` (zone,
+    delivery_date). Versions whose write did not finish are never read."""
+    versions = _current_versions(spark, target)
+    if versions is None:
         return None
-    df = df.withColumn("delivery_date", F.col("delivery_date").cast("string")).withColumn(
-        "version", F.col("version").cast("string"))
-    newest = df.groupBy(*PARTITIONS).agg(F.max("version").alias("version"))
-    return df.join(newest, on=[*PARTITIONS, "version"], how="left_semi").select(*LATEST_COLUMNS)
+    if days is not None:
+        versions = versions.join(days, list(PARTITIONS), "left_semi")
+    rows = read_lake(spark, f"{target}/rows")
+    rows = rows.withColumns({c: F.col(c).cast("string") for c in ("delivery_date", "version")})
+    return rows.join(versions, [*PARTITIONS, "version"], "left_semi").select(*LATEST_COLUMNS)
 
 
 def merge_latest(batch: DataFrame, target: str, version: str) -> None:
     """Merge one batch of landed rows into the latest-revision table.
 
-    Only the (zone, delivery day) partitions the batch touches are read, and
-    each is rewritten as a new version beside the old one; readers see the
-    newest version, and nothing is deleted.
+    The (zone, delivery day) partitions that the batch touches are written anew
+    as ``version``, beside the old ones. They count once their names are in the
+    table of commits, which is written last; nothing is deleted.
     """
+    if batch.isEmpty():
+        return
     spark = batch.sparkSession
     rows = batch.select(*LATEST_COLUMNS[:-1], F.col("delivery_date").cast("string").alias("delivery_date"))
-    current = read_latest_table(spark, target)
+    touched = rows.select(*PARTITIONS).distinct()
+    current = read_latest_table(spark, target, touched)
     if current is not None:
-        touched = rows.select(*PARTITIONS).distinct()
-        rows = rows.unionByName(current.join(touched, on=list(PARTITIONS), how="left_semi"))
+        rows = rows.unionByName(current)
     merged = latest_revision(rows, carry=("delivery_date",)).select(*LATEST_COLUMNS)
     (merged.withColumn("version", F.lit(version))
         .hint("rebalance", *PARTITIONS)
-        .write.mode("append").partitionBy(*PARTITIONS, "version").parquet(target))
+        .write.mode("append").partitionBy(*PARTITIONS, "version").parquet(f"{target}/rows"))
+    touched.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{target}/commits")
 
 
 def latest_revision_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, schema,
@@ -121,7 +132,7 @@ def weather_payload_stream(spark: SparkSession, source_dir: str, sites: DataFram
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = land_weather_rows(decode_weather(batch, cfg), sites, zones, cfg, per_payload=True)
-        append_landed(rows, lake, batch_keys=("payload_id",))
+        append_landed(rows, lake, row_key=(*WEATHER_KEY, "payload_id"))
         bad = failed_payloads(batch, cfg).withColumn("batch_id", F.lit(batch_id))
         existing = read_lake(spark, failed, ["payload_id"])
         if existing is not None:
