@@ -63,10 +63,10 @@ class MarketConfig:
     max_site_distance_deg: float = 6.0
     last_interval_hours: float = 0.25
     intervals_per_day: int = 96
-    boosting_rounds: int = 40
-    learning_rate: float = 0.15
-    max_depth: int = 3
-    n_bins: int = 32
+    boosting_rounds: int = 300
+    learning_rate: float = 0.06
+    max_depth: int = 5
+    n_bins: int = 255
     seed: int = 0
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 

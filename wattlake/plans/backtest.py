@@ -17,12 +17,6 @@ from wattlake.sources.tables import bidding_zones, cut_lineage, grid_sites, mark
 
 # Features that decide whether a row is complete, in every backtest.
 PLAN_FEATURES = ("wind_speed_100m_v", "tso_forecast_mw")
-# Further model inputs; the learner gives missing values their own bin.
-MODEL_EXTRA_FEATURES = (
-    "power_fraction", "wind_speed_100m_model_sd", "wind_gusts_10m_v", "ws_site_sd",
-    "hour_sin", "hour_cos", "actual_lag2h", "tso_error_lag2h", "actual_lag24h",
-)
-
 CANDIDATE_COLUMNS = ["zone", "valid_time_utc", "delivery_date", "actual_mw", "tso_forecast_mw",
                      "price_day_ahead", "price_long", "price_short", "candidate_mw"]
 
@@ -40,6 +34,18 @@ def backtest_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_C
     return ft.outturn_features(df, cfg)
 
 
+def model_frame(frame: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A backtest frame with the neighbour features that only models need."""
+    return cut_lineage(ft.neighbour_features(cut_lineage(frame, "backtest_frame"), cfg), "model_frame")
+
+
+def predict_candidate(frame: DataFrame, cfg: MarketConfig, audit: DataFrame | None = None) -> DataFrame:
+    """Walk-forward predictions from every allowed feature of ``frame``; the
+    learner gives missing values their own bin."""
+    extra = [c for c in ft.feature_columns(frame.columns, cfg) if c not in PLAN_FEATURES]
+    return bt.walk_forward_predict(frame, PLAN_FEATURES, extra, cfg, audit=audit)
+
+
 def _plan(spark, root, cfg):
     frame = cut_lineage(backtest_frame(spark, root, cfg), "backtest_frame")
     return bt.walk_forward_plan(frame, PLAN_FEATURES, cfg)
@@ -135,18 +141,15 @@ FROM audit GROUP BY zone
 """
 
 
-def candidate_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG,
-                    extra_features=MODEL_EXTRA_FEATURES) -> DataFrame:
+def candidate_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every mart row with ``candidate_mw``: the walk-forward prediction of
     its day's most recent refit, NULL where the day abstains or the row
     lacks a feature."""
-    frame = cut_lineage(backtest_frame(spark, root, cfg), "backtest_frame")
-    return _with_candidate(frame, cfg, extra_features)
+    return _with_candidate(model_frame(backtest_frame(spark, root, cfg), cfg), cfg)
 
 
-def _with_candidate(frame: DataFrame, cfg: MarketConfig, extra_features=MODEL_EXTRA_FEATURES,
-                    audit: DataFrame | None = None) -> DataFrame:
-    preds = bt.walk_forward_predict(frame, PLAN_FEATURES, extra_features, cfg, audit=audit)
+def _with_candidate(frame: DataFrame, cfg: MarketConfig, audit: DataFrame | None = None) -> DataFrame:
+    preds = predict_candidate(frame, cfg, audit)
     return frame.join(preds, ["zone", "valid_time_utc"], "left").select(*CANDIDATE_COLUMNS)
 
 
@@ -163,7 +166,7 @@ def candidate_forecast_mean(spark: SparkSession, root: str) -> DataFrame:
 def forecast_score(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Candidate against TSO per zone: both MAEs, improvement in percent, days
     predicted and abstained, and refits."""
-    frame = cut_lineage(backtest_frame(spark, root, cfg), "backtest_frame")
+    frame = model_frame(backtest_frame(spark, root, cfg), cfg)
     plan = bt.walk_forward_plan(frame, PLAN_FEATURES, cfg)
     audit = cut_lineage(bt.walk_forward_audit(plan, bt.refit_schedule(plan, cfg.retrain_days), cfg), "audit")
     cand = _with_candidate(frame, cfg, audit=audit)
@@ -201,7 +204,7 @@ def training_window_sweep(spark: SparkSession, root: str,
     """Candidate MAE relative to TSO MAE per training window, on intervals
     that every setting predicted. All settings share one minimum history
     (the shortest window), so eligibility is comparable."""
-    frame = cut_lineage(backtest_frame(spark, root, DEFAULT_CONFIG), "backtest_frame")
+    frame = model_frame(backtest_frame(spark, root, DEFAULT_CONFIG))
     parts = []
     for wdays in windows:
         cfg = DEFAULT_CONFIG.with_(window_days=wdays, min_history_days=min_history_days)

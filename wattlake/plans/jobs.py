@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
-from wattlake.operators import backtest as bt
 from wattlake.operators.settlement import SETTLEMENT_COLUMNS, imbalance_settlement, interval_hours, settlement_summary
-from wattlake.plans.backtest import CANDIDATE_COLUMNS, MODEL_EXTRA_FEATURES, PLAN_FEATURES, backtest_frame
+from wattlake.plans.backtest import CANDIDATE_COLUMNS, backtest_frame, model_frame, predict_candidate
 from wattlake.plans.checks import check_results
 from wattlake.plans.weather import mart_frame
 from wattlake.sources.lake import replace_table
-from wattlake.sources.tables import cut_lineage, workspace
+from wattlake.sources.tables import workspace
 
 
 class MissingInput(ValueError):
@@ -50,8 +49,8 @@ def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
     checks_path = replace_table(check_results(spark, root), f"{base}/quality_checks")
     blocked = spark.read.parquet(checks_path).where(F.col("blocked")).select("zone").distinct()
 
-    frame = cut_lineage(backtest_frame(spark, root, cfg).join(blocked, "zone", "left_anti"), "mart_frame")
-    preds = bt.walk_forward_predict(frame, PLAN_FEATURES, MODEL_EXTRA_FEATURES, cfg)
+    frame = model_frame(backtest_frame(spark, root, cfg).join(blocked, "zone", "left_anti"), cfg)
+    preds = predict_candidate(frame, cfg)
     cand = frame.join(preds, ["zone", "valid_time_utc"], "left").select(*CANDIDATE_COLUMNS)
     cand = spark.read.parquet(replace_table(cand, f"{base}/candidate_forecast"))
     settled = imbalance_settlement(interval_hours(cand, cfg=cfg)).select(*SETTLEMENT_COLUMNS)
