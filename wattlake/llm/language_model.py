@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm.corpus import LOWER, UPPER, WHITE_SPACE, ascii_lower, keyed_rows, read_corpus_table, stored, text_or_empty
+from wattlake.llm.corpus import WHITE_SPACE, ascii_lower, keyed_rows, read_corpus_table, stored, text_or_empty
 
 # Words looked up without a shuffle: the most frequent ones, which would
 # otherwise gather in a few tasks.
@@ -26,8 +26,6 @@ FREQUENT_WORDS = 30_000
 # Words that are classes of their own.
 CLASSES = 1_000
 EM_STEPS = 30
-ASCII_LOWER = str.maketrans(UPPER, LOWER)
-SPACES = str.maketrans(WHITE_SPACE, " " * len(WHITE_SPACE))
 
 
 def tokens_of(text: Column) -> Column:
@@ -43,19 +41,26 @@ def count_words(docs: DataFrame) -> DataFrame:
                                  F.count_if(F.col("training") & F.col("tuning")).alias("tuned")))
 
 
+class ClassIndex(dict):
+    """Class by word; words that are not listed share the last class."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self)
+
+
 class WordClasses:
     """Class of every token of a text: 0 for the end, which also stands before
     the first word, then the frequent words, then one class for all others."""
 
     def __init__(self, frequent: list[str]):
-        self.index = {w: i for i, w in enumerate([""] + [w for w in frequent if w])}
+        self.index = ClassIndex((w.encode(), i) for i, w in enumerate([""] + [w for w in frequent if w]))
         self.size = len(self.index) + 1
 
     def steps(self, text: str) -> np.ndarray:
         """Each class combined with the one before it."""
-        words = text.translate(ASCII_LOWER).translate(SPACES).split(" ")
-        get, other = self.index.get, self.size - 1
-        at = np.array([0, *[get(w, other) for w in words if w], 0])
+        words = text.encode().lower().split()  # of bytes, these only know ASCII letters and white space
+        at = np.zeros(len(words) + 2, dtype=np.int64)
+        at[1:-1] = np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=len(words))
         return at[:-1] * self.size + at[1:]
 
 

@@ -20,19 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.components import connected_components
-from wattlake.llm.corpus import LOWER, UPPER, WHITE_SPACE, read_corpus_table, stored, text_or_empty
+from wattlake.llm.corpus import read_corpus_table, stored, text_or_empty
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 PIVOTS = np.random.default_rng(5).integers(0, 2**64, size=24, dtype=np.uint64)
-ASCII_LOWER = str.maketrans(UPPER, LOWER)
-SPACES = str.maketrans(WHITE_SPACE, " " * len(WHITE_SPACE))
 
 
 def fingerprint(text: str, words_per_shingle: int = SHINGLE_WORDS) -> int:
     """Majority of the bits of all shingles' XXH64; 0 for a text without words."""
-    words = [w.encode() for w in text.translate(ASCII_LOWER).translate(SPACES).split(" ") if w]
+    words = text.encode().lower().split()  # of bytes, these only know ASCII letters and white space
     if not words:
         return 0
     n = min(words_per_shingle, len(words))
