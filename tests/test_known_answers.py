@@ -116,3 +116,14 @@ def test_fallback_and_coverage_rules(spark, tmp_path):
     assert cov[("A_zone", "actual")] == ("error", 20.0)
     assert cov[("NB", "imbalance")] == ("missing", 20.0)
     assert len(cov) == 3 * 5
+
+
+def test_mart_needs_both_sides_of_a_zone(spark):
+    from wattlake.plans.jobs import MissingInput, require_inputs
+
+    rows = [("A", "forecast"), ("A", "actual"), ("B", "imbalance"), ("C", "actual")]
+    landed = spark.createDataFrame([(z, d, "Long" if d == "imbalance" else "Wind Offshore") for z, d in rows],
+                                   "zone string, dataset string, variable string")
+    require_inputs(landed.where("zone <> 'C'"))
+    with pytest.raises(MissingInput, match="C"):
+        require_inputs(landed)

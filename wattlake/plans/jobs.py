@@ -12,19 +12,20 @@ from wattlake.plans.backtest import CANDIDATE_COLUMNS, backtest_frame, model_fra
 from wattlake.plans.checks import check_results
 from wattlake.plans.weather import mart_frame
 from wattlake.sources.lake import replace_table
-from wattlake.sources.tables import workspace
+from wattlake.sources.tables import market_landed, workspace
 
 
 class MissingInput(ValueError):
     """A zone lacks forecast or actual rows, so no mart can be built for it."""
 
 
-def require_inputs(mart: DataFrame) -> None:
-    """Fail if any zone of the mart has no forecast or no actual rows (the
-    one aggregation collects a row per zone, never fact rows)."""
-    bad = mart.groupBy("zone").agg(
-        F.count("tso_forecast_mw").alias("f"), F.count("actual_mw").alias("a")
-    ).where((F.col("f") == 0) | (F.col("a") == 0)).select("zone").collect()
+def require_inputs(landed: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> None:
+    """Fail if a zone has landed forecasts without actuals or the other way
+    round; a zone with neither is out of scope. One row per such zone is
+    collected, never fact rows."""
+    sides = landed.where(F.col("variable") == cfg.technology).groupBy("zone").agg(
+        F.count_if(F.col("dataset") == "forecast").alias("f"), F.count_if(F.col("dataset") == "actual").alias("a"))
+    bad = sides.where((F.col("f") == 0) != (F.col("a") == 0)).select("zone").collect()
     if bad:
         raise MissingInput(f"zones without forecast or actual rows: {sorted(r.zone for r in bad)}")
 
@@ -42,9 +43,8 @@ def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
     or settlement rows; check results are reported, never fatal.
     """
     base = (table_root or workspace(spark, "marts")).rstrip("/")
-    mart = mart_frame(spark, root, cfg.horizon, cfg)
-    require_inputs(mart)
-    mart_path = replace_table(mart, f"{base}/forecast_error")
+    require_inputs(market_landed(spark, root), cfg)
+    mart_path = replace_table(mart_frame(spark, root, cfg.horizon, cfg), f"{base}/forecast_error")
 
     checks_path = replace_table(check_results(spark, root), f"{base}/quality_checks")
     blocked = spark.read.parquet(checks_path).where(F.col("blocked")).select("zone").distinct()
