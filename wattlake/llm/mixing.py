@@ -43,10 +43,13 @@ class DomainModel:
 def fit_domains(labelled: DataFrame, domains: tuple[str, ...], max_labelled: int = MAX_LABELLED,
                 max_words: int = MAX_WORDS) -> DomainModel:
     """Learn from ``labelled`` (text, domain). Rows of other domains or none are
-    left out; of the rest a sample by hash of the text bounds the work."""
-    sample = (labelled.where(F.col("domain").isin(*domains)).select(text_or_empty().alias("text"), "domain")
-              .orderBy(F.xxhash64("text")).limit(max_labelled))
-    sample = stored(sample, "mixing")
+    left out and copies count once; of the rest a sample by hash of the text
+    bounds the work."""
+    known = labelled.where(F.col("domain").isin(*domains)).select(text_or_empty().alias("text"), "domain")
+    order = F.xxhash64("text")
+    # chosen by their hashes alone, so that only chosen texts are moved
+    last = known.select(order.alias("order")).distinct().orderBy("order").limit(max_labelled).agg(F.max("order")).first()[0]
+    sample = stored(known.where(order <= F.lit(last)).distinct(), "mixing")
     rows = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     counts = (sample.select("domain", F.explode(_words(F.col("text"))).alias("word"))
               .groupBy("word").pivot("domain", list(domains)).count().fillna(0))
@@ -56,8 +59,6 @@ def fit_domains(labelled: DataFrame, domains: tuple[str, ...], max_labelled: int
     mean = sum(logs) / len(logs)
     words = counts.select("word", *[(x - mean).alias(f"w{i}") for i, x in enumerate(logs)])
     total = sum(rows.values()) + len(domains)
-
-
     return DomainModel(domains, tuple(math.log((rows.get(d, 0) + 1) / total) for d in domains), words)
 
 
