@@ -27,6 +27,9 @@ OUTAGE_KINDS = {"A53": "Planned maintenance", "A54": "Unplanned outage"}
 # The five market datasets landed from the transparency platform.
 MARKET_DATASETS = ("forecast", "actual", "imbalance", "day_ahead", "load")
 
+# Markets that a schedule can be submitted to, each with its own deadline.
+HORIZONS = ("intraday", "day_ahead")
+
 # Renewable technologies with a published generation forecast.
 RENEWABLES = ("Solar", "Wind Onshore", "Wind Offshore")
 
@@ -71,7 +74,7 @@ class MarketConfig:
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
-        if self.horizon not in ("intraday", "day_ahead"):
+        if self.horizon not in HORIZONS:
             raise ValueError(f"unknown horizon {self.horizon!r}")
         if self.window_days is not None and self.window_days < self.min_history_days:
             raise ValueError(

@@ -222,5 +222,9 @@ def walk_forward_predict(frame: DataFrame, features, model_features, cfg: Market
         .withColumn("_role", F.lit("predict"))
     fn = make_fit_predict(feats, cfg.objective, cfg.cost_weighting, cfg.weight_clip_quantile,
                           cfg.weight_floor, cfg.boosting_rounds, cfg.learning_rate, cfg.max_depth, cfg.n_bins)
-    return train.unionByName(pred).groupBy("zone", "fit_date").applyInPandas(
+    # fits are few bytes but much work, so adaptive execution must not merge them
+    spark = frame.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    rows = train.unionByName(pred).repartition(tasks, "zone", "fit_date")
+    return rows.groupBy("zone", "fit_date").applyInPandas(
         fn, schema="zone string, valid_time_utc timestamp, candidate_mw double")

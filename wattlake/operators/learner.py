@@ -40,41 +40,44 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return b
 
 
-def _best_split(xb, n_bins_per_feature, g, w, idx, min_leaf):
-    best = (0.0, None, None)
-    gw, ww = g[idx] * w[idx], w[idx]
-    tot_g, tot_w = gw.sum(), ww.sum()
-    if tot_w <= 0:
-        return best
-    base = tot_g * tot_g / tot_w
-    for j, nb in enumerate(n_bins_per_feature):
-        col = xb[idx, j]
-        hg = np.bincount(col, weights=gw, minlength=nb)
-        hw = np.bincount(col, weights=ww, minlength=nb)
-        hc = np.bincount(col, minlength=nb)
-        cg, cw, cc = np.cumsum(hg)[:-1], np.cumsum(hw)[:-1], np.cumsum(hc)[:-1]
-        rg, rw, rc = tot_g - cg, tot_w - cw, len(idx) - cc
-        ok = (cc >= min_leaf) & (rc >= min_leaf) & (cw > 0) & (rw > 0)
-        if not ok.any():
-            continue
-        gain = np.where(ok, cg * cg / np.where(cw > 0, cw, 1) + rg * rg / np.where(rw > 0, rw, 1) - base, -np.inf)
-        k = int(np.argmax(gain))
-        if gain[k] > best[0]:
-            best = (float(gain[k]), j, k)
-    return best
-
-
-def _grow(xb, nbins, g, w, idx, depth, max_depth, min_leaf, leaves):
-    if depth < max_depth and len(idx) >= 2 * min_leaf:
-        gain, j, k = _best_split(xb, nbins, g, w, idx, min_leaf)
-        if j is not None:
-            left = idx[xb[idx, j] <= k]
-            right = idx[xb[idx, j] > k]
-            return ("split", j, k,
-                    _grow(xb, nbins, g, w, left, depth + 1, max_depth, min_leaf, leaves),
-                    _grow(xb, nbins, g, w, right, depth + 1, max_depth, min_leaf, leaves))
-    leaves.append(idx)
-    return ("leaf", len(leaves) - 1)
+def _histogram(codes, size, gw, w, rows):
+    """Weighted gradient, weight and row count of every feature's bins."""
+    part = codes[rows]
+    flat, n = part.ravel(), part.shape[1]
+    return np.stack([np.bincount(flat, np.repeat(gw[rows], n), size), np.bincount(flat, np.repeat(w[rows], n), size),
+                     np.bincount(flat, minlength=size)]).reshape(3, n, -1)
+
+
+def _best_split(hist, min_leaf):
+    """Feature and last bin of the left side with the largest gain, or None."""
+    g, w, n = np.cumsum(hist, axis=2)
+    total_g, total_w, total_n = g[0, -1], w[0, -1], n[0, -1]
+    if total_w <= 0:
+        return None
+    rest = total_w - w
+    ok = (n >= min_leaf) & (total_n - n >= min_leaf) & (w > 0) & (rest > 0)
+    base = total_g ** 2 / total_w
+    gain = np.where(ok, g ** 2 / np.where(ok, w, 1) + (total_g - g) ** 2 / np.where(ok, rest, 1) - base, -np.inf)
+    at = int(np.argmax(gain))
+    return divmod(at, gain.shape[1]) if gain.flat[at] > 1e-9 * base else None
+
+
+def _grow(codes, width, gw, w, rows, hist, levels, min_leaf, leaves):
+    """A tree of at most ``levels`` more splits in depth over ``rows``."""
+    split = _best_split(hist, min_leaf) if levels and len(rows) >= 2 * min_leaf else None
+    if split is None:
+        leaves.append(rows)
+        return ("leaf", len(leaves) - 1)
+    j, k = split
+    is_left = codes[rows, j] <= j * width + k
+    sides = [rows[is_left], rows[~is_left]]
+    hists = [None, None]
+    if levels > 1:
+        # the smaller side is counted; the other one is what remains
+        small = int(len(sides[1]) < len(sides[0]))
+        hists[small] = _histogram(codes, codes.shape[1] * width, gw, w, sides[small])
+        hists[1 - small] = hist - hists[small]
+    return ("split", j, k, *[_grow(codes, width, gw, w, r, h, levels - 1, min_leaf, leaves) for r, h in zip(sides, hists)])
 
 
 def _apply(node, xb, out, idx, values):
@@ -93,7 +96,8 @@ def boost(x_train, y, w, x_pred, tau=None, rounds=60, learning_rate=0.1, max_dep
     edges = [bin_edges(x_train[:, j], n_bins) for j in range(x_train.shape[1])]
     xb = np.column_stack([to_bins(x_train[:, j], e) for j, e in enumerate(edges)]) if edges else np.zeros((len(y), 0), int)
     xp = np.column_stack([to_bins(x_pred[:, j], e) for j, e in enumerate(edges)]) if edges else np.zeros((len(x_pred), 0), int)
-    nbins = [len(e) + 2 for e in edges]
+    width = max((len(e) + 2 for e in edges), default=1)
+    codes = xb + width * np.arange(xb.shape[1])
     quantile = tau is not None
     f0 = weighted_quantile(y, w, tau) if quantile else float(np.average(y, weights=w))
     fit = np.full(len(y), f0)
@@ -104,7 +108,9 @@ def boost(x_train, y, w, x_pred, tau=None, rounds=60, learning_rate=0.1, max_dep
         resid = y - fit
         grad = np.where(resid > 0, tau, tau - 1.0) if quantile else resid
         leaves = []
-        tree = _grow(xb, nbins, grad, w, all_idx, 0, max_depth, min_leaf, leaves)
+        gw = grad * w
+        hist = _histogram(codes, codes.shape[1] * width, gw, w, all_idx)
+        tree = _grow(codes, width, gw, w, all_idx, hist, max_depth, min_leaf, leaves)
         if quantile:
             vals = np.array([weighted_quantile(resid[ix], w[ix], tau) if len(ix) else 0.0 for ix in leaves])
         else:

@@ -48,11 +48,11 @@ def with_zone_tz(df: DataFrame, zones: DataFrame, cfg: MarketConfig = DEFAULT_CO
 
 
 def wind_spine(landed: DataFrame, zones: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG,
-               lags_hours=(), prices=True) -> DataFrame:
+               lags_hours=(), prices=True, more=()) -> DataFrame:
     """Latest forecast of ``cfg.technology`` per zone and instant, with the
     latest actual, prices and any requested exact-time lags, plus the local
-    delivery date. One shuffle resolves every series."""
-    panel = market_panel(landed, spine_series(cfg, lags_hours, prices))
+    delivery date. ``more`` names further series to set beside them."""
+    panel = market_panel(landed, [*spine_series(cfg, lags_hours, prices), *more])
     spine = panel.where(F.col("tso_forecast_mw").isNotNull())
     spine = with_zone_tz(spine, zones, cfg)
     return spine.withColumn("delivery_date", delivery_date("valid_time_utc", "market_tz"))

@@ -9,6 +9,8 @@ shuffle, and no window has to sort a whole series.
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,52 +56,48 @@ def revision_as_of(df: DataFrame, as_of, keys=SERIES_KEYS, carry=()) -> DataFram
 @dataclass(frozen=True)
 class Series:
     """One market series of the panel: a dataset and variable, optionally
-    moved forward in time so that its value lands on a later row."""
+    moved forward in time so that its value lands on a later row, or as it was
+    first published instead of its latest revision."""
 
     name: str
     dataset: str
     variable: str
     shift_hours: float = 0.0
+    first_published: bool = False
 
 
 def market_panel(landed: DataFrame, series, keys=("zone",), time="valid_time_utc") -> DataFrame:
-    """Latest revision of several series side by side, one row per key and
-    instant where any series has a row, one column per series.
-
-    A shifted series contributes the value it had ``shift_hours`` earlier, so
-    lags by time become columns of the same aggregation (an exact timestamp
-    match, never the nearest row). Hash aggregation on (key, instant)
-    resolves revisions and pivots at once; a first hash aggregation per
-    retrieval settles equal-retrieval ties (greatest value) so the second can
-    use ``max_by``.
+    """Several series side by side, one row per key and instant where any
+    series has a row, one column per series.
+
+    Two hash aggregations resolve revisions and pivot at once: per retrieval
+    (equal retrievals keep the greatest value), then ``max_by`` over the now
+    unique retrievals. A shifted series contributes the value it had
+    ``shift_hours`` earlier (an exact timestamp match, never the nearest row);
+    for these the resolved rows are copied once per shift, not the retrievals.
+    Shifts may add instants at which every series is missing.
     """
     series = list(series)
-    wanted = None
-    for s in series:
-        c = (F.col("dataset") == s.dataset) & (F.col("variable") == s.variable)
-        wanted = c if wanted is None else (wanted | c)
-    tagged = F.array_compact(F.array(*[
-        F.when(
-            (F.col("dataset") == s.dataset) & (F.col("variable") == s.variable),
-            F.struct(
-                F.lit(s.name).alias("s"),
-                (shift_hours(time, s.shift_hours) if s.shift_hours else F.col(time)).alias("t"),
-            ),
-        )
-        for s in series
-    ]))
-    rows = (
-        landed.where(wanted)
-        .select(*keys, "retrieved_at_utc", "value", F.explode(tagged).alias("_tag"))
-        .select(*keys, F.col("_tag.t").alias(time), F.col("_tag.s").alias("_s"),
-                "retrieved_at_utc", "value")
-    )
-    per_r = rows.groupBy(*keys, time, "_s", "retrieved_at_utc").agg(F.max("value").alias("value"))
-    aggs = []
-    for s in series:
-        mine = F.col("_s") == s.name
-        aggs.append(F.max_by(F.when(mine, F.col("value")), F.when(mine, F.col("retrieved_at_utc"))).alias(s.name))
-    return per_r.groupBy(*keys, time).agg(*aggs)
+    is_source = lambda s: (F.col("dataset") == s.dataset) & (F.col("variable") == s.variable)
+    wanted = functools.reduce(operator.or_, map(is_source, series))
+    per_r = landed.where(wanted).groupBy(*keys, time, "dataset", "variable", "retrieved_at_utc").agg(
+        F.max("value").alias("value"))
+
+    def resolved(s: Series) -> Column:
+        pick = F.min_by if s.first_published else F.max_by
+        return pick(F.when(is_source(s), F.col("value")), F.when(is_source(s), F.col("retrieved_at_utc"))).alias(s.name)
+
+    # series that differ only in their shift share one resolved column
+    source = {s: (s.dataset, s.variable, s.first_published) for s in series}
+    lead = {key: s for s, key in reversed(source.items())}
+    panel = per_r.groupBy(*keys, time).agg(*map(resolved, lead.values()))
+    shifts = sorted({s.shift_hours for s in series})
+    if shifts == [0.0]:
+        return panel.select(*keys, time, *[F.col(lead[source[s]].name).alias(s.name) for s in series])
+    copies = F.array(*[F.struct(F.lit(h).alias("h"), shift_hours(time, h).alias("t")) for h in shifts])
+    moved = panel.withColumn("_to", F.explode(copies)).withColumn(time, F.col("_to.t"))
+    return moved.groupBy(*keys, time).agg(*[
+        F.max(F.when(F.col("_to.h") == s.shift_hours, F.col(lead[source[s]].name))).alias(s.name) for s in series])
 
 
 def revision_impact(landed: DataFrame, keys=("zone", "dataset", "variable")) -> DataFrame:

@@ -3,7 +3,10 @@ forecasts, their score and settlement, and the training-window sweep."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import operator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
@@ -11,7 +14,8 @@ from wattlake.operators import backtest as bt
 from wattlake.operators import checks as ck
 from wattlake.operators import features as ft
 from wattlake.operators.point_in_time import forecast_error_mart
-from wattlake.operators.settlement import imbalance_settlement, interval_hours, settlement_summary
+from wattlake.operators.revisions import Series, market_panel
+from wattlake.operators.settlement import applied_price, imbalance_settlement, interval_hours, settlement_summary
 from wattlake.plans.oracle_sql import mart_sql
 from wattlake.sources.tables import bidding_zones, cut_lineage, grid_sites, market_landed, weather_runs
 
@@ -21,10 +25,12 @@ CANDIDATE_COLUMNS = ["zone", "valid_time_utc", "delivery_date", "actual_mw", "ts
                      "price_day_ahead", "price_long", "price_short", "candidate_mw"]
 
 
-def backtest_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The intraday mart with physics, calendar and outturn features."""
+def backtest_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG,
+                   market: str = "market_landed", weather: str = "weather_runs") -> DataFrame:
+    """The mart with physics, calendar and outturn features, from the tables
+    named ``market`` and ``weather``."""
     lags = cfg.outturn_lag_hours if cfg.horizon == "intraday" else ()
-    mart = forecast_error_mart(market_landed(spark, root), weather_runs(spark, root),
+    mart = forecast_error_mart(market_landed(spark, root, market), weather_runs(spark, root, weather),
                                grid_sites(spark, root), bidding_zones(spark, root), cfg.horizon, cfg,
                                lags_hours=lags)
     mart = mart.join(bidding_zones(spark, root).select("zone", "market_tz"), "zone", "left").withColumn(
@@ -199,31 +205,71 @@ def candidate_imbalance_settlement(spark: SparkSession, root: str) -> DataFrame:
                     "candidate_cost_eur", "savings_eur", "savings_per_year_eur", "candidate_beats_tso")
 
 
-def training_window_sweep(spark: SparkSession, root: str,
-                          windows=(60, 90, 180, 270, None), min_history_days: int = 60) -> DataFrame:
-    """Candidate MAE relative to TSO MAE per training window, on intervals
-    that every setting predicted. All settings share one minimum history
-    (the shortest window), so eligibility is comparable."""
-    frame = model_frame(backtest_frame(spark, root, DEFAULT_CONFIG))
-    parts = []
-    for wdays in windows:
-        cfg = DEFAULT_CONFIG.with_(window_days=wdays, min_history_days=min_history_days)
-        label = "expanding" if wdays is None else f"{wdays}d"
-        c = _with_candidate(frame, cfg).where(
-            F.col("candidate_mw").isNotNull() & F.col("actual_mw").isNotNull())
-        parts.append(c.select("zone", "valid_time_utc", "actual_mw", "tso_forecast_mw", "candidate_mw",
-                              F.lit(label).alias("window")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    common = allp.groupBy("zone", "valid_time_utc").agg(F.countDistinct("window").alias("_k")).where(
-        F.col("_k") == len(windows)).drop("_k")
-    rows = allp.join(common, ["zone", "valid_time_utc"], "left_semi")
-    out = rows.groupBy("zone", "window").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("actual_mw") - F.col("candidate_mw"))).alias("candidate_mae"),
-        F.avg(F.abs(F.col("actual_mw") - F.col("tso_forecast_mw"))).alias("tso_mae"))
-    return out.withColumn("mae_ratio", F.try_divide(F.col("candidate_mae"), F.col("tso_mae")))
+def year_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The model frame of the tables that hold a whole year for a few zones."""
+    frame = backtest_frame(spark, root, market="backtest_market", weather="backtest_weather")
+    return model_frame(frame)
+
+
+def training_window_sweep(spark: SparkSession, root: str, windows=(60, 90, 180, 270, None),
+                          min_history_days: int = 60) -> DataFrame:
+    """How the length of the training window changes the candidate's error
+    relative to the TSO's, on intervals that every setting predicted. All
+    settings share one minimum history; a window shorter than that is an error."""
+    settings = {"expanding" if days is None else str(days):
+                DEFAULT_CONFIG.with_(window_days=days, min_history_days=min_history_days) for days in windows}
+    frame = year_frame(spark, root)
+    predicted = functools.reduce(DataFrame.unionByName, [
+        predict_candidate(frame, cfg).withColumn("setting", F.lit(name)) for name, cfg in settings.items()])
+    common = predicted.groupBy("zone", "valid_time_utc").pivot("setting", list(settings)).agg(F.first("candidate_mw"))
+    complete = functools.reduce(operator.and_, [F.col(f"`{name}`").isNotNull() for name in settings])
+    rows = frame.where("actual_mw IS NOT NULL").join(common.where(complete), ["zone", "valid_time_utc"])
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("setting"), F.col(f"`{name}`").alias("mw")) for name in settings]))
+    return rows.select("zone", "actual_mw", "tso_forecast_mw", each.alias("s")).groupBy("zone", "s.setting").agg(
+        F.count("*").alias("n"),
+        F.avg(F.abs(F.col("actual_mw") - F.col("s.mw"))).alias("candidate_mae"),
+        F.avg(F.abs(F.col("actual_mw") - F.col("tso_forecast_mw"))).alias("tso_mae"),
+    ).withColumn("ratio", F.try_divide("candidate_mae", "tso_mae"))
+
+
+# Training objectives: pinball loss at the cost-optimal quantile, or squared
+# loss with and without cost weights.
+OBJECTIVES = {
+    "quantile": {"objective": "euros"},
+    "mean_weighted": {"objective": "mw"},
+    "mean_unweighted": {"objective": "mw", "cost_weighting": False},
+}
+
+
+def objective_comparison(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What each training objective's schedule costs against the TSO,
+    persistence, zero and perfect schedules, on the rows that all of them have.
+    The cost is split into a bias and a covariance term that add up to it."""
+    frame = year_frame(spark, root)
+    plan = bt.walk_forward_plan(frame, PLAN_FEATURES, cfg)
+    audit = cut_lineage(bt.walk_forward_audit(plan, bt.refit_schedule(plan, cfg.retrain_days), cfg), "audit")
+    learned = functools.reduce(DataFrame.unionByName, [
+        predict_candidate(frame, cfg.with_(**changes), audit).withColumn("objective", F.lit(name))
+        for name, changes in OBJECTIVES.items()])
+    learned = learned.groupBy("zone", "valid_time_utc").pivot("objective", list(OBJECTIVES)).agg(F.first("candidate_mw"))
+    actual = market_panel(market_landed(spark, root, "backtest_market"),
+                          [Series("persistence", "actual", cfg.technology, float(cfg.persistence_hours))])
+    hours = interval_hours(frame.select("zone", "valid_time_utc", "actual_mw", "tso_forecast_mw", "price_day_ahead",
+                                        "price_long", "price_short"), cfg=cfg)
+    rows = hours.join(learned, ["zone", "valid_time_utc"]).join(actual, ["zone", "valid_time_utc"]).dropna()
+    schedules = {name: F.col(name) for name in (*OBJECTIVES, "persistence")} | {
+        "tso": F.col("tso_forecast_mw"), "zero": F.lit(0.0), "perfect": F.col("actual_mw")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("schedule"), mw.alias("mw")) for name, mw in schedules.items()]))
+    error = F.col("actual_mw") - F.col("s.mw")
+    costs = rows.withColumn("s", each).select(
+        "zone", "s.schedule", error.alias("error"), (error * F.col("interval_hours")).alias("mwh"),
+        (F.col("price_day_ahead") - applied_price(error)).alias("spread")).groupBy("zone", "schedule").agg(
+        F.count("*").alias("n"), F.avg(F.abs("error")).alias("mae"), F.avg("error").alias("bias"),
+        F.sum(F.col("mwh") * F.col("spread")).alias("cost_eur"),
+        (F.count("*") * F.avg("mwh") * F.avg("spread")).alias("bias_term_eur"),
+        (F.count("*") * F.covar_pop("mwh", "spread")).alias("covariance_term_eur"))
+    tso = F.max(F.when(F.col("schedule") == "tso", F.col("cost_eur"))).over(Window.partitionBy("zone"))
+    return costs.withColumn("saving_vs_tso_eur", tso - F.col("cost_eur"))
 
 
 def candidate_forecast(spark: SparkSession, root: str, table_root: str | None = None,

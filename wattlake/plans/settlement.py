@@ -6,19 +6,24 @@ returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
 from wattlake.operators.mart import settlement_frame, wind_spine
+from wattlake.operators.revisions import Series
 from wattlake.operators.settlement import (
     SETTLEMENT_COLUMNS,
+    applied_price,
     imbalance_settlement as settle_both,
     interval_hours as add_interval_hours,
     settlement_summary as summarise,
 )
 from wattlake.plans.oracle_sql import SETTLEMENT_CTES
-from wattlake.sources.tables import bidding_zones, market_landed
+from wattlake.sources.tables import bidding_zones, cut_lineage, market_landed
 
 
 def settled_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -108,3 +113,57 @@ PERSISTENCE_BASELINE_SQL = "WITH " + SETTLEMENT_CTES + """
 SELECT zone, valid_time_utc, actual_mw, persistence_mw, actual_mw - persistence_mw AS error_mw
 FROM spine
 """
+
+
+FIRST_PUBLISHED = (
+    Series("first_actual_mw", "actual", DEFAULT_CONFIG.technology, first_published=True),
+    Series("first_price_long", "imbalance", "Long", first_published=True),
+    Series("first_price_short", "imbalance", "Short", first_published=True),
+)
+
+
+def restatement_cost(spark: SparkSession, root: str) -> DataFrame:
+    """How much later restatements of output and imbalance prices changed what
+    the TSO schedule cost, per zone and month of delivery."""
+    spine = wind_spine(market_landed(spark, root), bidding_zones(spark, root), more=FIRST_PUBLISHED)
+    rows = add_interval_hours(cut_lineage(spine, "restatement_spine"))
+
+    def cost(prefix: str) -> Column:
+        error = F.col(f"{prefix}actual_mw") - F.col("tso_forecast_mw")
+        price = applied_price(error, f"{prefix}price_long", f"{prefix}price_short")
+        return error * F.col("interval_hours") * (F.col("price_day_ahead") - price)
+
+    changed = functools.reduce(operator.or_, [
+        ~F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in ("actual_mw", "price_long", "price_short")])
+    rows = rows.select("zone", F.date_format("delivery_date", "yyyy-MM").alias("month"), changed.alias("changed"),
+                       cost("first_").alias("first"), cost("").alias("latest")).dropna(subset=["first", "latest"])
+    change = F.col("latest") - F.col("first")
+    return rows.groupBy("zone", "month").agg(
+        F.count("*").alias("n"), F.count_if("changed").alias("restated"),
+        F.sum("first").alias("first_cost_eur"), F.sum("latest").alias("latest_cost_eur"),
+        F.sum(change).alias("change_eur"), F.max(F.abs(change)).alias("max_abs_change_eur"))
+
+
+RESTATEMENT_COST_SQL = "WITH " + SETTLEMENT_CTES + """,
+fr AS (
+  SELECT * FROM ml
+  QUALIFY row_number() OVER (PARTITION BY zone, dataset, variable, valid_time_utc
+                             ORDER BY retrieved_at_utc, value DESC) = 1
+),
+both_ways AS (
+  SELECT s.*, a.value AS fa, l.value AS fl, h.value AS fs,
+         (a.value - tso_forecast_mw) * interval_hours
+           * (price_day_ahead - CASE WHEN a.value >= tso_forecast_mw THEN l.value ELSE h.value END) AS first_cost
+  FROM settled s
+  LEFT JOIN fr a ON a.zone = s.zone AND a.valid_time_utc = s.valid_time_utc AND a.dataset = 'actual' AND a.variable = 'Wind Offshore'
+  LEFT JOIN fr l ON l.zone = s.zone AND l.valid_time_utc = s.valid_time_utc AND l.dataset = 'imbalance' AND l.variable = 'Long'
+  LEFT JOIN fr h ON h.zone = s.zone AND h.valid_time_utc = s.valid_time_utc AND h.dataset = 'imbalance' AND h.variable = 'Short'
+)
+SELECT zone, strftime(delivery_date, '%Y-%m') AS month, count(*) AS n,
+       count(*) FILTER (WHERE fa IS DISTINCT FROM actual_mw OR fl IS DISTINCT FROM price_long
+                              OR fs IS DISTINCT FROM price_short) AS restated,
+       sum(first_cost) AS first_cost_eur, sum(tso_cost_eur) AS latest_cost_eur,
+       sum(tso_cost_eur - first_cost) AS change_eur, max(abs(tso_cost_eur - first_cost)) AS max_abs_change_eur
+FROM both_ways WHERE first_cost IS NOT NULL AND tso_cost_eur IS NOT NULL
+GROUP BY ALL
+"""

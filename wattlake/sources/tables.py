@@ -29,8 +29,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def market_landed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "market_landed").select(
+def market_landed(spark: SparkSession, root: str, table: str = "market_landed") -> DataFrame:
+    return read_table(spark, root, table).select(
         "zone", "dataset", "variable", "valid_time_utc", "value",
         "retrieved_at_utc", "delivery_date",
     )
@@ -48,8 +48,8 @@ def grid_sites(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def weather_runs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "weather_runs").select(
+def weather_runs(spark: SparkSession, root: str, table: str = "weather_runs") -> DataFrame:
+    return read_table(spark, root, table).select(
         "zone", "site", "model", "variable", "lead_days", "valid_time_utc",
         "value", "retrieved_at_utc",
     )
