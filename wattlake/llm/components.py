@@ -34,10 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     its root; the number of rounds grows with the logarithm of the longest
     chain, and no round has more rows than there are links and nodes.
     """
-    links, before = stored(links.where("a <> b"), "components"), None
+    links, before = stored(links.where("a <> b").distinct(), "components"), None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**20)).first()
-        if state[0] == 0 or before is not None and state[0] == before[0] and abs(state[1] - before[1]) < 1e-3:
+        # links are distinct, and neither figure depends on the order of the rows
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state[0] == 0 or state == before:
             break
         before = state
         links = stored(_towards_smallest(_towards_smallest(links, True), False), "components")
