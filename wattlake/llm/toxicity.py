@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm.corpus import read_corpus_table, text_or_empty
+from wattlake.llm.corpus import read_corpus_table, stored, text_or_empty
 
 # Labelled documents that the lexicon and the weights are learned from, at most.
 MAX_LABELLED = 20_000
@@ -157,24 +157,22 @@ def learn_lexicon(labelled: DataFrame) -> tuple[str, ...]:
     """Terms typical of toxic texts. ``labelled`` (text, toxic) is bounded by
     ``MAX_LABELLED``, and so is what comes back."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    each = (labelled.withColumn("doc", F.monotonically_increasing_id())
-            .select("doc", "toxic", F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))).alias("w"))
-            .where("w.word IS NOT NULL"))
-    toxic = F.when(F.col("toxic") == 1, F.lit(1))
-    # words of clean documents alone never reach the second aggregation
-    counts = (each.groupBy("w.word").agg(
-        F.count_distinct(F.when(toxic == 1, F.col("doc"))).alias("toxic_docs"),
-        F.count_distinct(F.when(toxic == 1, F.col("w.before"))).alias("contexts"),
-        F.count_distinct(F.when(toxic.isNull(), F.col("doc"))).alias("clean_docs"))
-        .where(F.col("toxic_docs") >= MIN_TERM_DOCS))
-    totals = labelled.agg(F.count(toxic).alias("toxic"), F.count("*").alias("all")).first()
+    toxic = F.col("toxic") == 1
+    totals = labelled.agg(F.count_if(toxic).alias("toxic"), F.count("*").alias("all")).first()
     share = (totals["toxic"] + 1) / (totals["all"] + 2)
     k, n = F.col("toxic_docs"), F.col("toxic_docs") + F.col("clean_docs")
     # log-likelihood ratio against 'as toxic as any word'; chance alone should pass about one word
     evidence = k * F.log(k / (n * share)) + F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - share)))).otherwise(0.0)
-    counts = counts.withColumn("evidence", evidence).where(k / n >= max(share, MIN_TOXIC_SHARE))
-    chosen = (counts.where((F.col("evidence") >= math.log(counts.count() + 1))
-                           & (F.col("contexts") >= F.greatest(F.lit(2), MIN_CONTEXT_SHARE * k)))
+    counts = stored(
+        labelled.select("toxic", F.explode(F.array_distinct(words)).alias("word")).groupBy("word")
+        .agg(F.count_if(toxic).alias("toxic_docs"), F.count_if(~toxic).alias("clean_docs"))
+        .where((k >= MIN_TERM_DOCS) & (k / n >= max(share, MIN_TOXIC_SHARE)))
+        .select("word", "toxic_docs", evidence.alias("evidence")), "toxicity")
+    with_before = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
+    contexts = (labelled.where(toxic).select(F.explode(with_before).alias("w")).where("w.word IS NOT NULL")
+                .groupBy("w.word").agg(F.count_distinct("w.before").alias("contexts")))
+    chosen = (counts.where(F.col("evidence") >= math.log(counts.count() + 1)).join(contexts, "word")
+              .where(F.col("contexts") >= F.greatest(F.lit(2), MIN_CONTEXT_SHARE * k))
               .orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).select("word").collect())
     return tuple(r.word for r in chosen)
 
@@ -201,7 +199,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     chosen by a hash of their id. Rows without a label or an id are left out."""
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    labelled = stored(docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+                      .select("text", "toxic"), "toxicity")
     terms = learn_lexicon(labelled)
     histogram = (labelled.select("toxic", hits(terms)("text").alias("hit"))
                  .groupBy("hit.direct", "hit.misspelled", "hit.quoted", F.col("toxic").cast("int")).count().collect())
