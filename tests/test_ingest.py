@@ -67,3 +67,15 @@ def test_replace_table_keeps_versions_and_reads_newest(spark):
     second = replace_table(spark.createDataFrame([(2,), (3,)], "x int"), f"{base}/t")
     assert first != second and os.path.isdir(first) and os.path.isdir(second)
     assert sorted(r.x for r in read_current(spark, f"{base}/t").collect()) == [2, 3]
+
+
+def test_days_landed_one_after_the_other_add_up(spark):
+    root = data_root("sf0.001")
+    for job in (ingest.ingest_market_extracts, ingest.ingest_weather_payloads):
+        whole = sorted(map(str, job(spark, root).collect()))
+        days = sorted({r.delivery_date for r in job(spark, root).select("delivery_date").distinct().collect()})
+        middle = days[len(days) // 2]
+        lake = os.path.join(tempfile.mkdtemp(prefix="wattlake-days-"), "lake")
+        first = job(spark, root, lake, last_day=str(middle)).collect()
+        assert {r.delivery_date for r in first} == {d for d in days if d <= middle}
+        assert sorted(map(str, job(spark, root, lake, first_day=str(middle)).collect())) == whole
