@@ -255,6 +255,24 @@ def test_language_model(docs, texts, empty, repeated):
     assert language_model.score_texts(repeated, F.lit(True), F.lit(False)).count() == 6
 
 
+def test_rare_words_are_contexts(spark):
+    """Every one of 3,000 words always has the same follower."""
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(8)
+    follower = {f"w{i}": f"x{i}" for i in range(3000)}
+
+    def text(swapped=False):
+        words = rnd.choices(list(follower), k=60)
+        after = [follower[w] for w in words]
+        return " ".join(w for pair in zip(words, after[1:] + after[:1] if swapped else after) for w in pair)
+
+    docs = spark.createDataFrame([(i, text(i == 1001)) for i in range(1002)], "doc_id long, text string")
+    scored = language_model.score_texts(docs, F.col("doc_id") < 1000, F.col("doc_id") % 7 == 0)
+    usual, swapped = (r.score for r in scored.where("doc_id >= 1000").orderBy("doc_id").collect())
+    assert usual > swapped + 60
+
+
 def test_mixing_meets_the_shares(spark, empty):
     rnd = random.Random(5)
     words = {"en": ["the", "of", "and"], "de": ["der", "und", "ein"]}

@@ -1,90 +1,78 @@
-"""Scoring texts with a language model smoothed by deleted interpolation.
-
-A token is a word or the end of a text. The most frequent words are classes of
-their own and all others share one, so the tables of class pairs stay bounded.
-The next class has a maximum-likelihood estimate given the class before it, one
-on its own and a uniform one, mixed with weights that depend on how often the
-context was seen. The weights are learned by expectation-maximisation on counts
-held out of the estimates, and so is the share of words never seen before.
+"""Scoring texts with a word n-gram model smoothed by deleted interpolation.
+
+A token is a word or the end of a text. The next token has a maximum-likelihood
+estimate given the one before it, one on its own and a uniform one, mixed with
+weights that depend on how often the context was seen. Every pair of
+neighbouring tokens is counted, so the tables grow with the corpus and stay
+distributed. The weights are learned by expectation-maximisation on counts held
+out of the estimates, of which only a histogram is collected.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm.corpus import WHITE_SPACE, ascii_lower, keyed_rows, read_corpus_table, stored, text_or_empty
+from wattlake.llm.corpus import keyed_rows, read_corpus_table, stored, text_or_empty
 
-# Words looked up without a shuffle: the most frequent ones, which would
+# Pairs looked up without a shuffle: the most frequent ones, which would
 # otherwise gather in a few tasks.
-FREQUENT_WORDS = 30_000
-# Words that are classes of their own.
-CLASSES = 1_000
+FREQUENT_PAIRS = 200_000
+# Characters whose tokens are held in memory at a time.
+SLICE_CHARS = 4_000_000
 EM_STEPS = 30
 
 
-def tokens_of(text: Column) -> Column:
-    """Lower-cased words and the empty string for the end of the text."""
-    return F.array_append(F.array_remove(F.split(ascii_lower(text), f"[{WHITE_SPACE}]+"), ""), "")
+class WordHashes(dict):
+    """XXH64 by word; remembers the first words it meets."""
 
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """Every word of ``docs`` (text, training, tuning) with its number among the
-    training texts and among those of them that tune the weights."""
-    return (docs.select("training", "tuning", F.explode(tokens_of(text_or_empty())).alias("word"))
-            .groupBy("word").agg(F.count("*").alias("all"), F.count_if("training").alias("c"),
-                                 F.count_if(F.col("training") & F.col("tuning")).alias("tuned")))
-
-
-class ClassIndex(dict):
-    """Class by word; words that are not listed share the last class."""
+    MAX_WORDS = 300_000
 
     def __missing__(self, word: bytes) -> int:
-        return len(self)
-
-
-class WordClasses:
-    """Class of every token of a text: 0 for the end, which also stands before
-    the first word, then the frequent words, then one class for all others."""
-
-    def __init__(self, frequent: list[str]):
-        self.index = ClassIndex((w.encode(), i) for i, w in enumerate([""] + [w for w in frequent if w]))
-        self.size = len(self.index) + 1
-
-    def steps(self, text: str) -> np.ndarray:
-        """Each class combined with the one before it."""
-        words = text.encode().lower().split()  # of bytes, these only know ASCII letters and white space
-        at = np.zeros(len(words) + 2, dtype=np.int64)
-        at[1:-1] = np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=len(words))
-        return at[:-1] * self.size + at[1:]
-
-
-def count_steps(docs: DataFrame, classes: WordClasses) -> np.ndarray:
-    """Class pairs of the training texts: all, and those of tuning texts. The
-    table has one cell per pair of classes, whatever the size of the corpus."""
+        value = xxhash.xxh64_intdigest(word, 42)
+        if len(self) < self.MAX_WORDS:
+            self[word] = value
+        return value
+
+
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows with the hashes of their texts' tokens: the position of each token's
+    row, the token before it and the token. Words are lower-cased and the empty
+    string ends a text; the end also stands before the first word."""
+    hashes = WordHashes()
+    for batch in batches:
+        for _, rows in batch.groupby(batch["text"].str.len().cumsum() // SLICE_CHARS):
+            # of bytes, lower and split only know ASCII letters and white space
+            tokens = [t.encode().lower().split() + [b""] for t in rows["text"]]
+            lengths = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
+            words = np.fromiter(map(hashes.__getitem__, itertools.chain.from_iterable(tokens)), dtype=np.uint64, count=lengths.sum())
+            words = words.view(np.int64)
+            yield rows, np.repeat(np.arange(len(rows)), lengths), np.roll(words, 1), words
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """Every pair of neighbouring tokens of ``docs`` (text, training, tuning) with
+    its number in all texts, in training texts and in those that tune the weights."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, classes.size**2), dtype=np.int64)
-        for batch in batches:
-            for text, tuning in zip(batch["text"], batch["tuning"]):
-                codes, n = np.unique(classes.steps(text), return_counts=True)
-                sums[0, codes] += n
-                if tuning:
-                    sums[1, codes] += n
-        used = np.flatnonzero(sums[0])
-        yield pd.DataFrame({"code": used, "c": sums[0, used], "tuned": sums[1, used]})
-
-    rows = (docs.where("training").select(text_or_empty().alias("text"), "tuning")
-            .mapInPandas(count, "code long, c long, tuned long")
-            .groupBy("code").agg(F.sum("c").alias("c"), F.sum("tuned").alias("tuned")).toPandas())
-    table = np.zeros((2, classes.size**2))
-    table[:, rows["code"].to_numpy(dtype=int)] = rows[["c", "tuned"]].to_numpy(dtype=float).T
-    return table.reshape(2, classes.size, classes.size)
+        for rows, at, before, word in slices(batches):
+            _, first, pair = np.unique((before << 1) ^ word, return_index=True, return_inverse=True)
+            training = rows["training"].to_numpy(dtype=bool)
+            tuning = training & rows["tuning"].to_numpy(dtype=bool)
+            number = lambda chosen: np.bincount(pair[chosen[at]], minlength=len(first))
+            yield pd.DataFrame({"before": before[first], "word": word[first], "all": np.bincount(pair, minlength=len(first)),
+                                "c": number(training), "tuned": number(tuning)})
+
+    flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("training", "tuning")]
+    return (docs.select(text_or_empty().alias("text"), *flags)
+            .mapInPandas(count, "before long, word long, all long, c long, tuned long")
+            .groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in ("all", "c", "tuned")]))
 
 
 def mixture_weights(parts: np.ndarray, group: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -100,37 +88,45 @@ def mixture_weights(parts: np.ndarray, group: np.ndarray, counts: np.ndarray) ->
     return weights
 
 
-def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each context's frequency bucket, and the estimates of every pair by
-    context, without it, and uniform."""
-    context = counts.sum(axis=1)
-    alone = (counts.sum(axis=0) / max(1, counts.sum()))[None, :]
-    pairs = counts / np.maximum(context, 1)[:, None]
-    uniform = np.full_like(counts, 1 / len(counts))
-    return np.floor(np.log2(context + 1)).astype(int), np.stack([pairs, np.broadcast_to(alone, counts.shape), uniform], axis=2)
-
-
-def fit_steps(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of a class after another."""
-    every, tuned = counts
-    bucket, parts = _estimates(every - tuned)
-    seen = np.nonzero(tuned)
-    weights = mixture_weights(parts[seen], bucket[seen[0]], tuned[seen])
-    bucket, parts = _estimates(every)
-    return np.log10((parts * weights[np.minimum(bucket, len(weights) - 1)][:, None, :]).sum(axis=2)).astype(np.float32)
-
-
-def score_words(words: DataFrame, frequent: list[str]) -> tuple[DataFrame, int]:
-    """Each word's key, whether training texts have it, its log10 probability by
-    smoothed frequency (``base``) and within its class (``within``)."""
-    other = ~F.col("word").isin("", *frequent)
-    n, v, rest, tuned, unseen = (int(x or 0) for x in words.agg(
-        F.sum("c"), F.count_if(F.col("c") > 0), F.sum(F.when(other, F.col("c"))), F.sum(F.when(other, F.col("tuned"))),
-        F.sum(F.when(other & (F.col("c") == F.col("tuned")), F.col("tuned")))).first())
-    new = (unseen + 1) / (tuned + 2)  # share of new words among held-out tokens of the class
-    within = F.when(~other, 0.0).when(F.col("c") > 0, F.log10(F.col("c") * (1 - new) / max(1, rest))).otherwise(math.log10(new))
-    return words.select(F.xxhash64("word").alias("key"), "all", (F.col("c") > 0).cast("long").alias("known"),
-                        F.log10((F.col("c") + 1) / (n + v + 1)).alias("base"), within.alias("within")), n
+def _bucket(context: Column) -> Column:
+    """Contexts seen about equally often share their weights."""
+    return F.floor(F.log2(context + 1)).cast("int")
+
+
+def fit_weights(pairs: DataFrame, tokens: int, uniform: float) -> np.ndarray:
+    """Weights of the three estimates by bucket of the context. Held-out pairs
+    with nearly equal estimates are one cell of the histogram that is collected."""
+    context = F.col("before_c") - F.col("before_tuned")
+    held_out = pairs.where("tuned > 0").select(
+        "tuned", _bucket(context).alias("bucket"), ((F.col("c") - F.col("tuned")) / F.greatest(context, F.lit(1))).alias("pair"),
+        ((F.col("word_c") - F.col("word_tuned")) / max(1, tokens)).alias("alone"))
+    cell = [F.when(F.col(p) > 0, F.round(4 * F.log2(p))).cast("int").alias(f"{p}_cell") for p in ("pair", "alone")]
+    mean = [(F.sum(F.col(p) * F.col("tuned")) / F.sum("tuned")).alias(p) for p in ("pair", "alone")]
+    cells = held_out.groupBy("bucket", *cell).agg(F.sum("tuned").alias("n"), *mean).toPandas()
+    parts = np.c_[cells[["pair", "alone"]].to_numpy(dtype=float), np.full(len(cells), uniform)]
+    weights = mixture_weights(parts, cells["bucket"].to_numpy(dtype=int), cells["n"].to_numpy(dtype=float))
+    weights = weights[np.minimum(np.arange(64), len(weights) - 1)]
+    weights[0, 0] = 0  # a context that was never seen says nothing
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def score_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """Each pair's key and number, whether training texts have its word, the
+    word's log10 probability by smoothed frequency (``base``) and the model's
+    (``score``); and the number of training tokens."""
+    words = stored(pairs.groupBy("word").agg(F.sum("c").alias("word_c"), F.sum("tuned").alias("word_tuned")), "language_model")
+    n, v, held_out = (int(x or 0) for x in words.agg(F.sum("word_c"), F.count_if(F.col("word_c") > 0), F.sum("word_tuned")).first())
+    # every token but the end stands before another, and the end before each first word
+    before = words.toDF("before", "before_c", "before_tuned")
+    key = F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("key")
+    pairs = stored(pairs.join(words, "word").join(before, "before").select(
+        key, "all", "c", "tuned", "word_c", "word_tuned", "before_c", "before_tuned"), "language_model")
+    uniform = 1 / (v + 1)  # words that training texts don't have count as one
+    weights = fit_weights(pairs, n - held_out, uniform)
+    pair, alone, even = (F.element_at(F.array(*map(F.lit, w.tolist())), _bucket(F.col("before_c")) + 1) for w in weights.T)
+    p = pair * F.col("c") / F.greatest("before_c", F.lit(1)) + alone * F.col("word_c") / max(1, n) + even * uniform
+    return pairs.select("key", "all", (F.col("word_c") > 0).cast("long").alias("known"),
+                        F.log10((F.col("word_c") + 1) / (n + v + 1)).alias("base"), F.log10(p).alias("score")), n
 
 
 def score_texts(docs: DataFrame, training: Column, tuning: Column, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -141,29 +137,39 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column, carry: tuple[
     where ``tuning`` holds too. A missing or empty text is its end alone.
     """
     docs = docs.withColumns({"training": training, "tuning": tuning})
-    words = stored(count_words(docs), "language_model")
-    frequent = [r.word for r in words.where("c > 0").orderBy(F.desc("c"), "word").limit(CLASSES).select("word").collect()]
-    classes = WordClasses(frequent)
-    model = docs.sparkSession.sparkContext.broadcast((classes, fit_steps(count_steps(docs, classes)).ravel()))
-
-    @F.pandas_udf("double")
-    def steps(texts: pd.Series) -> pd.Series:
-        of, log_p = model.value
-        return texts.map(lambda t: float(log_p[of.steps(t)].sum(dtype=float)))
-
-    words, n = score_words(words, frequent)
-    words = stored(words, "language_model")
-    looked_up = F.broadcast(stored(words.orderBy(F.desc("all"), "key").limit(FREQUENT_WORDS).drop("all"), "language_model"))
-    keys = F.transform(tokens_of(F.col("text")), lambda w: F.xxhash64(w))
+    pairs, n = score_pairs(stored(count_pairs(docs), "language_model"))
+    frequent = pairs.orderBy(F.desc("all"), "key").limit(FREQUENT_PAIRS).drop("all").toPandas().sort_values("key")
+    looked_up = docs.sparkSession.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("key", "known", "base", "score")))
+
+    def places(keys: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair's key, its place among ``keys`` and whether it is there."""
+        key = (before << 1) ^ word
+        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        return key, place, keys[place] == key
+
+    @F.pandas_udf("n_tokens long, known long, base double, score double")
+    def common(texts: pd.Series) -> pd.DataFrame:
+        keys, *values = looked_up.value
+        parts = []
+        for rows, at, before, word in slices([texts.to_frame("text")]):
+            _, place, found = places(keys, before, word)
+            sums = [np.bincount(at[found], weights=x[place[found]], minlength=len(rows)) for x in values]
+            parts.append(pd.DataFrame({"n_tokens": np.bincount(at), "known": sums[0].astype(int), "base": sums[1], "score": sums[2]}))
+        return pd.concat(parts, ignore_index=True)
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys = looked_up.value[0]
+        for rows, at, before, word in slices(batches):
+            key, _, found = places(keys, before, word)
+            yield pd.DataFrame({"row": rows["row"].to_numpy()[at[~found]], "key": key[~found]})
+
     texts = keyed_rows(docs, *carry, text_or_empty().alias("text"))
-    each = texts.select("row", F.explode(keys).alias("key"))
-    sums = [F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("within").alias("within")]
-    common = each.join(looked_up, "key").groupBy("row").agg(*sums)
-    others = each.join(looked_up, "key", "left_anti").join(words.drop("all"), "key").groupBy("row").agg(*sums)
-    sums = common.unionByName(others).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "within")])
-    return texts.select("row", "doc_id", *carry, steps("text").alias("steps")).join(sums, "row").select(
-        "doc_id", *carry, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score",
-        (F.col("steps") + F.col("within")).alias("score"))
+    rest = (texts.select("row", "text").mapInPandas(others, "row long, key long").join(pairs.drop("all"), "key")
+            .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")]))
+    total = lambda c: F.col(f"common.{c}") + F.coalesce(F.col(c), F.lit(0))
+    return texts.select("row", "doc_id", *carry, common("text").alias("common")).join(rest, "row", "left").select(
+        "doc_id", *carry, "common.n_tokens", total("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+        total("base").alias("base_score"), total("score").alias("score"))
 
 
 def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
