@@ -218,6 +218,20 @@ def test_toxicity_on_held_out_documents(spark, empty):
     assert toxicity.without_toxic(empty, labels).count() == 0
 
 
+def test_misspelled_short_terms(spark):
+    """One misspelled term is enough, but other words close to a term are not."""
+    rnd = random.Random(4)
+    slurs = ["snurk", "blorf", "grob"]  # made up for the test
+    calm = ["".join(rnd.choices("acehimpt", k=7)) for _ in range(300)] + ["grab", "snark"]
+    text = lambda *more: " ".join(rnd.sample([*rnd.choices(calm, k=30), *more], 30 + len(more)))
+    rows = [(i, text(rnd.choice(slurs)) if i % 4 == 0 else text(), int(i % 4 == 0)) for i in range(800)]
+    new = [(1000, text("snurkk")), (1001, text("vlorf")), (1002, text("grobb")), (1003, text("grab", "snark"))]
+    docs = spark.createDataFrame([r[:2] for r in rows] + new, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    left = {r.doc_id for r in toxicity.without_toxic(docs, labels).collect()}
+    assert left == {i for i, _, t in rows if not t} | {1003}
+
+
 def test_automaton_agrees_with_edit_distance():
     def distance(a, b):
         d = list(range(len(b) + 1))
@@ -228,11 +242,11 @@ def test_automaton_agrees_with_edit_distance():
         return d[-1]
 
     rnd = random.Random(3)
-    terms = tuple({"".join(rnd.choices("ab", k=rnd.randint(6, 8))) for _ in range(6)})
+    terms = tuple({"".join(rnd.choices("ab", k=rnd.randint(4, 8))) for _ in range(6)})
     automaton = toxicity.LexiconAutomaton(terms)
     for _ in range(2000):
-        word = "".join(rnd.choices("ab", k=rnd.randint(5, 9)))
-        near = min((distance(t[1:], word[1:]) for t in terms if t[0] == word[0]), default=9)
+        word = "".join(rnd.choices("ab", k=rnd.randint(3, 9)))
+        near = min(distance(t, word) for t in terms)
         assert automaton.distance(word) == (near if near <= 1 else None)
 
 
