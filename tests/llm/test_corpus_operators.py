@@ -76,6 +76,14 @@ def test_exact_duplicates(docs, texts, empty, repeated):
     assert sorted(r.text or "" for r in exact_dedup.without_exact_duplicates(repeated).collect()) == ["", "other text", "same words here"]
 
 
+def test_texts_with_a_common_beginning_are_no_copies(spark):
+    """Texts of one length share their first 64 characters, and an id or none."""
+    header = "x" * 64
+    rows = [(None, header + "a"), (None, header + "b"), (1, header + "c"), (1, header + "d"), (0, header + "d"), (1, header + " c")]
+    left = exact_dedup.without_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text[64:]) for r in left} == {(None, "a"), (None, "b"), (1, " c"), (0, "d")} and len(left) == 4
+
+
 def test_packing_keeps_every_token(docs, texts, empty, repeated):
     from tokenizers import Tokenizer
 

@@ -68,15 +68,14 @@ def without_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS)
     """The rows of ``docs`` that stay, with all their columns.
 
     Rows that repeat the doc_id and text of the row that stays are reduced to
-    one. The join and the choice among repeats share one shuffle on doc_id.
+    the longest original. Rows are told apart by doc_id and the full hash of the
+    reduced text, so different texts may share a doc_id or have none.
     """
-    signs = ["_reduced_length", "_prefix_hash"]
-    signed = _signed(docs, prefix_chars)
-    dropped = (exact_duplicates(signed, tuple(signs), prefix_chars)
-               .where("NOT kept").select("doc_id", *signs).distinct())
-    keys = [F.col(f"d.{k}").eqNullSafe(F.col(f"x.{k}")) for k in ("doc_id", *signs)]
-    left = signed.alias("d").join(dropped.alias("x"), keys, "left_anti")
-    same = Window.partitionBy("doc_id", *signs).orderBy("doc_id")
+    hashed = docs.withColumn("_text_hash", F.sha2(reduced_text(), 256))
+    dropped = exact_duplicates(hashed, ("_text_hash",), prefix_chars).where("NOT kept").select("doc_id", "_text_hash").distinct()
+    keys = [F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")), F.col("d._text_hash") == F.col("x._text_hash")]
+    left = hashed.alias("d").join(dropped.alias("x"), keys, "left_anti")
+    same = Window.partitionBy("doc_id", "_text_hash").orderBy(F.desc(F.length(text_or_empty())))
     return left.withColumn("_repeat", F.row_number().over(same)).where("_repeat = 1").select(*docs.columns)
 
 
