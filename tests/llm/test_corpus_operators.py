@@ -136,6 +136,14 @@ def test_simhash_groups(docs, texts, empty, repeated):
     assert simhash.without_near_duplicates(docs).columns == docs.columns
 
 
+def test_near_copies_with_shared_or_missing_ids(spark):
+    rnd = random.Random(6)
+    a, b, c, d = (" ".join(str(rnd.random()) for _ in range(50)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, b.replace(" ", "  ")), (None, c), (None, c + "\n"), (None, d), (3, d + " "), (3, d + " ")]
+    left = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in left) == sorted([(1, a), (1, b), (0, c), (3, d)])
+
+
 def test_spanning_links_connect_what_all_pairs_would():
     rng = np.random.default_rng(1)
     flips = np.uint64(1) << rng.integers(0, 64, size=(300, 5), dtype=np.uint64)

@@ -109,6 +109,24 @@ def _linked(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataF
         yield pd.DataFrame({"a": np.array(a, dtype=np.int64), "b": np.array(b, dtype=np.int64)})
 
 
+def _grouped(docs: DataFrame, order: Column, carry: tuple[str, ...], words_per_shingle: int, max_bits: int) -> DataFrame:
+    """One row per input row: doc_id, ``carry``, print (the fingerprint) and
+    first, the smallest ``order`` that links lead to."""
+    rows = stored(docs.select("doc_id", *carry, simhash(words_per_shingle)(text_or_empty()).alias("print")), "simhash")
+    classes = stored(rows.groupBy("print").agg(F.min(order).alias("least")), "simhash")
+    keys = F.explode(_bucket_keys(F.col("print"), max_bits)).alias("key")
+    links = (classes.select("print", keys).select("key.*", "print")
+             .repartition("blocks", "bits").sortWithinPartitions("blocks", "bits")
+             .mapInPandas(lambda batches: _linked(batches, max_bits), "a long, b long").distinct())
+    roots = connected_components(links)
+    named = classes.join(roots, classes["print"] == roots["node"], "left").select(
+        "print", "least", F.coalesce("root", "print").alias("root"))
+    named = stored(named, "simhash")
+    names = named.groupBy("root").agg(F.min("least").alias("first"))
+    components = stored(named.join(names, "root").select("print", "first"), "simhash")
+    return rows.join(components, "print")
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per input row: doc_id, fingerprint (long) and component_id, the
     smallest doc_id that links lead to.
@@ -117,31 +135,26 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     Missing and empty texts have fingerprint 0 and are linked like others; rows
     without doc_id belong to groups but never name them.
     """
-    rows = stored(docs.select("doc_id", simhash(words_per_shingle)(text_or_empty()).alias("print")), "simhash")
-    classes = stored(rows.groupBy("print").agg(F.min("doc_id").alias("least_id")), "simhash")
-    keys = F.explode(_bucket_keys(F.col("print"), max_bits)).alias("key")
-    links = (classes.select("print", keys).select("key.*", "print")
-             .repartition("blocks", "bits").sortWithinPartitions("blocks", "bits")
-             .mapInPandas(lambda batches: _linked(batches, max_bits), "a long, b long").distinct())
-    roots = connected_components(links)
-    named = classes.join(roots, classes["print"] == roots["node"], "left").select(
-        "print", "least_id", F.coalesce("root", "print").alias("root"))
-    named = stored(named, "simhash")
-    names = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    components = stored(named.join(names, "root").select("print", "component_id"), "simhash")
-    return rows.join(components, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    return _grouped(docs, F.col("doc_id"), (), words_per_shingle, max_bits).select(
+        "doc_id", F.col("print").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group, with all its columns: the one that names it.
+    """One document of each group, with all its columns: the one with the
+    smallest doc_id, or any if none has one.
 
-    Rows without doc_id stay. Of rows that repeat the doc_id that stays, one is kept.
+    Rows are told apart by doc_id and a hash of the text, so different texts may
+    share a doc_id or have none. Of rows that repeat both, one is kept.
     """
-    dropped = (near_duplicate_groups(docs, words_per_shingle, max_bits)
-               .where("doc_id <> component_id").select("doc_id").distinct())
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("_repeat", F.row_number().over(same))
-            .where("_repeat = 1 OR doc_id IS NULL").select(*docs.columns))
+    hashed = docs.withColumn("_text_hash", F.sha2(text_or_empty(), 256))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_text_hash")
+    groups = _grouped(hashed, order, ("_text_hash",), words_per_shingle, max_bits)
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("_text_hash") == F.col("first._text_hash"))
+    dropped = groups.where(~stays).select("doc_id", "_text_hash").distinct()
+    keys = [F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")), F.col("d._text_hash") == F.col("x._text_hash")]
+    same = Window.partitionBy("doc_id", "_text_hash").orderBy("doc_id")
+    return (hashed.alias("d").join(dropped.alias("x"), keys, "left_anti").withColumn("_repeat", F.row_number().over(same))
+            .where("_repeat = 1").select(*docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
