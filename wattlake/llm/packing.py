@@ -9,68 +9,18 @@ form a bucket that a trainer reads as uniform batches.
 
 from __future__ import annotations
 
-import base64
-import functools
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import regex
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm.corpus import read_corpus_table, text_or_empty
+from wattlake.llm.corpus import read_corpus_table
+from wattlake.llm.tokens import token_pieces
 
 MAX_TOKENS = 2048
 END_ID = 1
-VOCABULARY = "byte_bpe_50k.tiktoken"
 # Longest bucket exponent fits four bits; 59 bits remain for the row number.
 BUCKET_SHIFT = 59
-CACHED_PIECES = 300_000
-
-# How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Below this code point Python's and the tokenizer's character classes agree,
-# but for four control characters that only Python takes for white space.
-PLAIN = regex.compile("[\x00-\x1b\x20-\x84\x86-ɏ]*")
-
-
-class PieceIds(dict):
-    """Little-endian 32-bit ids of each distinct piece, computed once."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        super().__init__()
-        self.encoding = encoding
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece), dtype="<u4").tobytes()
-        if len(self) < CACHED_PIECES:
-            self[piece] = ids
-        return ids
-
-
-class Encoder:
-    """Token ids of whole texts. Words recur, so ids are looked up by piece;
-    texts with characters beyond the Latin blocks go through the tokenizer."""
-
-    def __init__(self, path: str):
-        with open(path, "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = PieceIds(self.encoding)
-        self.split = regex.compile(SPLIT).findall
-
-    def __call__(self, text: str) -> bytes:
-        if PLAIN.fullmatch(text):
-            return b"".join(map(self.pieces.__getitem__, self.split(text)))
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
-
-
-@functools.lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
 
 
 def piece_lengths(tokens: int, max_tokens: int = MAX_TOKENS) -> list[int]:
@@ -92,28 +42,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, max_tokens: int = MAX_TO
     """
     if max_tokens & (max_tokens - 1):
         raise ValueError("max_tokens must be a power of two")
-    path = os.path.join(tokenizer_dir, VOCABULARY)
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path)
-        for batch in batches:
-            ids, rows = batch.column(0), {"doc": [], "start": [], "length": [], "ids": [], "total": []}
-            for at, text in enumerate(batch.column(1)):
-                data, start = encode(text.as_py()) + end, 0
-                total = len(data) // 4
-                for n in piece_lengths(total, max_tokens):
-                    for column, value in zip(rows.values(), (at, start, n, data[4 * start:4 * (start + n)], total)):
-                        column.append(value)
-                    start += n
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows["doc"], pa.int64())), pa.array(rows["start"], pa.int64()),
-                 pa.array(rows["length"], pa.int64()), pa.array(rows["ids"], pa.binary()),
-                 pa.array(rows["total"], pa.int64())],
-                names=["doc_id", "start", "length", "ids", "doc_tokens"])
-
-    pieces = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        cut, f"doc_id {dict(docs.dtypes)['doc_id']}, start long, length long, ids binary, doc_tokens long")
+    pieces = token_pieces(docs, tokenizer_dir, end_id, lambda tokens: piece_lengths(tokens, max_tokens)).drop("piece")
     bucket = F.length(F.bin("length")) - 1
     return pieces.withColumns({
         "sequence_id": F.shiftleft(bucket.cast("long"), BUCKET_SHIFT) + F.monotonically_increasing_id(),
