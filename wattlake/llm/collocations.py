@@ -5,11 +5,11 @@ its piece of text ends. Only these longest windows are counted; Spark's ROLLUP
 over their columns then sums them to the counts of all shorter phrases, since a
 phrase occurs wherever a longest window starts with it.
 
-A phrase that is frequent enough consists of frequent pairs. Pairs are therefore
-counted first in a table of hash buckets, whose size doesn't depend on the
-corpus: a window is cut before a pair whose whole bucket stays below the limit.
-That never loses a frequent phrase, and keeps the bulk of windows that occur
-once or twice out of the shuffle.
+A phrase that is frequent enough consists of frequent pairs. Hashes of pairs are
+therefore counted first, and a window is cut before a pair that is rare. The
+frequent ones are known from a table of bits, whose size doesn't depend on the
+corpus; pairs that share a bit with a frequent one pass too. So no frequent
+phrase is lost, and most windows that occur once or twice stay out of the shuffle.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ MIN_COUNT = 30
 BEST = 2000
 # A phrase says nothing new if a longer one has this share of its occurrences, in percent.
 CONTAINED = 80
-PAIR_BUCKETS = 1 << 24
+# Logarithm of the number of bits that tell frequent pairs, 32 MB in all.
+PAIR_BITS = 28
 # Characters whose words are held in memory at a time.
 SLICE_CHARS = 8_000_000
 
@@ -60,30 +61,32 @@ class Codes(dict):
 
 def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
     """By language and slice: distinct words, the code of each position (0 ends a
-    piece) and the bucket of the pair that starts there (-1 for none)."""
+    piece) and the hash of the pair that starts there (-1 for none)."""
     for batch in batches:
         for (lang, _), texts in batch["text"].groupby([batch["lang"], batch["text"].str.len().cumsum() // SLICE_CHARS]):
             known = Codes()
             codes = np.fromiter(map(known.__getitem__, itertools.chain.from_iterable(map(words_and_ends, texts))), dtype=np.int64)
             hashes = np.array(known.hashes, dtype=np.uint64)[codes]
             mixed = (hashes[:-1] * np.uint64(3) + hashes[1:] + np.uint64(xxhash.xxh64_intdigest(lang))) * np.uint64(0x9E3779B97F4A7C15)
-            pairs = (mixed >> np.uint64(40)).astype(np.int64) % PAIR_BUCKETS
+            pairs = (mixed >> np.uint64(16)).astype(np.int64)
             pairs[(codes[:-1] == 0) | (codes[1:] == 0)] = -1
             yield lang, list(known), codes, np.append(pairs, -1)
 
 
 def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """For each hash bucket, whether its pairs together occur ``min_count`` times."""
+    """A bit for the last digits of each hash whose pairs occur ``min_count`` times."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, _, _, pairs in _coded(batches):
-            bucket, n = np.unique(pairs[pairs >= 0], return_counts=True)
-            yield pd.DataFrame({"bucket": bucket, "n": n})
+            pair, n = np.unique(pairs[pairs >= 0], return_counts=True)
+            yield pd.DataFrame({"pair": pair, "n": n})
 
-    buckets = texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    often = np.zeros(PAIR_BUCKETS, dtype=bool)
-    often[buckets.select("bucket").toPandas()["bucket"].to_numpy()] = True
-    return often
+    often = texts.mapInPandas(count, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    found = (often.select(F.col("pair").bitwiseAND((1 << PAIR_BITS) - 1).alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits"))).toPandas()
+    table = np.zeros(1 << PAIR_BITS - 6, dtype=np.int64)
+    table[found["at"].to_numpy(dtype=np.int64)] = found["bits"]
+    return table
 
 
 def _unique_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +102,13 @@ def _unique_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
     """``lang``, w1 to w4 (null where padded) and n, some partial counts of the
     windows that start at each word."""
-    often = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent_pairs(texts, min_count)))
+    often = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
     names = [f"w{i + 1}" for i in range(MAX_WORDS)]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent = np.append(np.unpackbits(often.value).astype(bool), False)  # the last one answers for -1
         for lang, known, codes, pairs in _coded(batches):
-            goes_on, lead = frequent[pairs], codes
+            bit = pairs & (1 << PAIR_BITS) - 1
+            goes_on, lead = (pairs >= 0) & (often.value[bit >> 6] >> (bit & 63) & 1 == 1), codes
             columns, reaches = [codes], codes > 0
             for _ in range(MAX_WORDS - 1):
                 reaches = reaches & goes_on
