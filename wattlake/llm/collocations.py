@@ -5,11 +5,11 @@ its piece of text ends. Only these longest windows are counted; Spark's ROLLUP
 over their columns then sums them to the counts of all shorter phrases, since a
 phrase occurs wherever a longest window starts with it.
 
-A phrase that is frequent enough consists of frequent pairs. Hashes of pairs are
-therefore counted first, and a window is cut before a pair that is rare. The
-frequent ones are known from a table of bits, whose size doesn't depend on the
-corpus; pairs that share a bit with a frequent one pass too. So no frequent
-phrase is lost, and most windows that occur once or twice stay out of the shuffle.
+A phrase that is frequent enough consists of frequent pairs and triples. Hashes of
+these are therefore counted first, and a window is cut where it would take in a
+rare one. The frequent ones are known from tables of bits, whose size doesn't
+depend on the corpus; others that share such a bit pass too. So no frequent phrase
+is lost, and most windows that occur once or twice stay out of the shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ MIN_COUNT = 30
 BEST = 2000
 # A phrase says nothing new if a longer one has this share of its occurrences, in percent.
 CONTAINED = 80
-# Logarithm of the number of bits that tell frequent pairs, 32 MB in all.
-PAIR_BITS = 28
+# Lengths of the phrases that windows are cut by, and the logarithm of the number
+# of bits that tell which of one length are frequent, 32 MB in all.
+CUT_BY = (2, 3)
+TABLE_BITS = 28
 # Characters whose words are held in memory at a time.
 SLICE_CHARS = 8_000_000
 
@@ -60,31 +63,46 @@ class Codes(dict):
 
 
 def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
-    """By language and slice: distinct words, the code of each position (0 ends a
-    piece) and the hash of the pair that starts there (-1 for none)."""
+    """By language and slice: distinct words, and for each position the code of
+    its word (0 ends a piece) and a hash of it."""
     for batch in batches:
         for (lang, _), texts in batch["text"].groupby([batch["lang"], batch["text"].str.len().cumsum() // SLICE_CHARS]):
             known = Codes()
             codes = np.fromiter(map(known.__getitem__, itertools.chain.from_iterable(map(words_and_ends, texts))), dtype=np.int64)
-            hashes = np.array(known.hashes, dtype=np.uint64)[codes]
-            mixed = (hashes[:-1] * np.uint64(3) + hashes[1:] + np.uint64(xxhash.xxh64_intdigest(lang))) * np.uint64(0x9E3779B97F4A7C15)
-            pairs = (mixed >> np.uint64(16)).astype(np.int64)
-            pairs[(codes[:-1] == 0) | (codes[1:] == 0)] = -1
-            yield lang, list(known), codes, np.append(pairs, -1)
+            yield lang, list(known), codes, np.array(known.hashes, dtype=np.uint64)[codes] ^ np.uint64(xxhash.xxh64_intdigest(lang))
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for the last digits of each hash whose pairs occur ``min_count`` times."""
+def _ahead(values: np.ndarray, by: int) -> np.ndarray:
+    return np.concatenate((values[by:], np.zeros(min(by, len(values)), dtype=values.dtype)))
+
+
+def phrases_at(codes: np.ndarray, hashes: np.ndarray, frequent: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths from 2 words up: whether a phrase of that length starts at each
+    position, all of whose parts are in their tables, and its hash."""
+    there, mixed = codes > 0, hashes
+    for size in range(2, MAX_WORDS + 1):
+        there = there & _ahead(there, 1)
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + _ahead(hashes, size - 1)
+        key = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(16)).astype(np.int64)
+        if size in frequent:
+            bit = key & (1 << TABLE_BITS) - 1
+            there = there & (frequent[size][bit >> 6] >> (bit & 63) & 1 == 1)
+        yield there, key
+
+
+def frequent_phrases(texts: DataFrame, size: int, shorter: Broadcast, min_count: int) -> np.ndarray:
+    """A bit for the last digits of each hash whose phrases occur ``min_count`` times."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, _, pairs in _coded(batches):
-            pair, n = np.unique(pairs[pairs >= 0], return_counts=True)
-            yield pd.DataFrame({"pair": pair, "n": n})
+        for _, _, codes, hashes in _coded(batches):
+            there, key = next(itertools.islice(phrases_at(codes, hashes, shorter.value), size - 2, None))
+            key, n = np.unique(key[there], return_counts=True)
+            yield pd.DataFrame({"key": key, "n": n})
 
-    often = texts.mapInPandas(count, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    found = (often.select(F.col("pair").bitwiseAND((1 << PAIR_BITS) - 1).alias("bit"))
+    often = texts.mapInPandas(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    found = (often.select(F.col("key").bitwiseAND((1 << TABLE_BITS) - 1).alias("bit"))
              .groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits"))).toPandas()
-    table = np.zeros(1 << PAIR_BITS - 6, dtype=np.int64)
+    table = np.zeros(1 << TABLE_BITS - 6, dtype=np.int64)
     table[found["at"].to_numpy(dtype=np.int64)] = found["bits"]
     return table
 
@@ -102,18 +120,16 @@ def _unique_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
     """``lang``, w1 to w4 (null where padded) and n, some partial counts of the
     windows that start at each word."""
-    often = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
+    context, tables = texts.sparkSession.sparkContext, {}
+    for size in CUT_BY:
+        tables[size] = frequent_phrases(texts, size, context.broadcast(dict(tables)), min_count)
+    frequent = context.broadcast(tables)
     names = [f"w{i + 1}" for i in range(MAX_WORDS)]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, known, codes, pairs in _coded(batches):
-            bit = pairs & (1 << PAIR_BITS) - 1
-            goes_on, lead = (pairs >= 0) & (often.value[bit >> 6] >> (bit & 63) & 1 == 1), codes
-            columns, reaches = [codes], codes > 0
-            for _ in range(MAX_WORDS - 1):
-                reaches = reaches & goes_on
-                lead, goes_on = np.append(lead[1:], 0), np.append(goes_on[1:], False)
-                columns.append(np.where(reaches, lead, 0))
+        for lang, known, codes, hashes in _coded(batches):
+            longer = enumerate(phrases_at(codes, hashes, frequent.value), 1)
+            columns = [codes] + [np.where(there, _ahead(codes, by), 0) for by, (there, _) in longer]
             single = columns[1] == 0
             n = np.bincount(codes[single], minlength=len(known))
             n[0] = 0
