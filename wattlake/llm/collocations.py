@@ -5,9 +5,9 @@ its piece of text ends. Only these longest windows are counted; Spark's ROLLUP
 over their columns then sums them to the counts of all shorter phrases, since a
 phrase occurs wherever a longest window starts with it.
 
-A phrase that is frequent enough consists of frequent pairs and triples. Hashes of
-these are therefore counted first, and a window is cut where it would take in a
-rare one. The frequent ones are known from tables of bits, whose size doesn't
+A phrase that is frequent enough consists of frequent words, pairs and triples.
+Hashes of these are therefore counted first, and a window is cut where it would take
+in a rare one. The frequent ones are known from tables of bits, whose size doesn't
 depend on the corpus; others that share such a bit pass too. So no frequent phrase
 is lost, and most windows that occur once or twice stay out of the shuffle.
 """
@@ -32,11 +32,11 @@ BEST = 2000
 # A phrase says nothing new if a longer one has this share of its occurrences, in percent.
 CONTAINED = 80
 # Lengths of the phrases that windows are cut by, and the logarithm of the number
-# of bits that tell which of one length are frequent, 32 MB in all.
-CUT_BY = (2, 3)
-TABLE_BITS = 28
+# of bits that tell which of one length are frequent, 16 MB each.
+CUT_BY = (1, 2, 3)
+TABLE_BITS = 27
 # Characters whose words are held in memory at a time.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 3_000_000
 
 # Whatever ends a piece becomes a full stop, which no word contains.
 _ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -77,12 +77,13 @@ def _ahead(values: np.ndarray, by: int) -> np.ndarray:
 
 
 def phrases_at(codes: np.ndarray, hashes: np.ndarray, frequent: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For lengths from 2 words up: whether a phrase of that length starts at each
+    """For lengths from 1 word up: whether a phrase of that length starts at each
     position, all of whose parts are in their tables, and its hash."""
     there, mixed = codes > 0, hashes
-    for size in range(2, MAX_WORDS + 1):
-        there = there & _ahead(there, 1)
-        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + _ahead(hashes, size - 1)
+    for size in range(1, MAX_WORDS + 1):
+        if size > 1:
+            there = there & _ahead(there, 1)
+            mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + _ahead(hashes, size - 1)
         key = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(16)).astype(np.int64)
         if size in frequent:
             bit = key & (1 << TABLE_BITS) - 1
@@ -95,7 +96,7 @@ def frequent_phrases(texts: DataFrame, size: int, shorter: Broadcast, min_count:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, _, codes, hashes in _coded(batches):
-            there, key = next(itertools.islice(phrases_at(codes, hashes, shorter.value), size - 2, None))
+            there, key = next(itertools.islice(phrases_at(codes, hashes, shorter.value), size - 1, None))
             key, n = np.unique(key[there], return_counts=True)
             yield pd.DataFrame({"key": key, "n": n})
 
@@ -128,11 +129,10 @@ def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, known, codes, hashes in _coded(batches):
-            longer = enumerate(phrases_at(codes, hashes, frequent.value), 1)
-            columns = [codes] + [np.where(there, _ahead(codes, by), 0) for by, (there, _) in longer]
+            columns = [np.where(there, _ahead(codes, by), 0) for by, (there, _) in enumerate(phrases_at(codes, hashes, frequent.value))]
             single = columns[1] == 0
-            n = np.bincount(codes[single], minlength=len(known))
-            n[0] = 0
+            # rare words are counted together, without their names
+            n = np.bincount(columns[0][single & (codes > 0)], minlength=len(known))
             alone = np.flatnonzero(n)
             rest = [c[~single] for c in columns]
             first, number = _unique_rows(rest)
