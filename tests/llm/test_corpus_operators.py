@@ -74,6 +74,17 @@ def test_repeated_spans(docs, texts, empty, repeated):
     assert repeated_spans.without_repeated_spans(repeated).count() == 6
 
 
+def test_repeated_spans_without_ids(spark):
+    """Rows without doc_id are one last document, however many there are."""
+    rnd = random.Random(12)
+    words = [str(rnd.random()) for _ in range(3000)]
+    passage = " ".join(words[:12])
+    rows = [(1, passage)] + [(None, f"{' '.join(rnd.choices(words, k=6))} {passage if i % 3 == 0 else ''}") for i in range(1500)]
+    found = repeated_spans.without_repeated_spans(spark.createDataFrame(rows + rows[1:3], "doc_id long, text string").repartition(4))
+    kept = Counter(bytes(r.kept).decode() for r in found.collect())
+    assert kept == Counter(t if i == 1 else t.removesuffix(passage) for i, t in rows + rows[1:3])
+
+
 def test_simhash_groups(docs, texts, empty, repeated):
     prints = {}
     for i, text in texts.items():
@@ -129,6 +140,15 @@ def test_fingerprints_of_edits(docs, texts, empty, repeated):
     assert fingerprint.likeness(fingerprint.digest(b"abc" * 9), fingerprint.digest(b"abc" * 9)) == 1
 
 
+def test_fingerprints_keep_large_ids(spark):
+    ids = [None, 2**60 + 1, 2**60 + 3, 2**60 + 2, -2**60 - 1, None]
+    docs = spark.createDataFrame([(i, f"text number {n} of six") for n, i in enumerate(ids)], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.edited_sha256 for r in fingerprint.edit_comparison(docs).collect()}
+    assert set(found) == set(ids)
+    mixed = fingerprint.edited("text number 2 of six", "text number 3 of six")  # 2**60 + 2 follows 2**60 + 3
+    assert found[2**60 + 3] == hashlib.sha256(mixed.encode()).hexdigest()
+
+
 def test_license_phrases_and_notices(docs, texts, empty, repeated):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     for i, text in texts.items():

@@ -73,18 +73,20 @@ def _dealt_in_order(docs: DataFrame) -> DataFrame:
     last = max(0, len(starts) - 1)
 
     @F.pandas_udf("array<int>")
-    def places(ids: pd.Series) -> pd.Series:
+    def places(ids: pd.Series, missing: pd.Series) -> pd.Series:
         """The range of an id; for one that starts a range, also the range before."""
-        values = ids.fillna(0).astype("int64").to_numpy()
+        values, missing = ids.to_numpy(), missing.to_numpy(dtype=bool)
         at = np.searchsorted(-starts, -values, side="right") - 1
-        missing = ids.isna().to_numpy()
         at[missing] = last
         first = ~missing & (starts[at] == values) if len(starts) else np.zeros(len(at), dtype=bool)
         return pd.Series([[a, a - 1 if a else last] if f else [a] for a, f in zip(at.tolist(), first.tolist())])
 
-    return (docs.select("doc_id", text_or_empty().alias("text"), F.posexplode(places("doc_id")).alias("ahead", "range"))
+    # missing ids travel as a flag: beside them, pandas would round large ids
+    rows = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNull().alias("missing"),
+                       text_or_empty().alias("text"))
+    return (rows.select("*", F.posexplode(places("doc_id", "missing")).alias("ahead", "range"))
             .repartition(ranges // 4, "range")
-            .sortWithinPartitions("range", "ahead", F.col("doc_id").desc_nulls_last(), F.xxhash64("text")))
+            .sortWithinPartitions("range", "ahead", "missing", F.desc("doc_id"), F.xxhash64("text")))
 
 
 def edited(text: str, following: str) -> str:
@@ -104,20 +106,20 @@ def edit_comparison(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending, first = None, None  # the row that waits for its successor; the first row of a range without one ahead
-        columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+        columns = ["doc_id", "missing", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
         def joined(row, following):
             mixed = edited(row[2], following[2]).encode()
             changed = digest(mixed)
-            return (row[1], len(row[2]), hashlib.sha256(mixed).hexdigest(), row[3].hex(), changed.hex(),
+            return (*row[1], len(row[2]), hashlib.sha256(mixed).hexdigest(), row[3].hex(), changed.hex(),
                     likeness(row[3], changed), likeness(row[3], following[3]))
 
         for batch in batches:
             rows = []
-            for at, ahead, doc_id, text in zip(batch["range"], batch["ahead"], batch["doc_id"], batch["text"]):
+            for at, ahead, doc_id, missing, text in zip(*[batch[c] for c in ("range", "ahead", "doc_id", "missing", "text")]):
                 if ahead and (pending is None or pending[0] != at):
                     continue  # a repeated first row of the next range
-                row = (at, None if pd.isna(doc_id) else int(doc_id), text, digest(text.encode()))
+                row = (at, (doc_id, missing), text, digest(text.encode()))
                 if pending is not None and pending[0] == at:
                     rows.append(joined(pending, row))
                 elif pending is not None:  # only rows without any id have no row ahead
@@ -126,13 +128,14 @@ def edit_comparison(docs: DataFrame) -> DataFrame:
                     first = row
                 pending = None if ahead else row
             if rows:
-                yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                yield pd.DataFrame(rows, columns=columns)
         if pending is not None:
-            yield pd.DataFrame([joined(pending, first)], columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame([joined(pending, first)], columns=columns)
 
-    return _dealt_in_order(docs).mapInPandas(
-        compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+    found = _dealt_in_order(docs).mapInPandas(
+        compare, "doc_id long, missing boolean, n_chars long, edited_sha256 string, fingerprint string, "
                  "edited_fingerprint string, near_edited double, near_next double")
+    return found.withColumn("doc_id", F.when(~F.col("missing"), F.col("doc_id"))).drop("missing")
 
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,8 +27,9 @@ DEPTH = 50
 GRAM = 20
 FACTOR = 0x9E3779B97F4A7C15
 SYMBOLS = np.random.default_rng(11).integers(0, 2**64, size=256, dtype=np.uint64)
-# Positions carry some bits of a checksum, so that texts that share a doc_id are not mixed up.
-TAG_BITS = 16
+# Positions carry a checksum of their text, so that texts that share a doc_id are
+# not mixed up. Those without one, of which there may be many, also have a hash.
+TAG_BITS = 32
 ROWS_PER_BATCH = 200_000
 
 
@@ -97,15 +98,15 @@ def _in_batches(rows: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]
 def _runs(docs: DataFrame, depth: int) -> DataFrame:
     def each(batches: Iterator[pd.DataFrame]):
         for batch in batches:
-            for place, text in zip(batch["place"], batch["text"]):
+            for place, key, text in zip(batch["place"], batch["key"], batch["text"]):
                 data = text.encode()
                 if len(data) >= depth:
                     rolling = RollingHash(data)
                     digit, first, last = window_runs(rolling, depth)
                     yield {"digit": digit.view(np.int64), "whole": rolling.between(first, last + depth).view(np.int64),
-                           "place": np.full(len(first), place), "at": (first << TAG_BITS) + _tag(data)}
+                           "place": np.full(len(first), place), "key": np.full(len(first), key), "at": (first << TAG_BITS) + _tag(data)}
 
-    return docs.mapInPandas(lambda batches: _in_batches(each(batches)), "digit long, whole long, place long, at long")
+    return docs.mapInPandas(lambda batches: _in_batches(each(batches)), "digit long, whole long, place long, key long, at long")
 
 
 def _single_windows(docs: DataFrame, depth: int) -> DataFrame:
@@ -113,7 +114,7 @@ def _single_windows(docs: DataFrame, depth: int) -> DataFrame:
 
     def each(batches: Iterator[pd.DataFrame]):
         for batch in batches:
-            for place, text, runs in zip(batch["place"], batch["text"], batch["runs"]):
+            for place, key, text, runs in zip(batch["place"], batch["key"], batch["text"], batch["runs"]):
                 data = text.encode()
                 wanted = np.sort(runs[runs & ((1 << TAG_BITS) - 1) == _tag(data)] >> TAG_BITS)
                 if len(wanted):
@@ -122,9 +123,9 @@ def _single_windows(docs: DataFrame, depth: int) -> DataFrame:
                     last = last[np.searchsorted(first, wanted)]
                     at = np.repeat(wanted, last - wanted + 1) + _counted(last - wanted + 1)
                     yield {"window": rolling.between(at, at + depth).view(np.int64), "place": np.full(len(at), place),
-                           "at": (at << TAG_BITS) + _tag(data)}
+                           "key": np.full(len(at), key), "at": (at << TAG_BITS) + _tag(data)}
 
-    return docs.mapInPandas(lambda batches: _in_batches(each(batches)), "window long, place long, at long")
+    return docs.mapInPandas(lambda batches: _in_batches(each(batches)), "window long, place long, key long, at long")
 
 
 def _counted(sizes: np.ndarray) -> np.ndarray:
@@ -159,23 +160,24 @@ def without_repeated_spans(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     do not shorten each other.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    texts = docs.select("doc_id", place.alias("place"), text_or_empty().alias("text"))
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(text_or_empty())).otherwise(F.lit(0).cast("long"))
+    texts = docs.select("doc_id", place.alias("place"), key.alias("key"), text_or_empty().alias("text"))
     group = Window.partitionBy("digit")
     runs = stored(
-        _runs(texts.select("place", "text"), depth).repartition("digit")
+        _runs(texts.select("place", "key", "text"), depth).repartition("digit")
         .withColumn("earliest", F.min("place").over(Window.partitionBy("digit", "whole")))
         .withColumns({"least": F.min("place").over(group), "most": F.max("place").over(group),
                       "one": F.min("whole").over(group), "other": F.max("whole").over(group)})
         .where("least < most AND (earliest < place OR one <> other)")
-        .select("place", "at", (F.col("earliest") < F.col("place")).alias("repeated")), "repeated_spans")
-    partly = runs.where("NOT repeated").groupBy("place").agg(F.collect_list("at").alias("runs"))
+        .select("place", "key", "at", (F.col("earliest") < F.col("place")).alias("repeated")), "repeated_spans")
+    partly = runs.where("NOT repeated").groupBy("place", "key").agg(F.collect_set("at").alias("runs"))
     windows = stored(
-        _single_windows(texts.join(partly, "place").select("place", "text", "runs"), depth)
+        _single_windows(texts.join(partly, ["place", "key"]).select("place", "key", "text", "runs"), depth)
         .withColumn("earliest", F.min("place").over(Window.partitionBy("window")))
-        .where("earliest < place").select("place", "at"), "repeated_spans")
-    both = (runs.where("repeated").select("place", F.col("at").alias("run"), F.lit(None).cast("long").alias("window"))
-            .unionByName(windows.select("place", F.lit(None).cast("long").alias("run"), F.col("at").alias("window")))
-            .groupBy("place").agg(F.collect_list("run").alias("runs"), F.collect_list("window").alias("windows")))
+        .where("earliest < place").select("place", "key", "at"), "repeated_spans")
+    both = (runs.where("repeated").select("place", "key", F.col("at").alias("run"), F.lit(None).cast("long").alias("window"))
+            .unionByName(windows.select("place", "key", F.lit(None).cast("long").alias("run"), F.col("at").alias("window")))
+            .groupBy("place", "key").agg(F.collect_set("run").alias("runs"), F.collect_set("window").alias("windows")))
     none = F.array().cast("array<long>")
 
     @F.pandas_udf("kept binary, n_spans long")
@@ -183,7 +185,7 @@ def without_repeated_spans(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         rows = [kept_bytes(t.encode(), r, w, depth) for t, r, w in zip(texts, runs, windows)]
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
-    return (texts.join(both, "place", "left")
+    return (texts.join(both, ["place", "key"], "left")
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                     cut("text", F.coalesce("runs", none), F.coalesce("windows", none)).alias("cut"))
             .select("doc_id", "n_bytes", "cut.n_spans", "cut.kept"))
