@@ -14,7 +14,7 @@ from wattlake.operators import backtest as bt
 FEATURES = ("wind_speed_100m_v", "tso_forecast_mw")
 
 
-def synthetic_frame(spark, days=120, long_price=90.0, seed=0):
+def synthetic_frame(spark, days=140, long_price=90.0, seed=0):
     """Quarter-hours of two overlapping weather cycles with gusts; the TSO
     forecast follows a logistic power curve and is a little too high."""
     rng = np.random.default_rng(seed + 41)
@@ -37,7 +37,7 @@ def frame(spark):
     return synthetic_frame(spark).cache()
 
 
-CFG = MarketConfig(retrain_days=30, min_history_days=21, window_days=90, boosting_rounds=30,
+CFG = MarketConfig(retrain_days=23, min_history_days=28, window_days=90, boosting_rounds=30,
                    learning_rate=0.2)
 
 
@@ -77,12 +77,13 @@ def predictions(spark, frame):
     return frame.join(p, ["zone", "valid_time_utc"], "left").toPandas()
 
 
-def test_predictions_track_the_actual(predictions):
+def test_predictions_beat_the_biased_forecast(predictions):
+    """After the first four weeks every day is predicted, with smaller errors than the TSO's."""
     got = predictions.dropna(subset=["candidate_mw"])
-    assert len(got) > 0
-    early = predictions[predictions["valid_time_utc"] < pd.Timestamp("2026-01-20")]
-    assert early["candidate_mw"].isna().all()
-    assert np.corrcoef(got["candidate_mw"], got["actual_mw"])[0, 1] > 0.8
+    assert got["valid_time_utc"].min() >= pd.Timestamp("2026-01-28")
+    assert len(got) > 100 * 96
+    error = lambda column: (got["actual_mw"] - got[column]).abs().mean()
+    assert error("candidate_mw") < 0.95 * error("tso_forecast_mw")
 
 
 def test_future_data_does_not_change_earlier_predictions(spark, frame, predictions):

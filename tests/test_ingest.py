@@ -5,10 +5,14 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from datasets import data_root
-from wattlake.plans import ingest
+from wattlake.plans import checks, ingest, settlement, weather
 from wattlake.sources import payloads as pl
-from wattlake.sources.lake import read_lake
+from wattlake.sources.lake import read_current, read_lake
+from wattlake.sources.tables import read_table
 
 SCHEMA = ("payload_id bigint, zone string, site string, requested_models array<string>, "
           "retrieved_at_utc timestamp, body string")
@@ -79,3 +83,40 @@ def test_days_landed_one_after_the_other_add_up(spark):
         first = job(spark, root, lake, last_day=str(middle)).collect()
         assert {r.delivery_date for r in first} == {d for d in days if d <= middle}
         assert sorted(map(str, job(spark, root, lake, first_day=str(middle)).collect())) == whole
+
+
+def _tables_with(spark, root, tmp_path, **changed):
+    """The tables of ``root``, some of them replaced."""
+    for name in os.listdir(root):
+        if name.removesuffix(".parquet") not in changed:
+            os.symlink(os.path.join(root, name), tmp_path / name)
+    for name, df in changed.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_zones_without_legal_weather_are_named_and_others_land(spark, root, tmp_path):
+    payloads = read_table(spark, root, "weather_payloads")
+    made_up = payloads.limit(1).withColumns({"zone": F.lit("Q1"), "body": F.lit('{"hourly": {"time": []}}'), "payload_id": F.lit(-1).cast("long")})
+    folder = _tables_with(spark, root, tmp_path, weather_payloads=payloads.unionByName(made_up))
+    lake = str(tmp_path / "lake")
+    with pytest.raises(ingest.NoLegalWeather, match="for zones: Q1$"):
+        ingest.ingest_weather_payloads(spark, folder, lake)
+    assert ingest.landed_weather(spark, lake).count() == ingest.weather_landing_rows(spark, root).count() > 0
+
+
+def test_a_mart_needs_weather_and_both_sides(spark, root, tmp_path):
+    runs, landed = read_table(spark, root, "weather_runs"), read_table(spark, root, "market_landed")
+    weather.require_inputs(landed, runs)
+    with pytest.raises(weather.MissingInput, match="weather"):
+        weather.forecast_error_mart(spark, _tables_with(spark, root, tmp_path, weather_runs=runs.limit(0)))
+    with pytest.raises(weather.MissingInput, match="NB"):
+        weather.require_inputs(landed.where("zone <> 'NB' OR dataset <> 'actual'"), runs)
+    weather.require_inputs(landed.where("dataset NOT IN ('imbalance', 'day_ahead')"), runs)
+
+
+def test_tables_are_replaced_whole(spark, root, tmp_path):
+    for job in (weather.forecast_error_mart, settlement.imbalance_settlement, checks.run_quality_checks):
+        table = str(tmp_path / job.__name__)
+        first, second = job(spark, root, table=table), job(spark, root, table=table)
+        assert read_current(spark, table).count() == first.count() == second.count() > 0

@@ -76,9 +76,9 @@ def test_numbers_received_as_text(spark, text, number):
 
 
 @pytest.mark.parametrize("day,hours,deadline", [
-    (dt.date(2026, 1, 15), 24, dt.datetime(2026, 1, 14, 17, 0)),
+    (dt.date(2026, 2, 3), 24, dt.datetime(2026, 2, 2, 17, 0)),
     (dt.date(2026, 3, 29), 23, dt.datetime(2026, 3, 28, 17, 0)),
-    (dt.date(2026, 8, 28), 24, dt.datetime(2026, 8, 27, 16, 0)),
+    (dt.date(2026, 6, 10), 24, dt.datetime(2026, 6, 9, 16, 0)),
     (dt.date(2026, 10, 25), 25, dt.datetime(2026, 10, 24, 16, 0)),
 ])
 def test_delivery_days_and_deadlines_follow_dst(spark, day, hours, deadline):

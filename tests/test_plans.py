@@ -1,8 +1,9 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 
-from wattlake.plans import backtest, reports, settlement, weather
+from wattlake.plans import backtest, features, reports, settlement, weather
 
 
 def _formatted(spark, df):
@@ -15,7 +16,7 @@ def _physical(df):
 
 
 def test_market_scan_is_pruned_and_filtered(spark, root):
-    text = _formatted(spark, weather.forecast_error_mart(spark, root))
+    text = _formatted(spark, weather.mart_frame(spark, root))
     landed = [m for m in re.findall(r"ReadSchema: (struct<[^\n]*>)", text) if "dataset" in m]
     assert landed, "market lake scan missing"
     # only the columns the mart needs are read
@@ -24,7 +25,7 @@ def test_market_scan_is_pruned_and_filtered(spark, root):
 
 
 def test_no_row_at_a_time_python(spark, root):
-    for df in (settlement.imbalance_settlement(spark, root), weather.forecast_error_mart(spark, root),
+    for df in (settlement.settled_frame(spark, root), weather.mart_frame(spark, root),
                reports.report_kpi(spark, root)):
         plan = _physical(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -49,6 +50,13 @@ def test_series_windows_are_bucketed_by_day(spark, root):
     assert windows and all("_wl_bucket" in w for w in windows)
 
 
+def test_features_read_each_table_at_most_twice(spark, root):
+    scans = lambda df: Counter(re.findall(r"Scan parquet .*?/(market_landed|weather_runs)\.parquet", _physical(df)))
+    mart = scans(weather.mart_frame(spark, root))
+    assert set(mart) == {"market_landed", "weather_runs"} and max(mart.values()) <= 2
+    assert not scans(features.feature_frame(spark, root))  # built on the finished mart
+
+
 def test_candidate_fit_is_grouped_by_fold(spark, root):
     plan = _physical(backtest.candidate_forecast_mean(spark, root))
     assert "FlatMapGroupsInPandas" in plan

@@ -32,7 +32,7 @@ def series(spark):
 
 @pytest.mark.parametrize("offset", [1, 2, 3, -1, -3])
 def test_shift_rows_equals_lag_and_lead(spark, series, offset):
-    got = shift_rows(series, ["zone"], "t", ["v", "t"], offset, names=["sv", "st"])
+    got = shift_rows(series, ["zone"], "t", ["v", "t"], {offset: ["sv", "st"]})
     w = Window.partitionBy("zone").orderBy("t")
     fn = F.lag if offset > 0 else F.lead
     want = series.withColumn("sv", fn("v", abs(offset)).over(w)).withColumn("st", fn("t", abs(offset)).over(w))
@@ -41,6 +41,14 @@ def test_shift_rows_equals_lag_and_lead(spark, series, offset):
     assert [tuple(r) for r in g] == [tuple(r) for r in e]
 
 
+def test_several_offsets_at_once(spark, series):
+    offsets = {3: ["before3"], 1: ["before1"], -1: ["after1"], -3: ["after3"]}
+    got = shift_rows(series, ["zone"], "t", ["v"], offsets)
+    w = Window.partitionBy("zone").orderBy("t")
+    want = series.withColumns({names[0]: F.lag("v", k).over(w) for k, names in offsets.items()})
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_trailing_frame_equals_range_window(spark, series):
     got = trailing_frame_agg(series, ["zone"], "t", "v", 168 * 3600, 2 * 3600, prefix="p")
     w = (Window.partitionBy("zone").orderBy(F.unix_seconds("t"))

@@ -3,15 +3,18 @@
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from datasets import data_root
 from wattlake.operators.revisions import latest_revision
 from wattlake.plans.ingest import landing_rows, landed_market
 from wattlake.sources import payloads as pl
-from wattlake.sources.lake import read_lake
+from wattlake.sources.extracts import land_rows
+from wattlake.sources.lake import MARKET_KEY, append_landed, read_lake, read_partitions, touched_days
 from wattlake.sources.tables import bidding_zones, grid_sites, read_table
 from wattlake.streaming import ingest as st
+from wattlake.streaming import requests
 
 
 def _rows(df, cols):
@@ -81,29 +84,82 @@ def test_weather_stream_equals_per_payload_batch(spark):
     assert fails == {r.payload_id for r in pl.failed_payloads(payloads).collect()}
 
 
-def test_chunks_of_a_request_land_from_separate_files(spark):
+def _split_requests(spark, root):
+    """Cells, log and landed rows of requests with several successful chunks."""
+    log = read_table(spark, root, "extract_log")
+    split = log.where("status = 'ok'").groupBy("request_id").count().where("count > 1").select("request_id")
+    log = log.join(split, "request_id", "left_semi").cache()
+    cells = read_table(spark, root, "market_extracts").join(log, "extract_id", "left_semi").cache()
+    return cells, log, land_rows(cells, log, bidding_zones(spark, root)).drop("request_id")
+
+
+MARKET_COLUMNS = ["zone", "dataset", "variable", "valid_time_utc", "value", "delivery_date", "retrieved_at_utc"]
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_chunks_land_with_the_values_of_the_last_one(spark, newest_first):
     root = data_root("sf0.01")
     base = tempfile.mkdtemp(prefix="wattlake-stream-")
-    log, zones = read_table(spark, root, "extract_log"), bidding_zones(spark, root)
-    split = log.where("status = 'ok'").groupBy("request_id").count().where("count > 1").select("request_id")
-    chunks = [r.extract_id for r in log.join(split, "request_id").select("extract_id").collect()]
-    extracts = read_table(spark, root, "market_extracts").where(F.col("extract_id").isin(chunks)).cache()
-    for chunk in sorted(chunks, reverse=True):
-        extracts.where(F.col("extract_id") == chunk).coalesce(1).write.mode("append").parquet(f"{base}/src")
-    st.run_until_done(st.market_extract_stream(spark, f"{base}/src", log, zones, f"{base}/lake", f"{base}/ck", extracts.schema))
-    key = ["zone", "dataset", "variable", "valid_time_utc", "retrieved_at_utc"]
-    whole = landing_rows(spark, root).join(log.join(split, "request_id").select("zone", "dataset", "retrieved_at_utc").distinct(),
-                                           ["zone", "dataset", "retrieved_at_utc"], "left_semi")
-    assert _rows(landed_market(spark, f"{base}/lake"), key) == _rows(whole, key) != []
+    cells, log, want = _split_requests(spark, root)
+    chunks = sorted((r.chunk_no, r.extract_id) for r in log.where("status = 'ok'").collect())
+    for _, chunk in reversed(chunks) if newest_first else chunks:
+        cells.where(F.col("extract_id") == chunk).coalesce(1).write.mode("append").parquet(f"{base}/src")
+    run = lambda checkpoint: st.run_until_done(st.market_extract_stream(
+        spark, f"{base}/src", lambda: log, bidding_zones(spark, root), f"{base}/lake", f"{base}/{checkpoint}", cells.schema, 7))
+    run("first")
+    assert _rows(landed_market(spark, f"{base}/lake"), MARKET_COLUMNS) == _rows(want, MARKET_COLUMNS) != []
+    run("second")  # every file is delivered again
+    assert _rows(landed_market(spark, f"{base}/lake"), MARKET_COLUMNS) == _rows(want, MARKET_COLUMNS)
+
+
+def test_a_request_waits_for_its_last_chunk(spark):
+    root = data_root("sf0.01")
+    base = tempfile.mkdtemp(prefix="wattlake-stream-")
+    lake, waiting, zones = f"{base}/lake", f"{base}/waiting", bidding_zones(spark, root)
+    cells, log, _ = _split_requests(spark, root)
+    last = log.where("status = 'ok'").groupBy("request_id").agg(F.max_by("extract_id", "chunk_no").alias("extract_id"))
+    first = cells.join(last, "extract_id", "left_anti")
+    requests.land_requests(first, log, zones, lake, waiting)
+    requests.land_requests(first, log, zones, lake, waiting)  # the batch is replayed
+    assert read_lake(spark, lake) is None
+    requests.land_incomplete(spark, log, zones, lake, waiting)
+    want = land_rows(first, log, zones)
+    assert _rows(landed_market(spark, lake), MARKET_COLUMNS) == _rows(want, MARKET_COLUMNS) != []
+    requests.land_requests(cells.join(last, "extract_id", "left_semi"), log, zones, lake, waiting)  # too late
+    assert _rows(landed_market(spark, lake), MARKET_COLUMNS) == _rows(want, MARKET_COLUMNS)
 
 
 def test_unfinished_versions_are_never_read(spark):
     target = tempfile.mkdtemp(prefix="wattlake-latest-") + "/latest"
     landed = read_table(spark, data_root("sf0.001"), "market_landed").where("zone = 'NB'").cache()
-    st.merge_latest(landed.where("dataset = 'actual'"), target, "000-a")
-    # a made-up crash: part of a later version is there, its commit is not
-    partial = landed.limit(3).withColumn("version", F.lit("001-z")).withColumn("delivery_date", F.col("delivery_date").cast("string"))
-    partial.write.mode("append").partitionBy("zone", "delivery_date", "version").parquet(f"{target}/rows")
-    st.merge_latest(landed.where("dataset <> 'actual'"), target, "001-b")
+    st.merge_latest(landed.where("dataset = 'actual'"), target)
+    # a made-up crash: part of the next version is there, its commit is not
+    partial = landed.limit(3).withColumns({"version": F.lit("000000000001-z"), "delivery_date": F.col("delivery_date").cast("string")})
+    partial.write.mode("append").partitionBy("version", "zone", "delivery_date").parquet(f"{target}/rows")
+    st.merge_latest(landed.where("dataset <> 'actual'"), target)
     cols = ["dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc"]
     assert _rows(st.read_latest_table(spark, target), cols) == _rows(latest_revision(landed, carry=("delivery_date",)), cols)
+
+
+def test_a_new_checkpoint_goes_on_with_the_latest_table(spark):
+    base = tempfile.mkdtemp(prefix="wattlake-latest-")
+    landed = read_table(spark, data_root("sf0.001"), "market_landed").where("zone = 'NB' AND dataset = 'actual'").cache()
+    restated = landed.withColumns({"value": F.col("value") + 5, "retrieved_at_utc": F.col("retrieved_at_utc") + F.expr("INTERVAL 900 DAYS")})
+    for rows, source in ((landed.repartition(3), "old"), (restated.coalesce(1), "new")):
+        rows.write.parquet(f"{base}/{source}")
+        st.run_until_done(st.latest_revision_stream(spark, f"{base}/{source}", f"{base}/latest", f"{base}/checkpoint_{source}", landed.schema))
+    cols = ["dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc"]
+    assert _rows(st.read_latest_table(spark, f"{base}/latest"), cols) == _rows(latest_revision(restated, carry=("delivery_date",)), cols)
+
+
+def test_only_days_of_the_batch_are_read(spark):
+    base = tempfile.mkdtemp(prefix="wattlake-lake-")
+    landed = read_table(spark, data_root("sf0.001"), "market_landed").dropDuplicates(["zone", "delivery_date", *MARKET_KEY]).cache()
+    append_landed(landed, f"{base}/lake")
+    day = landed.select("zone", "delivery_date").where("zone = 'NB'").limit(1).collect()[0]
+    batch = landed.where((F.col("zone") == day[0]) & (F.col("delivery_date") == day[1]))
+    files = read_partitions(spark, f"{base}/lake", touched_days(batch)).inputFiles()
+    assert files and all(f"zone={day[0]}/delivery_date={day[1]}/" in f for f in files)
+    append_landed(batch, f"{base}/lake")
+    assert read_lake(spark, f"{base}/lake").count() == landed.count()
+    assert read_partitions(spark, f"{base}/lake", {("none: such*", None)}) is None

@@ -31,8 +31,7 @@ def ledger_rows(settled: DataFrame, persistence_rows: int = 2) -> DataFrame:
         "zone", "valid_time_utc", "delivery_date", "interval_hours", "actual_mw",
         "tso_forecast_mw", "candidate_mw", "price_day_ahead", "price_long",
     )
-    kept = shift_rows(kept, ["zone"], "valid_time_utc", ["actual_mw"], persistence_rows,
-                      names=["persistence_mw"])
+    kept = shift_rows(kept, ["zone"], "valid_time_utc", ["actual_mw"], {persistence_rows: ["persistence_mw"]})
     spread = F.col("price_day_ahead") - F.col("price_long")
     return kept.withColumns({
         "month": F.date_format("delivery_date", "yyyy-MM"),

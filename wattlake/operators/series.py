@@ -18,58 +18,46 @@ def _bucket(order_col: str):
     return F.date_trunc("day", F.col(order_col))
 
 
-def shift_rows(df: DataFrame, keys, order_col: str, cols, offset: int, names=None) -> DataFrame:
-    """Add the values of ``cols`` from the row ``offset`` positions earlier
-    (``offset > 0``, like ``lag``) or later (``offset < 0``, like ``lead``)
-    in ``order_col`` order within each key. Missing neighbours give NULL.
+def shift_rows(df: DataFrame, keys, order_col: str, cols, offsets: dict[int, list[str]]) -> DataFrame:
+    """Add the values of ``cols`` from rows at other positions in ``order_col``
+    order within each key: an offset of 2 is two rows earlier (like ``lag``), -1
+    one row later (like ``lead``). ``offsets`` names the new columns of each.
+    Missing neighbours give NULL.
 
-    ``order_col`` must be unique within a key.
+    ``order_col`` must be unique within a key. All offsets share one window and
+    one exchange of the rows at the edges of days.
     """
-    if offset == 0:
-        raise ValueError("offset must not be 0")
-    keys = list(keys)
-    cols = list(cols)
-    names = list(names) if names else [f"{c}_shift{offset}" for c in cols]
-    k = abs(offset)
-    forward = offset > 0
-    o = F.col(order_col)
-    o_sorted = o.asc() if forward else o.desc()
+    if not offsets or 0 in offsets:
+        raise ValueError("offsets must not be 0")
+    keys, reach, day = list(keys), max(map(abs, offsets)), "_wl_bucket"
+    within = Window.partitionBy(*keys, day).orderBy(order_col)
+    values = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    place, count = F.col("_wl_rn"), F.col("_wl_cnt")
+    data = df.withColumn(day, _bucket(order_col)).withColumns({
+        "_wl_rn": F.row_number().over(within),
+        "_wl_cnt": F.count(F.lit(1)).over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        **{f"_wl_in{k}": F.lag(values, k).over(within) for k in offsets},
+    })
 
-    b = "_wl_bucket"
-    data = df.withColumn(b, _bucket(order_col))
-    w_in = Window.partitionBy(*keys, b).orderBy(o_sorted)
-    w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    vals = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    data = (
-        data.withColumn("_wl_rn", F.row_number().over(w_in))
-        .withColumn("_wl_cnt", F.count(F.lit(1)).over(w_all))
-        .withColumn("_wl_in", F.lag(vals, k).over(w_in))
-    )
+    # Each day that occurs has at least one row, so as many days before and after
+    # as the largest offset supply every row that a day's edges can reach.
+    row = F.struct(F.col(order_col).alias("o"), values.alias("v"))
+    edges = data.where((place <= reach) | (place > count - reach)).groupBy(*keys, day).agg(
+        F.sort_array(F.collect_list(F.when(place <= reach, row))).alias("first"),
+        F.sort_array(F.collect_list(F.when(place > count - reach, row))).alias("last"))
+    days = Window.partitionBy(*keys).orderBy(day)
+    carried = edges.select(*keys, day, F.flatten(F.collect_list("last").over(days.rowsBetween(-reach, -1))).alias("_wl_before"),
+                           F.flatten(F.collect_list("first").over(days.rowsBetween(1, reach))).alias("_wl_after"))
 
-    # The last k rows of every bucket, in traversal order.
-    tails = (
-        data.where(F.col("_wl_rn") > F.col("_wl_cnt") - k)
-        .groupBy(*keys, b)
-        .agg(F.sort_array(F.collect_list(F.struct(o.alias("o"), vals.alias("v"))), asc=forward)
-             .alias("_wl_tail"))
-    )
-    # Each bucket holds at least one row, so the k preceding buckets supply
-    # every row a bucket's first k rows can reach.
-    w_b = Window.partitionBy(*keys).orderBy(F.col(b).asc() if forward else F.col(b).desc()).rowsBetween(-k, -1)
-    carry = tails.select(*keys, b, F.flatten(F.collect_list("_wl_tail").over(w_b)).alias("_wl_prev"))
+    def picked(k: int):
+        if k > 0:
+            inside, rows, at = place > k, F.col("_wl_before"), F.size("_wl_before") - k + place
+        else:
+            inside, rows, at = place - k <= count, F.col("_wl_after"), (place - k - count).cast("int")
+        return F.when(inside, F.col(f"_wl_in{k}")).otherwise(F.when(at >= 1, F.try_element_at(rows, at)["v"]))
 
-    joined = data.join(carry, on=[*keys, b], how="left")
-    idx = F.size("_wl_prev") - (F.lit(k) - F.col("_wl_rn"))
-    from_prev = F.when(
-        F.col("_wl_prev").isNotNull() & (idx >= 1), F.try_element_at("_wl_prev", idx)["v"]
-    )
-    picked = F.when(F.col("_wl_rn") > k, F.col("_wl_in")).otherwise(from_prev)
-    out = joined.withColumn("_wl_val", picked)
-    out = out.select(
-        *[c for c in df.columns],
-        *[F.col(f"_wl_val.c{i}").alias(n) for i, n in enumerate(names)],
-    )
-    return out
+    out = data.join(carried, on=[*keys, day], how="left").withColumns({f"_wl_at{k}": picked(k) for k in offsets})
+    return out.select(*df.columns, *[F.col(f"_wl_at{k}.c{i}").alias(n) for k, names in offsets.items() for i, n in enumerate(names)])
 
 
 def trailing_frame_agg(

@@ -51,7 +51,7 @@ def interval_hours(spine: DataFrame, keys=("zone",), time="valid_time_utc",
                    cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hours from each row to the next row of the same key; the last row gets
     ``cfg.last_interval_hours``. A gap stretches the row before it."""
-    nxt = shift_rows(spine, keys, time, [time], -1, names=["_next_time"])
+    nxt = shift_rows(spine, keys, time, [time], {-1: ["_next_time"]})
     return nxt.withColumn(
         "interval_hours",
         F.coalesce(hours_between("_next_time", time), F.lit(cfg.last_interval_hours)),

@@ -14,7 +14,8 @@ from wattlake.plans.oracle_sql import LANDED_CTES, SETTLEMENT_CTES, mart_sql
 from wattlake.plans.settlement import settled_frame
 from wattlake.plans.weather import mart_frame
 from wattlake.operators.point_in_time import forecast_error_mart
-from wattlake.sources.tables import bidding_zones, grid_sites, market_landed, weather_runs
+from wattlake.sources.lake import replaced
+from wattlake.sources.tables import bidding_zones, grid_sites, market_landed, weather_runs, workspace
 
 
 def _spine(spark, root, prices=True):
@@ -239,9 +240,10 @@ def check_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The check job's result table: zone, check, passed, severity, blocking, blocked."""
-    return check_results(spark, root)
+def run_quality_checks(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The check job's result (zone, check, passed, severity, blocking, blocked), as
+    the new content of ``table``, by default a fresh one in the shared workspace."""
+    return replaced(check_results(spark, root), table or workspace(spark, "quality_checks"))
 
 
 def _run_checks_sql():

@@ -10,7 +10,7 @@ from wattlake.operators import features as ft
 from wattlake.operators.mart import wind_spine
 from wattlake.operators.point_in_time import forecast_error_mart
 from wattlake.plans.oracle_sql import SETTLEMENT_CTES, mart_sql
-from wattlake.sources.tables import bidding_zones, bounded_broadcast, grid_sites, market_landed, weather_runs
+from wattlake.sources.tables import bidding_zones, bounded_broadcast, cut_lineage, grid_sites, market_landed, weather_runs
 
 
 def power_curve_features(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,8 @@ def feature_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CO
     mart = forecast_error_mart(market_landed(spark, root), weather_runs(spark, root),
                                grid_sites(spark, root), bidding_zones(spark, root), horizon, cfg,
                                lags_hours=lags)
-    df = ft.physics_features(mart, cfg)
+    # neighbours read their input twice: once for the rows, once for the edges of days
+    df = ft.physics_features(cut_lineage(mart, "feature_mart"), cfg)
     df = ft.calendar_features(df)
     df = ft.outturn_features(df, cfg, horizon)
     return ft.neighbour_features(df, cfg)

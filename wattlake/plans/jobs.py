@@ -10,24 +10,9 @@ from wattlake.config import DEFAULT_CONFIG, MarketConfig
 from wattlake.operators.settlement import SETTLEMENT_COLUMNS, imbalance_settlement, interval_hours, settlement_summary
 from wattlake.plans.backtest import CANDIDATE_COLUMNS, backtest_frame, model_frame, predict_candidate
 from wattlake.plans.checks import check_results
-from wattlake.plans.weather import mart_frame
+from wattlake.plans.weather import publish_mart
 from wattlake.sources.lake import replace_table
-from wattlake.sources.tables import market_landed, workspace
-
-
-class MissingInput(ValueError):
-    """A zone lacks forecast or actual rows, so no mart can be built for it."""
-
-
-def require_inputs(landed: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> None:
-    """Fail if a zone has landed forecasts without actuals or the other way
-    round; a zone with neither is out of scope. One row per such zone is
-    collected, never fact rows."""
-    sides = landed.where(F.col("variable") == cfg.technology).groupBy("zone").agg(
-        F.count_if(F.col("dataset") == "forecast").alias("f"), F.count_if(F.col("dataset") == "actual").alias("a"))
-    bad = sides.where((F.col("f") == 0) != (F.col("a") == 0)).select("zone").collect()
-    if bad:
-        raise MissingInput(f"zones without forecast or actual rows: {sorted(r.zone for r in bad)}")
+from wattlake.sources.tables import workspace
 
 
 def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
@@ -43,8 +28,7 @@ def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
     or settlement rows; check results are reported, never fatal.
     """
     base = (table_root or workspace(spark, "marts")).rstrip("/")
-    require_inputs(market_landed(spark, root), cfg)
-    mart_path = replace_table(mart_frame(spark, root, cfg.horizon, cfg), f"{base}/forecast_error")
+    mart = publish_mart(spark, root, cfg.horizon, f"{base}/forecast_error", cfg)
 
     checks_path = replace_table(check_results(spark, root), f"{base}/quality_checks")
     blocked = spark.read.parquet(checks_path).where(F.col("blocked")).select("zone").distinct()
@@ -56,7 +40,7 @@ def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
     settled = imbalance_settlement(interval_hours(cand, cfg=cfg)).select(*SETTLEMENT_COLUMNS)
     settled_path = replace_table(settled, f"{base}/imbalance_settlement")
     summary = settlement_summary(spark.read.parquet(settled_path), cfg=cfg)
-    counts = spark.read.parquet(mart_path).groupBy("zone").agg(
+    counts = mart.groupBy("zone").agg(
         F.count(F.lit(1)).alias("mart_rows"))
     predicted = cand.groupBy("zone").agg(F.count("candidate_mw").alias("predicted_rows"))
     status = spark.read.parquet(checks_path).groupBy("zone").agg(

@@ -145,7 +145,7 @@ def infer_resolution(spark: SparkSession, root: str) -> DataFrame:
     """
     keys = ["zone", "dataset", "variable"]
     lr = rv.latest_revision(market_landed(spark, root)).select(*keys, "valid_time_utc")
-    prev = shift_rows(lr, keys, "valid_time_utc", ["valid_time_utc"], 1, names=["_prev"])
+    prev = shift_rows(lr, keys, "valid_time_utc", ["valid_time_utc"], {1: ["_prev"]})
     gaps = prev.select(*keys, (hours_between("valid_time_utc", "_prev") * 60.0).alias("gap"))
     counts = lr.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_intervals"))
     med = median_from_frequencies(gaps.where(F.col("gap").isNotNull()), keys, "gap", "resolution_min")

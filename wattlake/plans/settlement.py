@@ -23,7 +23,8 @@ from wattlake.operators.settlement import (
     settlement_summary as summarise,
 )
 from wattlake.plans.oracle_sql import SETTLEMENT_CTES
-from wattlake.sources.tables import bidding_zones, cut_lineage, market_landed
+from wattlake.sources.lake import replaced
+from wattlake.sources.tables import bidding_zones, cut_lineage, market_landed, workspace
 
 
 def settled_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -31,9 +32,11 @@ def settled_frame(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT_CO
     return settle_both(frame)
 
 
-def imbalance_settlement(spark: SparkSession, root: str) -> DataFrame:
-    """TSO schedule and the stand-in candidate settled per zone and interval."""
-    return settled_frame(spark, root).select(*SETTLEMENT_COLUMNS)
+def imbalance_settlement(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """TSO schedule and the stand-in candidate settled per zone and interval, as
+    the new content of ``table``, by default a fresh one in the shared workspace."""
+    settled = settled_frame(spark, root).select(*SETTLEMENT_COLUMNS)
+    return replaced(settled, table or workspace(spark, "imbalance_settlement"))
 
 
 IMBALANCE_SETTLEMENT_SQL = "WITH " + SETTLEMENT_CTES + """

@@ -31,29 +31,60 @@ def read_lake(spark: SparkSession, path: str, columns=None) -> DataFrame | None:
     return df.select(*columns) if columns else df
 
 
+def touched_days(df: DataFrame) -> set[tuple[str | None, str | None]]:
+    """The zones and delivery days of ``df``: one short pair each, as text."""
+    return {tuple(r) for r in df.select(*[F.col(c).cast("string") for c in PARTITIONS]).distinct().collect()}
+
+
+def read_partitions(spark: SparkSession, path: str, days: set[tuple[str | None, str | None]], columns=None) -> DataFrame | None:
+    """The lake's rows of some zones and delivery days, or None if it has none.
+    Only the folders of these days are listed and read, however many there are."""
+    if not _exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    name = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    wanted: dict[str, set[str]] = {}
+    for zone, day in days:
+        wanted.setdefault(name("zone", zone), set()).add(name("delivery_date", day))
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for zone, names in wanted.items():
+        folder = jvm.org.apache.hadoop.fs.Path(path, zone)
+        if fs.exists(folder):
+            found += [f"{path}/{zone}/{day}" for day in sorted(names & {x.getPath().getName() for x in fs.listStatus(folder)})]
+    if not found:
+        return None
+    df = spark.read.option("basePath", path).parquet(*found)
+    df = df.withColumns({c: F.col(c).cast("string") for c in PARTITIONS})
+    return df.select(*columns) if columns else df
+
+
 MARKET_KEY = ("dataset", "variable", "valid_time_utc", "retrieved_at_utc")
 WEATHER_KEY = ("site", "model", "variable", "valid_time_utc", "retrieved_at_utc")
 
 
-def append_landed(df: DataFrame, path: str, row_key=MARKET_KEY) -> None:
-    """Append rows not yet landed, partitioned by zone and delivery day.
+def append_landed(df: DataFrame, path: str, row_key=MARKET_KEY) -> set[tuple[str | None, str | None]]:
+    """Append rows not yet landed, partitioned by zone and delivery day, and
+    return the zones and days that ``df`` has rows for.
 
     A row is known by its partition and ``row_key``. So a rerun adds nothing,
     while chunks of one retrieval that arrive apart all land, and a replay
-    after an interrupted write adds just what was missing. The anti-join
-    includes the partition columns, so only days the batch touches are read.
-    The rebalance hint lets adaptive execution split a hot zone-day across
-    tasks and merge small ones before writing.
+    after an interrupted write adds just what was missing. Only the days that
+    the batch touches are read. The rebalance hint lets adaptive execution split
+    a hot zone-day across tasks and merge small ones before writing.
     """
     spark = df.sparkSession
     keys = [*PARTITIONS, *row_key]
-    new = df.withColumn("delivery_date", F.col("delivery_date").cast("string"))
-    existing = read_lake(spark, path, keys)
-    if existing is not None:
-        existing = existing.withColumn("delivery_date", F.col("delivery_date").cast("string"))
-        touched = new.select(*PARTITIONS).distinct()
-        new = new.join(existing.join(touched, list(PARTITIONS), "left_semi"), on=keys, how="left_anti")
-    new.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    rows = df.withColumn("delivery_date", F.col("delivery_date").cast("string")).persist()
+    try:
+        days = touched_days(rows)
+        if days:
+            existing = read_partitions(spark, path, days, keys)
+            new = rows if existing is None else rows.join(existing, on=keys, how="left_anti")
+            new.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+        return days
+    finally:
+        rows.unpersist()
 
 
 def replace_table(df: DataFrame, path: str) -> str:
@@ -70,6 +101,11 @@ def replace_table(df: DataFrame, path: str) -> str:
     return version
 
 
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as the new content of the table at ``path``, see ``replace_table``."""
+    return df.sparkSession.read.schema(df.schema).parquet(replace_table(df, path))
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a table written by ``replace_table``."""
     jvm = spark.sparkContext._jvm

@@ -5,22 +5,20 @@ stream processes only files it has not committed, and its checkpoint (in a
 shared folder) survives a stop and restart. Sinks are ``foreachBatch``
 functions that reuse the batch operators:
 
-* market extracts land append-only, with retrieval stamps taken from the
-  extract log, so a replayed batch is recognised and adds nothing;
+* market extracts land append-only, once all chunks of a request are there
+  (``wattlake.streaming.requests``), with retrieval stamps taken from the extract
+  log, so a replayed batch is recognised and adds nothing;
 * the latest-revision table is maintained by merging each batch with the
   delivery days it touches and writing only those partitions anew, as new
   versions that readers prefer (no watermark: a restatement may arrive
   arbitrarily late; nothing is deleted);
 * weather responses land one legal, freshest value per payload.
-
-Chunks of one extract request may arrive in different files: all their rows
-land. Where such chunks overlap, the value that landed first stays, so files
-that hold a whole request are better when overlaps matter.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
 from wattlake.operators.revisions import latest_revision
-from wattlake.sources.extracts import land_rows
 from wattlake.sources.lake import PARTITIONS, WEATHER_KEY, append_landed, read_lake
 from wattlake.sources.payloads import decode_weather, failed_payloads, land_weather_rows
+from wattlake.streaming.requests import land_requests
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int) -> DataFrame:
@@ -49,15 +47,21 @@ def _start(stream: DataFrame, sink, checkpoint: str, name: str, available_now: b
     return w.start()
 
 
-def market_extract_stream(spark: SparkSession, source_dir: str, extract_log: DataFrame, zones: DataFrame,
-                          lake: str, checkpoint: str, schema, max_files_per_trigger: int = 1,
-                          available_now: bool = True, processing_time: str | None = None,
+def market_extract_stream(spark: SparkSession, source_dir: str, extract_log: DataFrame | Callable[[], DataFrame],
+                          zones: DataFrame, lake: str, checkpoint: str, schema, max_files_per_trigger: int = 1,
+                          available_now: bool = True, processing_time: str | None = None, waiting: str | None = None,
                           cfg: MarketConfig = DEFAULT_CONFIG) -> StreamingQuery:
-    """Land extract files as they arrive into the append-only lake."""
+    """Land extract files as they arrive into the append-only lake.
+
+    A chunk arrives in one file and is in the log by then; pass a function that
+    reads the log if it grows while the stream runs. Chunks whose request is not
+    complete wait in the folder ``waiting``, by default beside the lake.
+    """
+    waiting = waiting or f"{lake.rstrip('/')}_waiting"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = land_rows(batch, extract_log, zones, cfg).drop("request_id")
-        append_landed(rows, lake)
+        log = extract_log() if callable(extract_log) else extract_log
+        land_requests(batch, log, zones, lake, waiting, cfg)
 
     stream = _file_stream(spark, source_dir, schema, max_files_per_trigger)
     return _start(stream, sink, checkpoint, f"market_extracts_{uuid.uuid4().hex[:8]}",
@@ -67,35 +71,45 @@ def market_extract_stream(spark: SparkSession, source_dir: str, extract_log: Dat
 LATEST_COLUMNS = ["zone", "dataset", "variable", "valid_time_utc", "value", "retrieved_at_utc", "delivery_date"]
 
 
-def _current_versions(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest finished version of every (zone, delivery day)."""
-    commits = read_lake(spark, f"{target}/commits")
-    return None if commits is None else commits.groupBy(*PARTITIONS).agg(F.max("version").alias("version"))
-
-
 def read_latest_table(spark: SparkSession, target: str, days: DataFrame | None = None) -> DataFrame | None:
     """The maintained latest-revision table, or its part for ``days`` (zone,
-    delivery_date). Versions whose write did not finish are never read."""
-    versions = _current_versions(spark, target)
-    if versions is None:
+    delivery_date). Only versions that are current for one of these days are
+    listed; those whose write did not finish are never read."""
+    commits = read_lake(spark, f"{target}/commits")
+    if commits is None:
         return None
     if days is not None:
-        versions = versions.join(days, list(PARTITIONS), "left_semi")
-    rows = read_lake(spark, f"{target}/rows")
-    rows = rows.withColumns({c: F.col(c).cast("string") for c in ("delivery_date", "version")})
-    return rows.join(versions, [*PARTITIONS, "version"], "left_semi").select(*LATEST_COLUMNS)
+        commits = commits.join(days, list(PARTITIONS), "left_semi")
+    current = commits.groupBy(*PARTITIONS).agg(F.max("version").alias("version"))
+    # one name per batch that is still current somewhere
+    versions = [r.version for r in current.select("version").distinct().collect()]
+    if not versions:
+        return None
+    rows = spark.read.option("basePath", f"{target}/rows").parquet(*[f"{target}/rows/version={v}" for v in versions])
+    rows = rows.withColumns({c: F.col(c).cast("string") for c in (*PARTITIONS, "version")})
+    return rows.join(current, [*PARTITIONS, "version"], "left_semi").select(*LATEST_COLUMNS)
+
+
+def _next_version(spark: SparkSession, target: str) -> str:
+    """Versions are numbered by the table itself, so a stream that starts anew
+    with another checkpoint goes on where the last one ended. The suffix keeps the
+    rows of an interrupted write apart from those of its repetition."""
+    commits = read_lake(spark, f"{target}/commits")
+    last = None if commits is None else commits.agg(F.max("version")).first()[0]
+    return f"{int(last.split('-')[0]) + 1 if last else 0:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def merge_latest(batch: DataFrame, target: str, version: str) -> None:
+def merge_latest(batch: DataFrame, target: str) -> None:
     """Merge one batch of landed rows into the latest-revision table.
 
     The (zone, delivery day) partitions that the batch touches are written anew
-    as ``version``, beside the old ones. They count once their names are in the
-    table of commits, which is written last; nothing is deleted.
+    as the next version, beside the old ones. They count once their names are in
+    the table of commits, which is written last; nothing is deleted.
     """
     if batch.isEmpty():
         return
     spark = batch.sparkSession
+    version = _next_version(spark, target)
     rows = batch.select(*LATEST_COLUMNS[:-1], F.col("delivery_date").cast("string").alias("delivery_date"))
     touched = rows.select(*PARTITIONS).distinct()
     current = read_latest_table(spark, target, touched)
@@ -104,8 +118,8 @@ def merge_latest(batch: DataFrame, target: str, version: str) -> None:
     merged = latest_revision(rows, carry=("delivery_date",)).select(*LATEST_COLUMNS)
     (merged.withColumn("version", F.lit(version))
         .hint("rebalance", *PARTITIONS)
-        .write.mode("append").partitionBy(*PARTITIONS, "version").parquet(f"{target}/rows"))
-    touched.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{target}/commits")
+        .write.mode("append").partitionBy("version", *PARTITIONS).parquet(f"{target}/rows"))
+    touched.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{target}/commits")
 
 
 def latest_revision_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, schema,
@@ -115,8 +129,7 @@ def latest_revision_stream(spark: SparkSession, source_dir: str, target: str, ch
     Read the result with ``read_latest_table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # batch ids grow across restarts; the suffix keeps a replayed batch distinct
-        merge_latest(batch, target, f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        merge_latest(batch, target)
 
     stream = _file_stream(spark, source_dir, schema, max_files_per_trigger)
     return _start(stream, sink, checkpoint, f"latest_revision_{uuid.uuid4().hex[:8]}",
