@@ -119,11 +119,11 @@ def test_fallback_and_coverage_rules(spark, tmp_path):
 
 
 def test_mart_needs_both_sides_of_a_zone(spark):
-    from wattlake.plans.jobs import MissingInput, require_inputs
+    from wattlake.plans.weather import MissingInput, require_inputs
 
     rows = [("A", "forecast"), ("A", "actual"), ("B", "imbalance"), ("C", "actual")]
     landed = spark.createDataFrame([(z, d, "Long" if d == "imbalance" else "Wind Offshore") for z, d in rows],
                                    "zone string, dataset string, variable string")
-    require_inputs(landed.where("zone <> 'C'"))
+    require_inputs(landed.where("zone <> 'C'"), spark.range(1))
     with pytest.raises(MissingInput, match="C"):
-        require_inputs(landed)
+        require_inputs(landed, spark.range(1))
