@@ -3,6 +3,8 @@ extract coverage, per zone."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -351,6 +353,38 @@ FROM n WHERE lost_mw IS NOT NULL GROUP BY ALL
 """
 
 
+# Period of the hourly outage report; the end is not included.
+OUTAGES_FROM = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+OUTAGES_UNTIL = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def unavailable_capacity(spark: SparkSession, root: str, first: dt.datetime = OUTAGES_FROM,
+                         end: dt.datetime = OUTAGES_UNTIL) -> DataFrame:
+    """Generation capacity out of service per zone and hour, how much of it is
+    unplanned, and the day-ahead price of that hour where there is one."""
+    hours = ex.unavailable_capacity(_notices(spark, root), first, end)
+    prices = _da_prices(spark, root).select("zone", F.col("valid_time_utc").alias("hour_utc"), F.col("price").alias("price_day_ahead"))
+    return hours.join(prices, ["zone", "hour_utc"], "left").select(
+        "zone", "hour_utc", "units", "unavailable_mw", "unplanned_mw", "price_day_ahead")
+
+
+UNAVAILABLE_CAPACITY_SQL = NOTICES_CTES + """, """ + LANDED_CTES + """,
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-31 23:00', INTERVAL 1 HOUR)) AS hour_utc),
+u AS (
+  SELECT n.zone, h.hour_utc, n.unit_name, max(lost_mw) AS mw,
+         max(lost_mw) FILTER (WHERE businesstype IN ('A54', 'Unplanned outage')) AS unplanned_mw
+  FROM n JOIN hours h ON timezone('UTC', n.start_utc) <= h.hour_utc AND (n.end_utc IS NULL OR h.hour_utc < timezone('UTC', n.end_utc))
+  WHERE lost_mw > 0 GROUP BY ALL
+),
+z AS (
+  SELECT zone, hour_utc, count(*) AS units, sum(mw) AS unavailable_mw, coalesce(sum(unplanned_mw), 0.0) AS unplanned_mw
+  FROM u GROUP BY ALL
+)
+SELECT z.*, lr.value AS price_day_ahead
+FROM z LEFT JOIN lr ON lr.zone = z.zone AND lr.valid_time_utc = z.hour_utc AND lr.dataset = 'day_ahead' AND lr.variable = 'day_ahead_price'
+"""
+
+
 def coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Dataset by zone extract availability and the share of datasets with data per zone."""
     log = read_table(spark, root, "extract_log").select("zone", "dataset", "status")

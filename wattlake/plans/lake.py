@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from wattlake.config import DEFAULT_CONFIG
 from wattlake.functions.market_time import day_ahead_deadline, hours_between, local_midnight_utc, zone_tz
 from wattlake.operators import revisions as rv
+from wattlake.operators.history import value_history
 from wattlake.operators.mart import price_series
 from wattlake.operators.revisions import Series, market_panel
 from wattlake.operators.series import shift_rows
 from wattlake.plans.oracle_sql import LANDED_CTES
-from wattlake.sources.tables import bidding_zones, market_landed
+from wattlake.sources.history import read_history, record_retrievals
+from wattlake.sources.tables import bidding_zones, market_landed, workspace
 
 # Point in time of the as-of view.
 AS_OF_UTC = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -62,6 +64,42 @@ QUALIFY row_number() OVER (PARTITION BY zone, dataset, variable, valid_time_utc
 """
 
 
+def market_value_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The lake's values with the span of time in which each was the known one,
+    so that any past state is a filter (``operators.history.known_at``).
+
+    The lake's retrievals are taken into the history at ``table``, by default a
+    fresh one in the shared workspace. Those that it has already change nothing.
+    """
+    table = table or workspace(spark, "market_value_history")
+    landed = market_landed(spark, root)
+    record_retrievals(landed, table)
+    history = read_history(spark, table)
+    history = value_history(landed) if history is None else history  # a lake without rows
+    return history.withColumn("retrievals", F.size("retrieved").cast("long")).drop("retrieved")
+
+
+# Runs of equal values by the difference of two row numbers.
+MARKET_VALUE_HISTORY_SQL = "WITH " + LANDED_CTES + """,
+r AS (
+  SELECT zone, dataset, variable, valid_time_utc, retrieved_at_utc, max(value) AS value FROM ml GROUP BY ALL
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY zone, dataset, variable, valid_time_utc ORDER BY retrieved_at_utc)
+          - row_number() OVER (PARTITION BY zone, dataset, variable, valid_time_utc, value ORDER BY retrieved_at_utc) AS run
+  FROM r
+),
+spans AS (
+  SELECT zone, dataset, variable, valid_time_utc, value, run, min(retrieved_at_utc) AS known_from, count(*) AS retrievals
+  FROM runs GROUP BY ALL
+)
+SELECT zone, dataset, variable, valid_time_utc, value, known_from,
+       lead(known_from) OVER (PARTITION BY zone, dataset, variable, valid_time_utc ORDER BY known_from) AS known_until,
+       retrievals
+FROM spans
+"""
+
+
 def price_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Latest long and short imbalance prices side by side."""
     p = market_panel(market_landed(spark, root), [

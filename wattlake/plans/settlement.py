@@ -50,8 +50,11 @@ FROM settled
 
 def daily_tso_cost(spark: SparkSession, root: str) -> DataFrame:
     """What the TSO's forecast error cost per zone and delivery day."""
-    s = settled_frame(spark, root)
-    return s.groupBy("zone", "delivery_date").agg(
+    return daily_cost(settled_frame(spark, root))
+
+
+def daily_cost(settled: DataFrame) -> DataFrame:
+    return settled.groupBy("zone", "delivery_date").agg(
         F.count(F.lit(1)).alias("intervals"),
         F.count("tso_cost_eur").alias("priced"),
         F.coalesce(F.sum("tso_imbalance_mwh"), F.lit(0.0)).alias("imbalance_mwh"),

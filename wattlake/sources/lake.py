@@ -120,3 +120,14 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no complete version under {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 
+
+def next_version(spark: SparkSession, target: str) -> str:
+    """The next version of a table that lists its versions in ``commits``.
+
+    The table itself numbers them, so a stream that starts anew with another
+    checkpoint goes on where the last one ended. The suffix keeps the rows of an
+    interrupted write apart from those of its repetition.
+    """
+    commits = read_lake(spark, f"{target}/commits")
+    last = None if commits is None else commits.agg(F.max("version")).first()[0]
+    return f"{int(last.split('-')[0]) + 1 if last else 0:012d}-{uuid.uuid4().hex[:8]}"

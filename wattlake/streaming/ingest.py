@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
 from wattlake.operators.revisions import latest_revision
-from wattlake.sources.lake import PARTITIONS, WEATHER_KEY, append_landed, read_lake
+from wattlake.sources.lake import PARTITIONS, WEATHER_KEY, append_landed, next_version, read_lake
 from wattlake.sources.payloads import decode_weather, failed_payloads, land_weather_rows
 from wattlake.streaming.requests import land_requests
 
@@ -90,15 +90,6 @@ def read_latest_table(spark: SparkSession, target: str, days: DataFrame | None =
     return rows.join(current, [*PARTITIONS, "version"], "left_semi").select(*LATEST_COLUMNS)
 
 
-def _next_version(spark: SparkSession, target: str) -> str:
-    """Versions are numbered by the table itself, so a stream that starts anew
-    with another checkpoint goes on where the last one ended. The suffix keeps the
-    rows of an interrupted write apart from those of its repetition."""
-    commits = read_lake(spark, f"{target}/commits")
-    last = None if commits is None else commits.agg(F.max("version")).first()[0]
-    return f"{int(last.split('-')[0]) + 1 if last else 0:012d}-{uuid.uuid4().hex[:8]}"
-
-
 def merge_latest(batch: DataFrame, target: str) -> None:
     """Merge one batch of landed rows into the latest-revision table.
 
@@ -109,7 +100,7 @@ def merge_latest(batch: DataFrame, target: str) -> None:
     if batch.isEmpty():
         return
     spark = batch.sparkSession
-    version = _next_version(spark, target)
+    version = next_version(spark, target)
     rows = batch.select(*LATEST_COLUMNS[:-1], F.col("delivery_date").cast("string").alias("delivery_date"))
     touched = rows.select(*PARTITIONS).distinct()
     current = read_latest_table(spark, target, touched)
