@@ -6,7 +6,7 @@ import pytest
 
 from datasets import data_root
 from wattlake.config import DEFAULT_CONFIG
-from wattlake.plans import backtest, jobs
+from wattlake.plans import backtest, jobs, publish
 from wattlake.sources.lake import read_current
 
 CFG = DEFAULT_CONFIG.with_(retrain_days=120, boosting_rounds=40)
@@ -48,3 +48,17 @@ def test_costs_of_objectives_add_up(spark, year):
         assert r.cost_eur == pytest.approx(r.bias_term_eur + r.covariance_term_eur, rel=1e-6, abs=1e-3)
         assert r.schedule != "perfect" or (r.mae, r.cost_eur) == (0, 0)
         assert r.schedule != "tso" or r.saving_vs_tso_eur == 0
+
+
+def test_published_reports_agree(spark, year, tmp_path):
+    kpi = publish.publish_reports(spark, year, str(tmp_path), CFG.with_(objective="euros")).collect()
+    tables = {name: read_current(spark, str(tmp_path / name)).toPandas() for name in (
+        "ledger", "coverage", "kpi", "daily", "by_hour", "by_month", "worst_intervals")}
+    assert len(kpi) == len(tables["kpi"]) == 2 * tables["ledger"]["zone"].nunique() > 0
+    for r in kpi:
+        of_zone = {name: t[t["zone"] == r.zone] for name, t in tables.items()}
+        assert r.intervals == len(of_zone["ledger"]) > 1000 and r.well_posed is not None
+        assert r.baseline != "tso" or r.model_mae < r.base_mae
+        for name in ("daily", "by_hour", "by_month"):
+            assert 1000 * of_zone[name]["model_k"].sum() == pytest.approx(r.model_cost_eur)
+        assert len(of_zone["worst_intervals"]) == 20 and len(of_zone["coverage"]) == 1

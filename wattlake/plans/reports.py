@@ -56,8 +56,11 @@ REPORT_LEDGER_SQL = "WITH " + LEDGER_CTES + "SELECT * FROM ledger"
 
 def report_coverage(spark: SparkSession, root: str) -> DataFrame:
     """First and last day, scored intervals, days and mean spread per zone."""
-    rows = rp.ledger_rows(settled_frame(spark, root))
-    return rows.groupBy("zone").agg(
+    return coverage(settled_frame(spark, root))
+
+
+def coverage(settled: DataFrame) -> DataFrame:
+    return rp.ledger_rows(settled).groupBy("zone").agg(
         F.to_date(F.min("valid_time_utc")).alias("first_day"),
         F.to_date(F.max("valid_time_utc")).alias("last_day"),
         F.count(F.lit(1)).alias("intervals"),
