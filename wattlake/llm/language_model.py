@@ -2,10 +2,14 @@
 
 A token is a word or the end of a text. The next token has a maximum-likelihood
 estimate given the one before it, one on its own and a uniform one, mixed with
-weights that depend on how often the context was seen. Every pair of
-neighbouring tokens is counted, so the tables grow with the corpus and stay
-distributed. The weights are learned by expectation-maximisation on counts held
-out of the estimates, of which only a histogram is collected.
+weights that depend on how often the context was seen. The weights are learned
+by expectation-maximisation on counts held out of the estimates, of which only a
+histogram is collected.
+
+Every word and every pair of neighbouring tokens is counted, and most pairs are
+rare. So texts are dealt into slices. A slice asks for the counts of its different
+words and pairs, packed by hash into one row per bucket; a bucket sums what all
+slices ask for and answers in the same order, so that keys travel only once.
 """
 
 from __future__ import annotations
@@ -15,18 +19,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm.corpus import keyed_rows, read_corpus_table, stored, text_or_empty
 
-# Pairs looked up without a shuffle: the most frequent ones, which would
-# otherwise gather in a few tasks.
-FREQUENT_PAIRS = 200_000
-# Characters whose tokens are held in memory at a time.
+# Characters of a slice, whose tokens are held in memory at a time; a longer text is a slice of its own.
 SLICE_CHARS = 4_000_000
+# Characters of all texts per bucket of words and pairs: the number of buckets grows with the corpus.
+BUCKET_CHARS = 24_000_000
 EM_STEPS = 30
+# What a text is for: scored only, counted, or counted and held out to tune the weights.
+SCORED, COUNTED, TUNING = 0, 1, 2
 
 
 class WordHashes(dict):
@@ -41,38 +49,99 @@ class WordHashes(dict):
         return value
 
 
-def slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows with the hashes of their texts' tokens: the position of each token's
-    row, the token before it and the token. Words are lower-cased and the empty
-    string ends a text; the end also stands before the first word."""
-    hashes = WordHashes()
-    for batch in batches:
-        for _, rows in batch.groupby(batch["text"].str.len().cumsum() // SLICE_CHARS):
-            # of bytes, lower and split only know ASCII letters and white space
-            tokens = [t.encode().lower().split() + [b""] for t in rows["text"]]
-            lengths = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
-            words = np.fromiter(map(hashes.__getitem__, itertools.chain.from_iterable(tokens)), dtype=np.uint64, count=lengths.sum())
-            words = words.view(np.int64)
-            yield rows, np.repeat(np.arange(len(rows)), lengths), np.roll(words, 1), words
-
-
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """Every pair of neighbouring tokens of ``docs`` (text, training, tuning) with
-    its number in all texts, in training texts and in those that tune the weights."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, at, before, word in slices(batches):
-            _, first, pair = np.unique((before << 1) ^ word, return_index=True, return_inverse=True)
-            training = rows["training"].to_numpy(dtype=bool)
-            tuning = training & rows["tuning"].to_numpy(dtype=bool)
-            number = lambda chosen: np.bincount(pair[chosen[at]], minlength=len(first))
-            yield pd.DataFrame({"before": before[first], "word": word[first], "all": np.bincount(pair, minlength=len(first)),
-                                "c": number(training), "tuned": number(tuning)})
-
-    flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("training", "tuning")]
-    return (docs.select(text_or_empty().alias("text"), *flags)
-            .mapInPandas(count, "before long, word long, all long, c long, tuned long")
-            .groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in ("all", "c", "tuned")]))
+HASHES = WordHashes()  # shared by the slices that a Python worker meets
+
+
+def with_slices(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` (row, role, text, ...) with ``chars`` and ``slice``, a number that
+    neighbouring rows of one role share."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chars = pc.utf8_length(batch["text"]).cast(pa.int64())
+            rows = pd.DataFrame({"row": batch["row"].to_numpy(), "role": batch["role"].to_numpy(), "chars": chars.to_numpy()})
+            part = rows.groupby("role")["chars"].cumsum() // SLICE_CHARS
+            numbers = rows.groupby(["role", part.rename("part")])["row"].transform("min")
+            yield pa.RecordBatch.from_arrays([*batch.columns, chars, pa.array(numbers, pa.int64())],
+                                             names=[*batch.schema.names, "chars", "slice"])
+
+    return docs.mapInArrow(deal, docs.withColumns({"chars": F.lit(0).cast("long"), "slice": F.lit(0).cast("long")}).schema)
+
+
+def tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position of each token's text, the token's hash and the hash of its pair
+    with the one before. Words are lower-cased and the empty string ends a text;
+    the end also stands before the first word."""
+    # of bytes, lower and split only know ASCII letters and white space
+    found = [t.encode().lower().split() + [b""] for t in texts.to_pylist()]
+    lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    words = np.fromiter(map(HASHES.__getitem__, itertools.chain.from_iterable(found)), dtype=np.uint64, count=lengths.sum())
+    return np.repeat(np.arange(len(found)), lengths), words, (np.roll(words, 1) << np.uint64(1)) ^ words
+
+
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values, dtype=np.int64).tobytes(), 1)
+
+
+def unpacked(value: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(value), dtype=np.int64)
+
+
+def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys`` by bucket, and where each bucket starts and ends in it."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    return np.argsort(bucket, kind="stable"), np.r_[0, np.cumsum(np.bincount(bucket, minlength=buckets))]
+
+
+def count_keys(texts: DataFrame, buckets: int) -> DataFrame:
+    """Per slice and bucket the counts of the slice's different words and pairs in all
+    training texts and in those that tune the weights, by bucket and key. One row of each
+    bucket also has its number of different training words and of training and tuning tokens."""
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        _, *kinds = tokens(table["text"])
+        asked: dict[str, list] = {"bucket": list(range(buckets))}
+        for name, found in zip(("words", "pairs"), kinds):
+            keys, n = np.unique(found, return_counts=True)
+            order, ends = by_bucket(keys, buckets)
+            for column, values in ((name, keys.view(np.int64)), (f"{name}_n", n)):
+                asked[column] = [packed(values[order[a:b]]) for a, b in itertools.pairwise(ends)]
+        return pa.table({"slice": [key[0].as_py()] * buckets, "role": [table["role"][0].as_py()] * buckets} | asked).cast(
+            pa.schema([("slice", pa.int64()), ("role", pa.int32()), ("bucket", pa.int32()),
+                       *[(c, pa.binary()) for c in ("words", "words_n", "pairs", "pairs_n")]]))
+
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame({"slice": asked["slice"], "bucket": asked["bucket"], "vocabulary": 0, "counted": 0, "tuning": 0})
+        for name in ("words", "pairs"):
+            keys = [unpacked(x) for x in asked[name]]
+            ends = np.cumsum([len(k) for k in keys])
+            n, role = np.concatenate([unpacked(x) for x in asked[f"{name}_n"]]), np.repeat(asked["role"].to_numpy(), np.diff(ends, prepend=0))
+            different, place = np.unique(np.concatenate(keys), return_inverse=True)
+            counts = [np.bincount(place, weights=n * (role >= least), minlength=len(different)).astype(np.int64) for least in (COUNTED, TUNING)]
+            if name == "words":
+                out.loc[out.index[0], ["vocabulary", "counted", "tuning"]] = [(counts[0] > 0).sum(), counts[0].sum(), counts[1].sum()]
+            out[name] = [packed(np.concatenate([c[p] for c in counts])) for p in np.split(place, ends[:-1])]
+        return out
+
+    return (texts.select("slice", "role", "text").groupBy("slice")
+            .applyInArrow(ask, "slice long, role int, bucket int, words binary, words_n binary, pairs binary, pairs_n binary")
+            .groupBy("bucket").applyInPandas(answer, "slice long, bucket int, vocabulary long, counted long, tuning long, words binary, pairs binary"))
+
+
+def token_counts(table: pa.Table, answers: pa.Table, buckets: int) -> tuple[np.ndarray, ...]:
+    """Each token's text and the training and tuning counts of its pair, of itself and of
+    the token before it."""
+    at, *kinds = tokens(table["text"])
+    answers = answers.sort_by("bucket")
+    counts = []
+    for name, found in zip(("words", "pairs"), kinds):
+        keys, place = np.unique(found, return_inverse=True)
+        order, _ = by_bucket(keys, buckets)
+        of_key = np.empty((2, len(keys)), dtype=np.int64)
+        of_key[:, order] = np.concatenate([unpacked(x).reshape(2, -1) for x in answers[name].to_pylist()], axis=1)
+        counts.append(of_key[:, place])
+    words, pairs = counts
+    return at, pairs, words, np.roll(words, 1, axis=1)
 
 
 def mixture_weights(parts: np.ndarray, group: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -88,88 +157,67 @@ def mixture_weights(parts: np.ndarray, group: np.ndarray, counts: np.ndarray) ->
     return weights
 
 
-def _bucket(context: Column) -> Column:
+def context_class(context: np.ndarray) -> np.ndarray:
     """Contexts seen about equally often share their weights."""
-    return F.floor(F.log2(context + 1)).cast("int")
-
-
-def fit_weights(pairs: DataFrame, tokens: int, uniform: float) -> np.ndarray:
-    """Weights of the three estimates by bucket of the context. Held-out pairs
-    with nearly equal estimates are one cell of the histogram that is collected."""
-    context = F.col("before_c") - F.col("before_tuned")
-    held_out = pairs.where("tuned > 0").select(
-        "tuned", _bucket(context).alias("bucket"), ((F.col("c") - F.col("tuned")) / F.greatest(context, F.lit(1))).alias("pair"),
-        ((F.col("word_c") - F.col("word_tuned")) / max(1, tokens)).alias("alone"))
-    cell = [F.when(F.col(p) > 0, F.round(4 * F.log2(p))).cast("int").alias(f"{p}_cell") for p in ("pair", "alone")]
-    mean = [(F.sum(F.col(p) * F.col("tuned")) / F.sum("tuned")).alias(p) for p in ("pair", "alone")]
-    cells = held_out.groupBy("bucket", *cell).agg(F.sum("tuned").alias("n"), *mean).toPandas()
-    parts = np.c_[cells[["pair", "alone"]].to_numpy(dtype=float), np.full(len(cells), uniform)]
-    weights = mixture_weights(parts, cells["bucket"].to_numpy(dtype=int), cells["n"].to_numpy(dtype=float))
+    return np.floor(np.log2(context + 1)).astype(np.int64)
+
+
+def fit_weights(texts: DataFrame, answers: DataFrame, buckets: int, n: int, uniform: float) -> np.ndarray:
+    """Weights of the three estimates by class of the context, from estimates without the
+    tuning texts. Tokens with nearly equal estimates are one cell of the histogram
+    that is collected; ``n`` is the number of tokens that the estimates rest on."""
+
+    def histogram(table: pa.Table, counts: pa.Table) -> pa.Table:
+        _, *found = token_counts(table, counts, buckets)
+        pair, word, context = (c[0] - c[1] for c in found)
+        parts = pd.DataFrame({"pair": pair / np.maximum(context, 1), "alone": word / max(1, n)})
+        # a cell below all others is for what was never seen
+        cells = {f"{c}_cell": np.round(4 * np.log2(parts[c].clip(lower=1e-30))).astype(int) for c in ("pair", "alone")}
+        parts = parts.assign(context=context_class(context), n=1, **cells)
+        return pa.Table.from_pandas(parts.groupby(["context", *cells], as_index=False)[["n", "pair", "alone"]].sum(), preserve_index=False)
+
+    schema = "context long, pair_cell long, alone_cell long, n long, pair double, alone double"
+    tuning = texts.where(F.col("role") == TUNING).select("slice", "text")
+    cells = (tuning.groupBy("slice").cogroup(answers.join(tuning.select("slice").distinct(), "slice", "left_semi").groupBy("slice"))
+             .applyInArrow(histogram, schema)
+             .groupBy("context", "pair_cell", "alone_cell").agg(*[F.sum(c).alias(c) for c in ("n", "pair", "alone")]).toPandas())
+    parts = np.c_[cells[["pair", "alone"]].to_numpy(dtype=float) / cells[["n"]].to_numpy(dtype=float), np.full(len(cells), uniform)]
+    weights = mixture_weights(parts, cells["context"].to_numpy(dtype=int), cells["n"].to_numpy(dtype=float))
     weights = weights[np.minimum(np.arange(64), len(weights) - 1)]
     weights[0, 0] = 0  # a context that was never seen says nothing
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def score_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """Each pair's key and number, whether training texts have its word, the
-    word's log10 probability by smoothed frequency (``base``) and the model's
-    (``score``); and the number of training tokens."""
-    words = stored(pairs.groupBy("word").agg(F.sum("c").alias("word_c"), F.sum("tuned").alias("word_tuned")), "language_model")
-    n, v, held_out = (int(x or 0) for x in words.agg(F.sum("word_c"), F.count_if(F.col("word_c") > 0), F.sum("word_tuned")).first())
-    # every token but the end stands before another, and the end before each first word
-    before = words.toDF("before", "before_c", "before_tuned")
-    key = F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("key")
-    pairs = stored(pairs.join(words, "word").join(before, "before").select(
-        key, "all", "c", "tuned", "word_c", "word_tuned", "before_c", "before_tuned"), "language_model")
-    uniform = 1 / (v + 1)  # words that training texts don't have count as one
-    weights = fit_weights(pairs, n - held_out, uniform)
-    pair, alone, even = (F.element_at(F.array(*map(F.lit, w.tolist())), _bucket(F.col("before_c")) + 1) for w in weights.T)
-    p = pair * F.col("c") / F.greatest("before_c", F.lit(1)) + alone * F.col("word_c") / max(1, n) + even * uniform
-    return pairs.select("key", "all", (F.col("word_c") > 0).cast("long").alias("known"),
-                        F.log10((F.col("word_c") + 1) / (n + v + 1)).alias("base"), F.log10(p).alias("score")), n
-
-
 def score_texts(docs: DataFrame, training: Column, tuning: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row: doc_id, ``carry``, n_tokens, n_known, train_tokens,
     base_score and score, the sums of both log10 probabilities over its tokens.
 
     The model learns from rows where ``training`` holds, its weights from those
-    where ``tuning`` holds too. A missing or empty text is its end alone.
+    where ``tuning`` holds too. A missing or empty text is its end alone. Repeated
+    rows and missing or shared ids are rows like any other.
     """
-    docs = docs.withColumns({"training": training, "tuning": tuning})
-    pairs, n = score_pairs(stored(count_pairs(docs), "language_model"))
-    frequent = pairs.orderBy(F.desc("all"), "key").limit(FREQUENT_PAIRS).drop("all").toPandas().sort_values("key")
-    looked_up = docs.sparkSession.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("key", "known", "base", "score")))
-
-    def places(keys: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each pair's key, its place among ``keys`` and whether it is there."""
-        key = (before << 1) ^ word
-        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        return key, place, keys[place] == key
-
-    @F.pandas_udf("n_tokens long, known long, base double, score double")
-    def common(texts: pd.Series) -> pd.DataFrame:
-        keys, *values = looked_up.value
-        parts = []
-        for rows, at, before, word in slices([texts.to_frame("text")]):
-            _, place, found = places(keys, before, word)
-            sums = [np.bincount(at[found], weights=x[place[found]], minlength=len(rows)) for x in values]
-            parts.append(pd.DataFrame({"n_tokens": np.bincount(at), "known": sums[0].astype(int), "base": sums[1], "score": sums[2]}))
-        return pd.concat(parts, ignore_index=True)
-
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = looked_up.value[0]
-        for rows, at, before, word in slices(batches):
-            key, _, found = places(keys, before, word)
-            yield pd.DataFrame({"row": rows["row"].to_numpy()[at[~found]], "key": key[~found]})
-
-    texts = keyed_rows(docs, *carry, text_or_empty().alias("text"))
-    rest = (texts.select("row", "text").mapInPandas(others, "row long, key long").join(pairs.drop("all"), "key")
-            .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")]))
-    total = lambda c: F.col(f"common.{c}") + F.coalesce(F.col(c), F.lit(0))
-    return texts.select("row", "doc_id", *carry, common("text").alias("common")).join(rest, "row", "left").select(
-        "doc_id", *carry, "common.n_tokens", total("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        total("base").alias("base_score"), total("score").alias("score"))
+    role = F.when(training & tuning, TUNING).when(training, COUNTED).otherwise(SCORED)
+    texts = stored(with_slices(keyed_rows(docs, *carry, text_or_empty().alias("text"), role.alias("role"))), "language_model")
+    buckets = 1 + (texts.agg(F.sum("chars")).first()[0] or 0) // BUCKET_CHARS
+    answers = stored(count_keys(texts, buckets), "language_model")
+    v, n, held_out = (int(x or 0) for x in answers.agg(*[F.sum(c) for c in ("vocabulary", "counted", "tuning")]).first())
+    answers = answers.select("slice", "bucket", "words", "pairs")
+    uniform = 1 / (v + 1)  # words that training texts don't have count as one
+    weights = fit_weights(texts, answers, buckets, n - held_out, uniform)
+    kept = ["doc_id", *carry]
+
+    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
+        at, (pair, _), (word, _), (context, _) = token_counts(table, counts, buckets)
+        w = weights[context_class(context)].T
+        p = w[0] * pair / np.maximum(context, 1) + w[1] * word / max(1, n) + w[2] * uniform
+        total = lambda x: np.bincount(at, weights=x, minlength=len(table))
+        out = {"n_tokens": np.bincount(at), "n_known": total(word > 0).astype(np.int64), "train_tokens": np.full(len(table), n),
+               "base_score": total(np.log10((word + 1) / (n + v + 1))), "score": total(np.log10(p))}
+        return pa.table({c: table[c] for c in kept} | out)
+
+    result = texts.select(*kept, *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")],
+                          *[F.lit(0.0).alias(c) for c in ("base_score", "score")]).schema
+    return (texts.select("slice", "text", *kept).groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, result))
 
 
 def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
