@@ -52,20 +52,42 @@ class WordHashes(dict):
 HASHES = WordHashes()  # shared by the slices that a Python worker meets
 
 
-def with_slices(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` (row, role, text, ...) with ``chars`` and ``slice``, a number that
-    neighbouring rows of one role share."""
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte: the high bytes of small ones take no room."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(value: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(value), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def packed_rows(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked_rows(value: bytes) -> pa.Table:
+    return pa.ipc.open_stream(value).read_all()
+
+
+def slices(docs: DataFrame) -> DataFrame:
+    """Neighbouring rows of one role (row, role, text, ...) as one row: the slice's number,
+    its role and characters, and its packed rows."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chars = pc.utf8_length(batch["text"]).cast(pa.int64())
-            rows = pd.DataFrame({"row": batch["row"].to_numpy(), "role": batch["role"].to_numpy(), "chars": chars.to_numpy()})
+            rows = pd.DataFrame({c: batch[c].to_numpy() for c in ("row", "role")} | {"chars": pc.utf8_length(batch["text"]).to_numpy()})
             part = rows.groupby("role")["chars"].cumsum() // SLICE_CHARS
-            numbers = rows.groupby(["role", part.rename("part")])["row"].transform("min")
-            yield pa.RecordBatch.from_arrays([*batch.columns, chars, pa.array(numbers, pa.int64())],
-                                             names=[*batch.schema.names, "chars", "slice"])
+            table = pa.Table.from_batches([batch]).drop_columns(["row", "role"])
+            for (role, _), group in rows.groupby(["role", part.rename("part")]):
+                yield pa.RecordBatch.from_pydict({
+                    "slice": pa.array([group["row"].iloc[0]], pa.int64()), "role": pa.array([role], pa.int32()),
+                    "chars": pa.array([group["chars"].sum()], pa.int64()), "rows": pa.array([packed_rows(table.take(pa.array(group.index)))], pa.binary())})
 
-    return docs.mapInArrow(deal, docs.withColumns({"chars": F.lit(0).cast("long"), "slice": F.lit(0).cast("long")}).schema)
+    return docs.mapInArrow(deal, "slice long, role int, chars long, rows binary")
 
 
 def tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,41 +101,29 @@ def tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(found)), lengths), words, (np.roll(words, 1) << np.uint64(1)) ^ words
 
 
-def packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values, dtype=np.int64).tobytes(), 1)
-
-
-def unpacked(value: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(value), dtype=np.int64)
-
-
-def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts ``keys`` by bucket, and where each bucket starts and ends in it."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
-    return np.argsort(bucket, kind="stable"), np.r_[0, np.cumsum(np.bincount(bucket, minlength=buckets))]
-
-
 def count_keys(texts: DataFrame, buckets: int) -> DataFrame:
     """Per slice and bucket the counts of the slice's different words and pairs in all
-    training texts and in those that tune the weights, by bucket and key. One row of each
-    bucket also has its number of different training words and of training and tuning tokens."""
-
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        _, *kinds = tokens(table["text"])
-        asked: dict[str, list] = {"bucket": list(range(buckets))}
-        for name, found in zip(("words", "pairs"), kinds):
-            keys, n = np.unique(found, return_counts=True)
-            order, ends = by_bucket(keys, buckets)
-            for column, values in ((name, keys.view(np.int64)), (f"{name}_n", n)):
-                asked[column] = [packed(values[order[a:b]]) for a, b in itertools.pairwise(ends)]
-        return pa.table({"slice": [key[0].as_py()] * buckets, "role": [table["role"][0].as_py()] * buckets} | asked).cast(
-            pa.schema([("slice", pa.int64()), ("role", pa.int32()), ("bucket", pa.int32()),
-                       *[(c, pa.binary()) for c in ("words", "words_n", "pairs", "pairs_n")]]))
+    training texts and in those that tune the weights, in the order of their hashes. One row of
+    each bucket also has its number of different training words and of training and tuning tokens."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, role, rows in batch[["slice", "role", "rows"]].itertuples(index=False):
+                _, *kinds = tokens(unpacked_rows(rows)["text"])
+                asked = {"slice": number, "role": role, "bucket": np.arange(buckets)}
+                for name, found in zip(("words", "pairs"), kinds):
+                    keys, n = np.unique(found, return_counts=True)
+                    # a bucket is a range of hashes, so the steps between its sorted keys are small numbers
+                    ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+                    between = list(itertools.pairwise(ends))
+                    asked[name] = [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in between]
+                    asked[f"{name}_n"] = [packed(n[a:b]) for a, b in between]
+                yield pd.DataFrame(asked)
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         out = pd.DataFrame({"slice": asked["slice"], "bucket": asked["bucket"], "vocabulary": 0, "counted": 0, "tuning": 0})
         for name in ("words", "pairs"):
-            keys = [unpacked(x) for x in asked[name]]
+            keys = [np.cumsum(unpacked(x), dtype=np.uint64) for x in asked[name]]
             ends = np.cumsum([len(k) for k in keys])
             n, role = np.concatenate([unpacked(x) for x in asked[f"{name}_n"]]), np.repeat(asked["role"].to_numpy(), np.diff(ends, prepend=0))
             different, place = np.unique(np.concatenate(keys), return_inverse=True)
@@ -123,24 +133,19 @@ def count_keys(texts: DataFrame, buckets: int) -> DataFrame:
             out[name] = [packed(np.concatenate([c[p] for c in counts])) for p in np.split(place, ends[:-1])]
         return out
 
-    return (texts.select("slice", "role", "text").groupBy("slice")
-            .applyInArrow(ask, "slice long, role int, bucket int, words binary, words_n binary, pairs binary, pairs_n binary")
+    return (texts.select("slice", "role", "rows")
+            .mapInPandas(ask, "slice long, role int, bucket int, words binary, words_n binary, pairs binary, pairs_n binary")
             .groupBy("bucket").applyInPandas(answer, "slice long, bucket int, vocabulary long, counted long, tuning long, words binary, pairs binary"))
 
 
-def token_counts(table: pa.Table, answers: pa.Table, buckets: int) -> tuple[np.ndarray, ...]:
+def token_counts(texts: pa.ChunkedArray, answers: pa.Table) -> tuple[np.ndarray, ...]:
     """Each token's text and the training and tuning counts of its pair, of itself and of
     the token before it."""
-    at, *kinds = tokens(table["text"])
+    at, *kinds = tokens(texts)
     answers = answers.sort_by("bucket")
-    counts = []
-    for name, found in zip(("words", "pairs"), kinds):
-        keys, place = np.unique(found, return_inverse=True)
-        order, _ = by_bucket(keys, buckets)
-        of_key = np.empty((2, len(keys)), dtype=np.int64)
-        of_key[:, order] = np.concatenate([unpacked(x).reshape(2, -1) for x in answers[name].to_pylist()], axis=1)
-        counts.append(of_key[:, place])
-    words, pairs = counts
+    words, pairs = (
+        np.concatenate([unpacked(x).view(np.int64).reshape(2, -1) for x in answers[name].to_pylist()], axis=1)[:, np.unique(found, return_inverse=True)[1]]
+        for name, found in zip(("words", "pairs"), kinds))
     return at, pairs, words, np.roll(words, 1, axis=1)
 
 
@@ -162,13 +167,13 @@ def context_class(context: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(context + 1)).astype(np.int64)
 
 
-def fit_weights(texts: DataFrame, answers: DataFrame, buckets: int, n: int, uniform: float) -> np.ndarray:
+def fit_weights(texts: DataFrame, answers: DataFrame, n: int, uniform: float) -> np.ndarray:
     """Weights of the three estimates by class of the context, from estimates without the
     tuning texts. Tokens with nearly equal estimates are one cell of the histogram
     that is collected; ``n`` is the number of tokens that the estimates rest on."""
 
     def histogram(table: pa.Table, counts: pa.Table) -> pa.Table:
-        _, *found = token_counts(table, counts, buckets)
+        _, *found = token_counts(unpacked_rows(table["rows"][0].as_py())["text"], counts)
         pair, word, context = (c[0] - c[1] for c in found)
         parts = pd.DataFrame({"pair": pair / np.maximum(context, 1), "alone": word / max(1, n)})
         # a cell below all others is for what was never seen
@@ -177,8 +182,8 @@ def fit_weights(texts: DataFrame, answers: DataFrame, buckets: int, n: int, unif
         return pa.Table.from_pandas(parts.groupby(["context", *cells], as_index=False)[["n", "pair", "alone"]].sum(), preserve_index=False)
 
     schema = "context long, pair_cell long, alone_cell long, n long, pair double, alone double"
-    tuning = texts.where(F.col("role") == TUNING).select("slice", "text")
-    cells = (tuning.groupBy("slice").cogroup(answers.join(tuning.select("slice").distinct(), "slice", "left_semi").groupBy("slice"))
+    tuning = texts.where(F.col("role") == TUNING).select("slice", "rows")
+    cells = (tuning.groupBy("slice").cogroup(answers.join(tuning.select("slice"), "slice", "left_semi").groupBy("slice"))
              .applyInArrow(histogram, schema)
              .groupBy("context", "pair_cell", "alone_cell").agg(*[F.sum(c).alias(c) for c in ("n", "pair", "alone")]).toPandas())
     parts = np.c_[cells[["pair", "alone"]].to_numpy(dtype=float) / cells[["n"]].to_numpy(dtype=float), np.full(len(cells), uniform)]
@@ -197,17 +202,19 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column, carry: tuple[
     rows and missing or shared ids are rows like any other.
     """
     role = F.when(training & tuning, TUNING).when(training, COUNTED).otherwise(SCORED)
-    texts = stored(with_slices(keyed_rows(docs, *carry, text_or_empty().alias("text"), role.alias("role"))), "language_model")
+    rows = keyed_rows(docs, *carry, text_or_empty().alias("text"), role.alias("role"))
+    texts = stored(slices(rows), "language_model")
     buckets = 1 + (texts.agg(F.sum("chars")).first()[0] or 0) // BUCKET_CHARS
     answers = stored(count_keys(texts, buckets), "language_model")
     v, n, held_out = (int(x or 0) for x in answers.agg(*[F.sum(c) for c in ("vocabulary", "counted", "tuning")]).first())
     answers = answers.select("slice", "bucket", "words", "pairs")
     uniform = 1 / (v + 1)  # words that training texts don't have count as one
-    weights = fit_weights(texts, answers, buckets, n - held_out, uniform)
+    weights = fit_weights(texts, answers, n - held_out, uniform)
     kept = ["doc_id", *carry]
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        at, (pair, _), (word, _), (context, _) = token_counts(table, counts, buckets)
+        table = unpacked_rows(table["rows"][0].as_py())
+        at, (pair, _), (word, _), (context, _) = token_counts(table["text"], counts)
         w = weights[context_class(context)].T
         p = w[0] * pair / np.maximum(context, 1) + w[1] * word / max(1, n) + w[2] * uniform
         total = lambda x: np.bincount(at, weights=x, minlength=len(table))
@@ -215,9 +222,9 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column, carry: tuple[
                "base_score": total(np.log10((word + 1) / (n + v + 1))), "score": total(np.log10(p))}
         return pa.table({c: table[c] for c in kept} | out)
 
-    result = texts.select(*kept, *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")],
+    result = rows.select(*kept, *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")],
                           *[F.lit(0.0).alias(c) for c in ("base_score", "score")]).schema
-    return (texts.select("slice", "text", *kept).groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, result))
+    return (texts.select("slice", "rows").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, result))
 
 
 def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
