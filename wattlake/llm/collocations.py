@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlake.llm.corpus import LOWER, UPPER, read_corpus_table, stored, text_or_empty
+from wattlake.llm.corpus import LOWER, UPPER, read_corpus_table, shuffles_removed, stored, text_or_empty
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -100,9 +100,10 @@ def frequent_phrases(texts: DataFrame, size: int, shorter: Broadcast, min_count:
             key, n = np.unique(key[there], return_counts=True)
             yield pd.DataFrame({"key": key, "n": n})
 
-    often = texts.mapInPandas(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    found = (often.select(F.col("key").bitwiseAND((1 << TABLE_BITS) - 1).alias("bit"))
-             .groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits"))).toPandas()
+    with shuffles_removed(texts.sparkSession):
+        often = texts.mapInPandas(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        found = (often.select(F.col("key").bitwiseAND((1 << TABLE_BITS) - 1).alias("bit"))
+                 .groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits"))).toPandas()
     table = np.zeros(1 << TABLE_BITS - 6, dtype=np.int64)
     table[found["at"].to_numpy(dtype=np.int64)] = found["bits"]
     return table
