@@ -101,11 +101,13 @@ def merge_latest(batch: DataFrame, target: str) -> None:
         return
     spark = batch.sparkSession
     version = next_version(spark, target)
-    rows = batch.select(*LATEST_COLUMNS[:-1], F.col("delivery_date").cast("string").alias("delivery_date"))
-    touched = rows.select(*PARTITIONS).distinct()
+    # a carried date fits a hash aggregation, a carried string would sort the rows
+    day = F.to_date("delivery_date").alias("delivery_date")
+    rows = batch.select(*LATEST_COLUMNS[:-1], day)
+    touched = rows.select("zone", F.col("delivery_date").cast("string").alias("delivery_date")).distinct()
     current = read_latest_table(spark, target, touched)
     if current is not None:
-        rows = rows.unionByName(current)
+        rows = rows.unionByName(current.select(*LATEST_COLUMNS[:-1], day))
     merged = latest_revision(rows, carry=("delivery_date",)).select(*LATEST_COLUMNS)
     (merged.withColumn("version", F.lit(version))
         .hint("rebalance", *PARTITIONS)
