@@ -1,11 +1,14 @@
 """Jobs that fit models, on one zone's whole year."""
 
+import functools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from datasets import data_root
 from wattlake.config import DEFAULT_CONFIG
+from wattlake.operators import backtest as bt
 from wattlake.plans import backtest, jobs, publish
 from wattlake.sources.lake import read_current
 
@@ -50,6 +53,22 @@ def test_costs_of_objectives_add_up(spark, year):
         assert r.schedule != "tso" or r.saving_vs_tso_eur == 0
 
 
+def test_windows_with_the_same_history_share_a_fit(spark, year):
+    settings = {name: CFG.with_(window_days=days, min_history_days=60, boosting_rounds=5)
+                for name, days in (("60", 60), ("300", 300), ("expanding", None))}
+    frame = backtest.year_frame(spark, year)
+    together = bt.predict_windows(frame, backtest.PLAN_FEATURES, ["power_fraction"], settings).persist()
+    audits = []
+    for name, cfg in settings.items():
+        plan = bt.walk_forward_plan(frame, backtest.PLAN_FEATURES, cfg)
+        audits.append(bt.walk_forward_audit(plan, bt.refit_schedule(plan, cfg.retrain_days), cfg).withColumn("setting", F.lit(name)))
+        alone = bt.walk_forward_predict(frame, backtest.PLAN_FEATURES, ["power_fraction"], cfg)
+        rows = together.where(F.col("setting") == name).select(*alone.columns)
+        assert alone.count() == rows.count() > 1000 and alone.join(rows, ["zone", "valid_time_utc", "candidate_mw"]).count() == rows.count()
+    refits = bt.shared_histories(functools.reduce(lambda a, b: a.unionByName(b), audits)).where("refit")
+    assert 0 < refits.select("zone", "fit_date", "history").distinct().count() < refits.count()
+
+
 def test_published_reports_agree(spark, year, tmp_path):
     kpi = publish.publish_reports(spark, year, str(tmp_path), CFG.with_(objective="euros")).collect()
     tables = {name: read_current(spark, str(tmp_path / name)).toPandas() for name in (

@@ -13,12 +13,15 @@ task ever holds a zone's whole history.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
 from wattlake.functions.market_time import interval_deadline
 from wattlake.operators import objective as ob
+from wattlake.sources.tables import cut_lineage
 
 PLAN_COLUMNS = ["zone", "delivery_date", "cutoff_utc", "n_train", "train_days",
                 "max_train_valid_time_utc", "eligible"]
@@ -188,10 +191,10 @@ def fold_training_rows(mart: DataFrame, audit: DataFrame, features, cfg: MarketC
     return j.drop("_lo", "cutoff_utc").withColumnRenamed("hist_date", "delivery_date")
 
 
-def fold_prediction_rows(mart: DataFrame, audit: DataFrame, features) -> DataFrame:
+def fold_prediction_rows(mart: DataFrame, audit: DataFrame, features, carry=()) -> DataFrame:
     """Rows of every predicted day with all features present, tagged with the
-    fold of the day's most recent refit."""
-    pred = audit.where(F.col("predicted")).select("zone", "delivery_date", "fit_date", "tau")
+    fold of the day's most recent refit and the audit's ``carry`` columns."""
+    pred = audit.where(F.col("predicted")).select("zone", "delivery_date", "fit_date", "tau", *carry)
     cond = None
     for f in features:
         c = F.col(f).isNotNull()
@@ -209,22 +212,58 @@ def walk_forward_predict(frame: DataFrame, features, model_features, cfg: Market
     three prices. Each fold (zone, refit day) is one group of
     ``applyInPandas``: its training window plus the rows it predicts.
     """
-    from wattlake.operators.learner import make_fit_predict
-
     if audit is None:
         plan = walk_forward_plan(frame, features, cfg, horizon)
         audit = walk_forward_audit(plan, refit_schedule(plan, cfg.retrain_days), cfg)
+    return _fit_folds(frame, fold_training_rows(frame, audit, features, cfg), fold_prediction_rows(frame, audit, features),
+                      features, model_features, cfg)
+
+
+def _fit_folds(frame: DataFrame, train: DataFrame, pred: DataFrame, features, model_features, cfg: MarketConfig,
+               history: str | None = None, carry: str | None = None) -> DataFrame:
+    """One fit per zone, refit day and, if named, ``history``. The string column
+    ``carry`` of the rows to predict stays beside their predictions."""
+    from wattlake.operators.learner import make_fit_predict
+
     feats = list(dict.fromkeys(list(features) + [f for f in model_features if f in frame.columns]))
-    keep = list(dict.fromkeys(["zone", "valid_time_utc", "actual_mw", "price_day_ahead", "price_long", *feats]))
-    train = fold_training_rows(frame, audit, features, cfg).select(*keep, "fit_date", "tau") \
-        .withColumn("_role", F.lit("train"))
-    pred = fold_prediction_rows(frame, audit, features).select(*keep, "fit_date", "tau") \
-        .withColumn("_role", F.lit("predict"))
-    fn = make_fit_predict(feats, cfg.objective, cfg.cost_weighting, cfg.weight_clip_quantile,
-                          cfg.weight_floor, cfg.boosting_rounds, cfg.learning_rate, cfg.max_depth, cfg.n_bins)
+    fold = ["zone", "fit_date", *([history] if history else [])]
+    out = ["zone", "valid_time_utc", *([carry] if carry else [])]
+    keep = list(dict.fromkeys([*out, "actual_mw", "price_day_ahead", "price_long", *feats, *fold, "tau"]))
+    train = train.withColumns({carry: F.lit(None).cast("string")} if carry else {})
+    rows = train.select(*keep, F.lit("train").alias("_role")).unionByName(pred.select(*keep, F.lit("predict").alias("_role")))
+    fn = make_fit_predict(feats, cfg.objective, cfg.cost_weighting, cfg.weight_clip_quantile, cfg.weight_floor,
+                          cfg.boosting_rounds, cfg.learning_rate, cfg.max_depth, cfg.n_bins, out)
     # fits are few bytes but much work, so adaptive execution must not merge them
     spark = frame.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    rows = train.unionByName(pred).repartition(tasks, "zone", "fit_date")
-    return rows.groupBy("zone", "fit_date").applyInPandas(
-        fn, schema="zone string, valid_time_utc timestamp, candidate_mw double")
+    schema = ", ".join(["zone string", "valid_time_utc timestamp", *([f"{carry} string"] if carry else []), "candidate_mw double"])
+    return rows.repartition(tasks, *fold).groupBy(*fold).applyInPandas(fn, schema=schema)
+
+
+def shared_histories(audit: DataFrame) -> DataFrame:
+    """The audit of several settings, with the setting whose ``history`` trains
+    each fold. Windows of one refit day end at the same instant, so those
+    with equally many rows hold the same rows, and one fit serves them all."""
+    fits = audit.where("refit").select("zone", "setting", "fit_date", "n_train")
+    first = fits.groupBy("zone", "fit_date", "n_train").agg(F.min("setting").alias("history"))
+    fits = fits.join(first, ["zone", "fit_date", "n_train"]).drop("n_train")
+    return audit.join(fits, ["zone", "setting", "fit_date"], "left")
+
+
+def predict_windows(frame: DataFrame, features, model_features, settings: dict[str, MarketConfig]) -> DataFrame:
+    """``(zone, valid_time_utc, setting, candidate_mw)``: the walk-forward
+    predictions of settings that differ in their training window only."""
+    audits = []
+    for name, cfg in settings.items():
+        plan = walk_forward_plan(frame, features, cfg)
+        audits.append(walk_forward_audit(plan, refit_schedule(plan, cfg.retrain_days), cfg).withColumn("setting", F.lit(name)))
+    # small (a row per zone, day and setting), but read for every setting
+    audit = cut_lineage(shared_histories(functools.reduce(DataFrame.unionByName, audits)), "window_audit")
+    train = functools.reduce(DataFrame.unionByName, [
+        fold_training_rows(frame, audit.where((F.col("setting") == name) & (F.col("history") == name)), features, cfg)
+        .withColumn("history", F.lit(name)) for name, cfg in settings.items()])
+    days = audit.where("predicted").groupBy("zone", "delivery_date", "fit_date", "history").agg(
+        F.first("tau").alias("tau"), F.array_join(F.collect_set("setting"), ",").alias("settings"), F.lit(True).alias("predicted"))
+    pred = fold_prediction_rows(frame, days, features, ("history", "settings"))
+    found = _fit_folds(frame, train, pred, features, model_features, next(iter(settings.values())), "history", "settings")
+    return found.select("zone", "valid_time_utc", F.explode(F.split("settings", ",")).alias("setting"), "candidate_mw")

@@ -40,12 +40,22 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return b
 
 
-def _histogram(codes, size, gw, w, rows):
-    """Weighted gradient, weight and row count of every feature's bins."""
-    part = codes[rows]
-    flat, n = part.ravel(), part.shape[1]
-    return np.stack([np.bincount(flat, np.repeat(gw[rows], n), size), np.bincount(flat, np.repeat(w[rows], n), size),
-                     np.bincount(flat, minlength=size)]).reshape(3, n, -1)
+def _histogram(codes, width, rows, gw, w, known=None):
+    """Weighted gradient, weight and row count of every feature's bins. ``known``
+    holds the last two if they were counted before. One feature at a time, so that
+    its bins stay in the processor's cache."""
+    hist = np.empty((3, len(codes), width))
+    if len(rows) < len(w):
+        gw, w = gw[rows], w[rows]
+    for j, code in enumerate(codes):
+        code = code if len(code) == len(rows) else code[rows]
+        hist[0, j] = np.bincount(code, gw, width)
+        if known is None:
+            hist[1, j] = np.bincount(code, w, width)
+            hist[2, j] = np.bincount(code, minlength=width)
+    if known is not None:
+        hist[1:] = known
+    return hist
 
 
 def _best_split(hist, min_leaf):
@@ -55,9 +65,10 @@ def _best_split(hist, min_leaf):
     if total_w <= 0:
         return None
     rest = total_w - w
-    ok = (n >= min_leaf) & (total_n - n >= min_leaf) & (w > 0) & (rest > 0)
+    ok = (np.minimum(n, total_n - n) >= min_leaf) & (np.minimum(w, rest) > 0)
     base = total_g ** 2 / total_w
-    gain = np.where(ok, g ** 2 / np.where(ok, w, 1) + (total_g - g) ** 2 / np.where(ok, rest, 1) - base, -np.inf)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(ok, g ** 2 / w + (total_g - g) ** 2 / rest - base, -np.inf)
     at = int(np.argmax(gain))
     return divmod(at, gain.shape[1]) if gain.flat[at] > 1e-9 * base else None
 
@@ -69,13 +80,14 @@ def _grow(codes, width, gw, w, rows, hist, levels, min_leaf, leaves):
         leaves.append(rows)
         return ("leaf", len(leaves) - 1)
     j, k = split
-    is_left = codes[rows, j] <= j * width + k
+    is_left = codes[j][rows] <= k
     sides = [rows[is_left], rows[~is_left]]
     hists = [None, None]
-    if levels > 1:
+    # without another level, or with too few rows for one, nothing needs counting
+    if levels > 1 and max(map(len, sides)) >= 2 * min_leaf:
         # the smaller side is counted; the other one is what remains
         small = int(len(sides[1]) < len(sides[0]))
-        hists[small] = _histogram(codes, codes.shape[1] * width, gw, w, sides[small])
+        hists[small] = _histogram(codes, width, sides[small], gw, w)
         hists[1 - small] = hist - hists[small]
     return ("split", j, k, *[_grow(codes, width, gw, w, r, h, levels - 1, min_leaf, leaves) for r, h in zip(sides, hists)])
 
@@ -94,30 +106,33 @@ def boost(x_train, y, w, x_pred, tau=None, rounds=60, learning_rate=0.1, max_dep
           n_bins=32, min_leaf=20):
     """Fit on (x_train, y, w) and predict x_pred. ``tau`` selects pinball loss."""
     edges = [bin_edges(x_train[:, j], n_bins) for j in range(x_train.shape[1])]
-    xb = np.column_stack([to_bins(x_train[:, j], e) for j, e in enumerate(edges)]) if edges else np.zeros((len(y), 0), int)
-    xp = np.column_stack([to_bins(x_pred[:, j], e) for j, e in enumerate(edges)]) if edges else np.zeros((len(x_pred), 0), int)
-    width = max((len(e) + 2 for e in edges), default=1)
-    codes = xb + width * np.arange(xb.shape[1])
+    codes = [to_bins(x_train[:, j], e) for j, e in enumerate(edges)]
+    # a feature with the same bin everywhere can't split anything
+    used = [j for j, code in enumerate(codes) if len(code) and code.min() < code.max()]
+    codes = [codes[j] for j in used]
+    xp = np.column_stack([to_bins(x_pred[:, j], edges[j]) for j in used]) if used else np.zeros((len(x_pred), 0), int)
+    width = max((len(edges[j]) + 2 for j in used), default=1)
     quantile = tau is not None
     f0 = weighted_quantile(y, w, tau) if quantile else float(np.average(y, weights=w))
     fit = np.full(len(y), f0)
     pred = np.full(len(x_pred), f0)
     all_idx = np.arange(len(y))
     pidx = np.arange(len(x_pred))
-    for _ in range(rounds):
+    known = None
+    for _ in range(rounds if used else 0):
         resid = y - fit
         grad = np.where(resid > 0, tau, tau - 1.0) if quantile else resid
         leaves = []
         gw = grad * w
-        hist = _histogram(codes, codes.shape[1] * width, gw, w, all_idx)
+        hist = _histogram(codes, width, all_idx, gw, w, known)
+        known = hist[1:]
         tree = _grow(codes, width, gw, w, all_idx, hist, max_depth, min_leaf, leaves)
         if quantile:
             vals = np.array([weighted_quantile(resid[ix], w[ix], tau) if len(ix) else 0.0 for ix in leaves])
         else:
             vals = np.array([np.average(resid[ix], weights=w[ix]) if w[ix].sum() > 0 else 0.0 for ix in leaves])
-        step = np.empty(len(y))
-        _apply(tree, xb, step, all_idx, vals)
-        fit += learning_rate * step
+        for ix, value in zip(leaves, vals):
+            fit[ix] += learning_rate * value
         pstep = np.empty(len(x_pred))
         _apply(tree, xp, pstep, pidx, vals)
         pred += learning_rate * pstep
@@ -138,14 +153,14 @@ def fold_weights(pdf: pd.DataFrame, clip_q: float, floor: float) -> np.ndarray:
 
 
 def make_fit_predict(features, objective: str, weighted: bool, clip_q: float, floor: float,
-                     rounds: int, learning_rate: float, max_depth: int, n_bins: int):
+                     rounds: int, learning_rate: float, max_depth: int, n_bins: int, keep=("zone", "valid_time_utc")):
     """The grouped function: rows with ``_role`` 'train' fit the model, rows
-    with 'predict' receive ``candidate_mw``."""
+    with 'predict' receive ``candidate_mw`` beside their ``keep`` columns."""
 
     def fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[pdf["_role"] == "train"]
         pred = pdf[pdf["_role"] == "predict"]
-        out = pred[["zone", "valid_time_utc"]].copy()
+        out = pred[list(keep)].copy()
         if len(pred) == 0:
             out["candidate_mw"] = pd.Series(dtype=float)
             return out

@@ -48,8 +48,11 @@ def model_frame(frame: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFra
 def predict_candidate(frame: DataFrame, cfg: MarketConfig, audit: DataFrame | None = None) -> DataFrame:
     """Walk-forward predictions from every allowed feature of ``frame``; the
     learner gives missing values their own bin."""
-    extra = [c for c in ft.feature_columns(frame.columns, cfg) if c not in PLAN_FEATURES]
-    return bt.walk_forward_predict(frame, PLAN_FEATURES, extra, cfg, audit=audit)
+    return bt.walk_forward_predict(frame, PLAN_FEATURES, _extra_features(frame, cfg), cfg, audit=audit)
+
+
+def _extra_features(frame: DataFrame, cfg: MarketConfig) -> list[str]:
+    return [c for c in ft.feature_columns(frame.columns, cfg) if c not in PLAN_FEATURES]
 
 
 def _plan(spark, root, cfg):
@@ -212,15 +215,14 @@ def year_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_window_sweep(spark: SparkSession, root: str, windows=(60, 90, 180, 270, None),
-                          min_history_days: int = 60) -> DataFrame:
+                          min_history_days: int = 60, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """How the length of the training window changes the candidate's error
     relative to the TSO's, on intervals that every setting predicted. All
     settings share one minimum history; a window shorter than that is an error."""
     settings = {"expanding" if days is None else str(days):
-                DEFAULT_CONFIG.with_(window_days=days, min_history_days=min_history_days) for days in windows}
+                cfg.with_(window_days=days, min_history_days=min_history_days) for days in windows}
     frame = year_frame(spark, root)
-    predicted = functools.reduce(DataFrame.unionByName, [
-        predict_candidate(frame, cfg).withColumn("setting", F.lit(name)) for name, cfg in settings.items()])
+    predicted = bt.predict_windows(frame, PLAN_FEATURES, _extra_features(frame, cfg), settings)
     common = predicted.groupBy("zone", "valid_time_utc").pivot("setting", list(settings)).agg(F.first("candidate_mw"))
     complete = functools.reduce(operator.and_, [F.col(f"`{name}`").isNotNull() for name in settings])
     rows = frame.where("actual_mw IS NOT NULL").join(common.where(complete), ["zone", "valid_time_utc"])
