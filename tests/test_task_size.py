@@ -5,15 +5,20 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from wattlake.operators.revisions import Series, market_panel
+from wattlake.operators.weather import latest_run_values
 from wattlake.sources import tables
 
 
+SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
 @pytest.fixture
 def settings(spark):
     """Restores what ``bound_tasks`` may set in the session that all tests share."""
     names = [*tables.TASK_BYTES, tables.INITIAL_PARTITIONS]
     before = {n: spark.conf.get(n, None) for n in names}
-    yield lambda: [spark.conf.get(n, None) for n in names]
+    yield lambda: [spark.conf.get(n, None) for n in (*SIZES, tables.INITIAL_PARTITIONS)]
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
@@ -33,3 +38,12 @@ def test_shuffles_get_more_partitions_for_a_larger_table(spark, settings, monkey
     found = settings()
     tables.read_table(spark, root, "small")
     assert settings() == found
+
+
+def test_scans_of_series_hold_no_hash_table(spark, root):
+    """Retrievals are dealt out before they are aggregated, not after."""
+    panel = market_panel(tables.market_landed(spark, root), [Series("actual", "actual", "Solar")])
+    for df in (panel, latest_run_values(tables.weather_runs(spark, root))):
+        plan = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+        dealt = next(i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line and not any("Aggregate" in x for x in plan[i:]))
+        assert sum("Aggregate" in line for line in plan[:dealt]) >= 2
