@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.revisions import Series, market_panel
 from wattlake.operators.weather import latest_run_values
-from wattlake.sources import tables
+from wattlake.sources import lake, tables
 
 
 SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
@@ -40,6 +40,15 @@ def test_shuffles_get_more_partitions_for_a_larger_table(spark, settings, monkey
     assert settings() == found
 
 
+def test_small_files_of_the_lake_share_tasks(spark, settings, tmp_path):
+    rows = spark.range(64).selectExpr("'A' AS zone", "cast(date_add(DATE'2025-01-01', cast(id AS int)) AS string) AS delivery_date", "id")
+    rows.write.parquet(f"{tmp_path}/days.parquet")
+    rows.write.partitionBy(*lake.PARTITIONS).parquet(f"{tmp_path}/lake")
+    tables.read_table(spark, str(tmp_path), "days")
+    found = lake.read_partitions(spark, f"{tmp_path}/lake", lake.touched_days(rows))
+    assert found.count() == 64 and found.rdd.getNumPartitions() <= 8
+
+
 def test_scans_of_series_hold_no_hash_table(spark, root):
     """Retrievals are dealt out before they are aggregated, not after."""
     panel = market_panel(tables.market_landed(spark, root), [Series("actual", "actual", "Solar")])
