@@ -84,6 +84,14 @@ def test_weather_stream_equals_per_payload_batch(spark):
     assert fails == {r.payload_id for r in pl.failed_payloads(payloads).collect()}
 
 
+def test_values_of_a_payload_stay_in_its_task(spark):
+    root = data_root("sf0.01")
+    payloads = read_table(spark, root, "weather_payloads").repartition(8, "payload_id")
+    rows = pl.land_weather_rows(pl.decode_weather(payloads), grid_sites(spark, root), bidding_zones(spark, root), per_payload=True)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan and "HashAggregate" in plan
+
+
 def _split_requests(spark, root):
     """Cells, log and landed rows of requests with several successful chunks."""
     log = read_table(spark, root, "extract_log")

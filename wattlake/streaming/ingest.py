@@ -137,7 +137,10 @@ def weather_payload_stream(spark: SparkSession, source_dir: str, sites: DataFram
     payload, site, model, variable and hour; failed payloads are listed."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = land_weather_rows(decode_weather(batch, cfg), sites, zones, cfg, per_payload=True)
+        # a response is few bytes but thousands of values: its text is moved rather than
+        # its values, to a fixed number of tasks, which adaptive execution does not merge
+        dealt = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "payload_id")
+        rows = land_weather_rows(decode_weather(dealt, cfg), sites, zones, cfg, per_payload=True)
         append_landed(rows, lake, row_key=(*WEATHER_KEY, "payload_id"))
         bad = failed_payloads(batch, cfg).withColumn("batch_id", F.lit(batch_id))
         existing = read_lake(spark, failed, ["payload_id"])
