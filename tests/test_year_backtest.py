@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from datasets import data_root
 from wattlake.config import DEFAULT_CONFIG
 from wattlake.operators import backtest as bt
+from wattlake.operators import point_in_time
 from wattlake.plans import backtest, jobs, publish
 from wattlake.sources.lake import read_current
 
@@ -25,8 +26,11 @@ def year(tmp_path_factory):
     return str(folder)
 
 
-def test_mart_job_predicts_and_settles(spark, year, tmp_path):
+def test_mart_job_predicts_and_settles(spark, year, tmp_path, monkeypatch):
+    resolved, resolve = [], point_in_time.freshest_legal_weather
+    monkeypatch.setattr(point_in_time, "freshest_legal_weather", lambda *a, **k: resolved.append(a) or resolve(*a, **k))
     status = jobs.build_mart(spark, year, str(tmp_path), CFG).collect()
+    assert len(resolved) == 1  # table, check and candidate share it
     assert status and all(r.mart_rows >= r.predicted_rows for r in status)
     tables = {name: read_current(spark, str(tmp_path / name)) for name in ("forecast_error", "quality_checks", "candidate_forecast", "imbalance_settlement")}
     assert tables["forecast_error"].count() == sum(r.mart_rows for r in status)

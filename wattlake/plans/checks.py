@@ -222,13 +222,15 @@ FROM r
 """
 
 
-def check_results(spark: SparkSession, root: str) -> DataFrame:
+def check_results(spark: SparkSession, root: str, mart: DataFrame | None = None) -> DataFrame:
     """Every mart and settlement check in one result with a ``blocked`` flag
     per zone. The checks, the leakage check's mart included, share one
-    settled spine, which is materialised once."""
+    settled spine, which is materialised once. An intraday ``mart`` already built
+    from the same tables may be passed in."""
     settled = settled_frame(spark, root)
-    mart = forecast_error_mart(market_landed(spark, root), weather_runs(spark, root), grid_sites(spark, root),
-                               bidding_zones(spark, root), "intraday", spine=settled)
+    if mart is None:
+        mart = forecast_error_mart(market_landed(spark, root), weather_runs(spark, root), grid_sites(spark, root),
+                                   bidding_zones(spark, root), "intraday", spine=settled)
     return ck.combine_checks(
         ck.leakage_free_features(mart),
         ck.market_day_length(settled),

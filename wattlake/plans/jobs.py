@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.config import DEFAULT_CONFIG, MarketConfig
+from wattlake.operators.point_in_time import mart_columns
 from wattlake.operators.settlement import SETTLEMENT_COLUMNS, imbalance_settlement, interval_hours, settlement_summary
 from wattlake.plans.backtest import CANDIDATE_COLUMNS, backtest_frame, model_frame, predict_candidate
 from wattlake.plans.checks import check_results
-from wattlake.plans.weather import publish_mart
-from wattlake.sources.lake import replace_table
-from wattlake.sources.tables import workspace
+from wattlake.plans.weather import require_inputs
+from wattlake.sources.lake import replace_table, replaced
+from wattlake.sources.tables import cut_lineage, market_landed, weather_runs, workspace
 
 
 def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
@@ -28,12 +29,16 @@ def build_mart(spark: SparkSession, root: str, table_root: str | None = None,
     or settlement rows; check results are reported, never fatal.
     """
     base = (table_root or workspace(spark, "marts")).rstrip("/")
-    mart = publish_mart(spark, root, cfg.horizon, f"{base}/forecast_error", cfg)
+    require_inputs(market_landed(spark, root), weather_runs(spark, root), cfg)
+    # the mart, its check and the candidate share these rows, so weather is resolved once
+    frame = cut_lineage(backtest_frame(spark, root, cfg), "mart_frame")
+    mart = replaced(frame.select(*mart_columns(cfg)), f"{base}/forecast_error")
 
-    checks_path = replace_table(check_results(spark, root), f"{base}/quality_checks")
+    checked = mart if cfg.horizon == "intraday" else None
+    checks_path = replace_table(check_results(spark, root, checked), f"{base}/quality_checks")
     blocked = spark.read.parquet(checks_path).where(F.col("blocked")).select("zone").distinct()
 
-    frame = model_frame(backtest_frame(spark, root, cfg).join(blocked, "zone", "left_anti"), cfg)
+    frame = model_frame(frame.join(blocked, "zone", "left_anti"), cfg)
     preds = predict_candidate(frame, cfg)
     cand = frame.join(preds, ["zone", "valid_time_utc"], "left").select(*CANDIDATE_COLUMNS)
     cand = spark.read.parquet(replace_table(cand, f"{base}/candidate_forecast"))
