@@ -40,6 +40,18 @@ def test_shuffles_get_more_partitions_for_a_larger_table(spark, settings, monkey
     assert settings() == found
 
 
+def test_weather_is_dealt_out_by_its_size_in_a_shuffle(spark, settings, tmp_path):
+    rows = spark.range(200_000).selectExpr(
+        "'A' AS zone", "'a' AS site", "'m' AS model", "'wind_speed_100m' AS variable", "1 AS lead_days",
+        "timestamp_seconds(id * 3600) AS valid_time_utc", "rand(1) AS value", "timestamp_seconds(id) AS retrieved_at_utc")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/weather_runs.parquet")
+    size = sum(f.stat().st_size for f in (tmp_path / "weather_runs.parquet").glob("*.parquet"))
+    spark.conf.unset(tables.INITIAL_PARTITIONS)
+    tables.weather_runs(spark, str(tmp_path))
+    # a partition holds at most as much as a task may fetch, at 27 bytes a row
+    assert int(settings()[2] or 8) >= size // 2**18 > 8
+
+
 def test_small_files_of_the_lake_share_tasks(spark, settings, tmp_path):
     rows = spark.range(64).selectExpr("'A' AS zone", "cast(date_add(DATE'2025-01-01', cast(id AS int)) AS string) AS delivery_date", "id")
     rows.write.parquet(f"{tmp_path}/days.parquet")
