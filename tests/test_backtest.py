@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattlake.config import MarketConfig
 from wattlake.operators import backtest as bt
+from wattlake.operators import learner
 
 FEATURES = ("wind_speed_100m_v", "tso_forecast_mw")
 
@@ -103,3 +104,17 @@ def test_quantile_objective_covers_tau(spark, frame):
     got = frame.join(p, ["zone", "valid_time_utc"]).toPandas()
     below = (got["actual_mw"] < got["candidate_mw"]).mean()
     assert abs(below - 1 / 3) < 0.1
+
+
+def test_few_rows_are_counted_for_all_features_at_once(monkeypatch):
+    """Short histories take a count per node, not per feature, and get the same fit."""
+    rng = np.random.default_rng(5)
+    x, w = rng.normal(size=(600, 12)), rng.random(600)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    y, calls, count = np.nansum(x[:, :3], axis=1), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a, **k: calls.append(a) or count(*a, **k))
+    fit = lambda: learner.boost(x, y, w, x, tau=0.4, rounds=10, max_depth=3)
+    at_once = fit()
+    assert 10 <= len(calls) <= 10 * 3 * 4  # three sums of the root and of one side of three splits
+    monkeypatch.setattr(learner, "FEW_ROWS", 0)
+    assert np.array_equal(fit(), at_once)

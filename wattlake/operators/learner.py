@@ -40,19 +40,30 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return b
 
 
-def _histogram(codes, width, rows, gw, w, known=None):
+# Up to this many rows, counting all features at once is faster than one after another.
+FEW_ROWS = 1500
+
+
+def _histogram(codes, cells, width, rows, gw, w, known=None):
     """Weighted gradient, weight and row count of every feature's bins. ``known``
-    holds the last two if they were counted before. One feature at a time, so that
-    its bins stay in the processor's cache."""
+    holds the last two if they were counted before. Many rows are counted one feature
+    at a time, so that its bins stay in the processor's cache; few rows all at once,
+    by their ``cells`` (a row's bins, numbered through over the features)."""
     hist = np.empty((3, len(codes), width))
-    if len(rows) < len(w):
+    whole = len(rows) == len(w)
+    if not whole:
         gw, w = gw[rows], w[rows]
-    for j, code in enumerate(codes):
-        code = code if len(code) == len(rows) else code[rows]
-        hist[0, j] = np.bincount(code, gw, width)
-        if known is None:
-            hist[1, j] = np.bincount(code, w, width)
-            hist[2, j] = np.bincount(code, minlength=width)
+    sums = [gw] if known is not None else [gw, w, None]
+    if len(rows) <= FEW_ROWS:
+        cell = (cells if whole else cells.take(rows, axis=0)).ravel()
+        for k, x in enumerate(sums):
+            x = None if x is None else np.repeat(x, len(codes))
+            hist[k] = np.bincount(cell, x, hist[k].size).reshape(hist[k].shape)
+    else:
+        for j, code in enumerate(codes):
+            code = code if whole else code[rows]
+            for k, x in enumerate(sums):
+                hist[k, j] = np.bincount(code, x, width)
     if known is not None:
         hist[1:] = known
     return hist
@@ -65,15 +76,22 @@ def _best_split(hist, min_leaf):
     if total_w <= 0:
         return None
     rest = total_w - w
-    ok = (np.minimum(n, total_n - n) >= min_leaf) & (np.minimum(w, rest) > 0)
+    ok = (n >= min_leaf) & (n <= total_n - min_leaf) & (w > 0) & (rest > 0)
     base = total_g ** 2 / total_w
+    # in place, since new arrays would take longer than the arithmetic
+    right = total_g - g
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(ok, g ** 2 / w + (total_g - g) ** 2 / rest - base, -np.inf)
-    at = int(np.argmax(gain))
-    return divmod(at, gain.shape[1]) if gain.flat[at] > 1e-9 * base else None
+        for side, weight in ((g, w), (right, rest)):
+            side *= side
+            side /= weight
+    g += right
+    g -= base
+    g[~ok] = -np.inf
+    at = int(np.argmax(g))
+    return divmod(at, g.shape[1]) if g.flat[at] > 1e-9 * base else None
 
 
-def _grow(codes, width, gw, w, rows, hist, levels, min_leaf, leaves):
+def _grow(codes, cells, width, gw, w, rows, hist, levels, min_leaf, leaves):
     """A tree of at most ``levels`` more splits in depth over ``rows``."""
     split = _best_split(hist, min_leaf) if levels and len(rows) >= 2 * min_leaf else None
     if split is None:
@@ -87,9 +105,9 @@ def _grow(codes, width, gw, w, rows, hist, levels, min_leaf, leaves):
     if levels > 1 and max(map(len, sides)) >= 2 * min_leaf:
         # the smaller side is counted; the other one is what remains
         small = int(len(sides[1]) < len(sides[0]))
-        hists[small] = _histogram(codes, width, sides[small], gw, w)
+        hists[small] = _histogram(codes, cells, width, sides[small], gw, w)
         hists[1 - small] = hist - hists[small]
-    return ("split", j, k, *[_grow(codes, width, gw, w, r, h, levels - 1, min_leaf, leaves) for r, h in zip(sides, hists)])
+    return ("split", j, k, *[_grow(codes, cells, width, gw, w, r, h, levels - 1, min_leaf, leaves) for r, h in zip(sides, hists)])
 
 
 def _apply(node, xb, out, idx, values):
@@ -112,6 +130,7 @@ def boost(x_train, y, w, x_pred, tau=None, rounds=60, learning_rate=0.1, max_dep
     codes = [codes[j] for j in used]
     xp = np.column_stack([to_bins(x_pred[:, j], edges[j]) for j in used]) if used else np.zeros((len(x_pred), 0), int)
     width = max((len(edges[j]) + 2 for j in used), default=1)
+    cells = np.column_stack([code + j * width for j, code in enumerate(codes)]) if used else None
     quantile = tau is not None
     f0 = weighted_quantile(y, w, tau) if quantile else float(np.average(y, weights=w))
     fit = np.full(len(y), f0)
@@ -124,9 +143,9 @@ def boost(x_train, y, w, x_pred, tau=None, rounds=60, learning_rate=0.1, max_dep
         grad = np.where(resid > 0, tau, tau - 1.0) if quantile else resid
         leaves = []
         gw = grad * w
-        hist = _histogram(codes, width, all_idx, gw, w, known)
+        hist = _histogram(codes, cells, width, all_idx, gw, w, known)
         known = hist[1:]
-        tree = _grow(codes, width, gw, w, all_idx, hist, max_depth, min_leaf, leaves)
+        tree = _grow(codes, cells, width, gw, w, all_idx, hist, max_depth, min_leaf, leaves)
         if quantile:
             vals = np.array([weighted_quantile(resid[ix], w[ix], tau) if len(ix) else 0.0 for ix in leaves])
         else:
